@@ -48,17 +48,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs cut long lineages and keep restart state there, never on a
-    machine-local disk.  The setting must be present; tests set their own.
+    machine-local disk.  Without the setting, the folder already given to
+    ``SparkContext.setCheckpointDir`` is used; with neither, the job fails.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = sc.getConf().get("spark.checkpoint.dir", None)
+    if value and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(value)
     if not value:
-        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        value = sc.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
