@@ -58,3 +58,7 @@ def high_volume_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.route_risk_report(read_star(spark, tables_dir))
+
+
+def approx_monthly_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_monthly_orders(read_star(spark, tables_dir))

@@ -488,3 +488,18 @@ def route_risk_report(star: Star, threshold: int = 100) -> DataFrame:
         )
         .orderBy(F.col("risk_score").desc_nulls_last())
     )
+
+
+def approx_monthly_orders(star: Star, sketch_size: int = 14) -> DataFrame:
+    """Monthly market revenue with a sketch estimate of distinct orders.
+
+    The estimate comes from a mergeable HLL sketch with ``2**sketch_size``
+    slots (relative standard error near 0.8%); small groups are counted
+    exactly by the sketch's list mode.  Unlike an exact distinct count, the
+    sketch needs no shuffle of order ids: each task merges fixed-size sketches.
+    """
+    lines = fact_with_route(star).filter(F.col("order_date").isNotNull())
+    return lines.groupBy(month_start_text(F.col("order_date")).alias("order_month"), "market").agg(
+        _dbl(F.sum("sales_per_order")).alias("total_revenue"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", sketch_size)).cast("double").alias("approx_orders"),
+    )
