@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cargolens.plans import quality, star
 from cargolens.session import fresh_dir
+from cargolens.sinks.csv_files import write_csv
 from cargolens.sinks.star_tables import append_star
-from cargolens.sources.feed import read_feed_source, typed_feed as read_typed_feed
+from cargolens.sources.feed import FEED_CSV_ENCODING, read_feed_csv, read_feed_source, typed_feed as read_typed_feed
 from cargolens.sources.tables import read_star, read_table, table_path
 
 FEED = "order_feed"
@@ -73,3 +74,41 @@ def load_feed_into_new_star(spark: SparkSession, feed: str, target_dir: str) ->
 def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First load of the feed in ``tables_dir`` into a new star in a fresh shared folder."""
     return load_feed_into_new_star(spark, feed_path(tables_dir), fresh_dir(spark, "initial_load"))
+
+
+# Feed columns the CSV round trip returns.
+ROUNDTRIP_COLUMNS = (
+    "order_item_id",
+    "order_id",
+    "order_customer_id",
+    "customer_lname",
+    "customer_city",
+    "product_name",
+    "order_region",
+    "delivery_status",
+    "order_date_dateorders",
+    "sales",
+    "received_at",
+)
+
+
+def feed_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the feed as the source delivers it (Latin-1 CSV with its own headers) and read it back typed.
+
+    The CSV goes to a fresh folder under the shared folder; the rows read
+    back equal the feed row for row, copies included.
+    """
+    target = fresh_dir(spark, "feed_csv")
+    write_csv(spark.read.parquet(feed_path(tables_dir)), target, encoding=FEED_CSV_ENCODING)
+    return read_feed_csv(spark, target).select(*ROUNDTRIP_COLUMNS)
+
+
+def append_star_tables(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Append the star stored in ``tables_dir`` to the star tables in ``target_dir``.
+
+    Targets are created empty with their declared schemas when absent
+    (a fresh folder under the shared folder when none is given).  A key
+    clash with stored rows fails the job before anything is written.
+    """
+    target = target_dir or fresh_dir(spark, "append_star")
+    return append_star(spark, read_star(spark, tables_dir), target)

@@ -18,6 +18,7 @@ from cargolens.functions.dates import parse_feed_time
 from cargolens.functions.text import normalized_names
 from cargolens.operators.joins import broadcast_if_small
 from cargolens.schemas import FEED_SOURCE_SCHEMA, FEED_TYPED_CASTS
+from cargolens.sinks.csv_files import read_csv_text
 
 # Rows of one file stay below 2**40, so file rank and row index pack into one bigint.
 _ROW_BITS = 40
@@ -84,3 +85,18 @@ def type_feed(source: DataFrame) -> DataFrame:
 def typed_feed(spark: SparkSession, path: str) -> DataFrame:
     """One typed row per feed row, redelivered copies included."""
     return type_feed(read_feed_source(spark, path))
+
+
+# The feed's CSV deliveries are Latin-1 text.
+FEED_CSV_ENCODING = "ISO-8859-1"
+
+
+def read_feed_csv(spark: SparkSession, path: str, encoding: str = FEED_CSV_ENCODING) -> DataFrame:
+    """A CSV delivery of the feed as rows of the declared columns and types.
+
+    Headers are normalised as for parquet deliveries, so ``Order Item Id``
+    and ``order_item_id`` name the same column; fields are read as text and
+    cast to their declared types.
+    """
+    text = normalise_headers(read_csv_text(spark, path, encoding))
+    return text.select(*declared_columns(text))
