@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cargolens.plans import quality, star
 from cargolens.session import fresh_dir
 from cargolens.sinks.csv_files import write_csv
+from cargolens.sinks.deliveries import load_delivery
 from cargolens.sinks.star_tables import append_star
 from cargolens.sources.feed import FEED_CSV_ENCODING, read_feed_csv, read_feed_source, typed_feed as read_typed_feed
 from cargolens.sources.tables import read_star, read_table, table_path
@@ -112,3 +113,14 @@ def append_star_tables(spark: SparkSession, tables_dir: str, target_dir: str | N
     """
     target = target_dir or fresh_dir(spark, "append_star")
     return append_star(spark, read_star(spark, tables_dir), target)
+
+
+def incremental_star_load(spark: SparkSession, feed: str, star_dir: str) -> DataFrame:
+    """Load the feed delivery at ``feed`` into the stored star in ``star_dir``.
+
+    Known dimension members keep their keys, new ones are added, and each
+    ``order_item_id`` is loaded once however often it is delivered or the
+    job is rerun.  Returns the fact rows appended by this run.
+    """
+    return load_delivery(spark, read_typed_feed(spark, feed), star_dir, note=feed)
+

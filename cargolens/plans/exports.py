@@ -48,6 +48,7 @@ EXPORT_RESULT_SCHEMA = T.StructType(
     ]
 )
 COUNT_SCHEMA = T.StructType([T.StructField("output_name", T.StringType()), T.StructField("row_count", T.LongType())])
+STEP_SCHEMA = T.StructType([T.StructField("step_name", T.StringType()), T.StructField("row_count", T.LongType())])
 
 
 def keep(df: DataFrame) -> DataFrame:

@@ -53,8 +53,8 @@ def supplier_dimension(typed: DataFrame) -> DataFrame:
     return number_first_appearance(typed, [F.col(c) for c in names], names, "supplier_id")
 
 
-def fact_values(lines: DataFrame) -> DataFrame:
-    """Map keyed feed rows onto the fact's columns and types."""
+def fact_values(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Map keyed feed rows onto the fact's columns and types, plus the ``keep`` columns."""
     return lines.select(
         F.col("order_item_id").cast("bigint").alias("order_item_id"),
         "order_id",
@@ -72,7 +72,8 @@ def fact_values(lines: DataFrame) -> DataFrame:
         "is_delayed",
         "delivery_status",
         "late_delivery_risk",
-    ).select(*FACT_COLUMNS)
+        *keep,
+    ).select(*FACT_COLUMNS, *keep)
 
 
 def attach_keys(lines: DataFrame, customers: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:

@@ -42,15 +42,15 @@ def ensure_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def with_defaults(df: DataFrame, name: str) -> DataFrame:
-    """The rows in declared column order and types, null flags written as 0."""
+def with_defaults(df: DataFrame, name: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The rows in declared column order and types, null flags written as 0, then the ``keep`` columns."""
     cols = []
     for field in STAR_SCHEMAS[name].fields:
         c = F.col(field.name).cast(field.dataType)
         if field.name in FLAG_COLUMNS:
             c = F.coalesce(c, F.lit(0))
         cols.append(c.alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def clashing_keys(stored: DataFrame, incoming: DataFrame, key: str) -> bool:
