@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI arithmetic, UTC wall clock, adaptive
-# execution with partition coalescing and skew-join splitting.
+# execution with partition coalescing and skew-join splitting, and a state
+# store for streams that keeps deduplication state on disk, not in memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -16,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -151,7 +151,6 @@ def load_delivery(spark: SparkSession, typed: DataFrame, star_dir: str, note: st
     return staged_facts(spark, star_dir, done)
 
 
-
 def published_deliveries(spark: SparkSession, star_dir: str) -> list[str]:
     """Deliveries every star table holds, oldest first."""
     root = f"{star_dir.rstrip('/')}/{DELIVERIES}"
