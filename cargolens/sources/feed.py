@@ -90,13 +90,52 @@ def typed_feed(spark: SparkSession, path: str) -> DataFrame:
 # The feed's CSV deliveries are Latin-1 text.
 FEED_CSV_ENCODING = "ISO-8859-1"
 
-
-def read_feed_csv(spark: SparkSession, path: str, encoding: str = FEED_CSV_ENCODING) -> DataFrame:
+# Field texts that pandas' CSV reader takes as missing by default; a raw
+# delivery read the way the source system reads it maps them to null.
+PANDAS_NULL_TOKENS = (
+    "",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "None",
+    "n/a",
+    "nan",
+    "null",
+)
+
+
+def _null_tokens(c: Column, tokens: tuple[str, ...]) -> Column:
+    return F.when(c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
+
+
+def read_feed_csv(
+    spark: SparkSession, path: str, encoding: str = FEED_CSV_ENCODING, null_tokens: tuple[str, ...] = ()
+) -> DataFrame:
     """A CSV delivery of the feed as rows of the declared columns and types.
 
     Headers are normalised as for parquet deliveries, so ``Order Item Id``
     and ``order_item_id`` name the same column; fields are read as text and
-    cast to their declared types.
+    cast to their declared types.  Field texts listed in ``null_tokens``
+    (for a raw delivery, ``PANDAS_NULL_TOKENS``) become null first; with
+    none given, every text comes back as written.
     """
     text = normalise_headers(read_csv_text(spark, path, encoding))
+    if null_tokens:
+        text = text.select(*[_null_tokens(F.col(c), null_tokens).alias(c) for c in text.columns])
     return text.select(*declared_columns(text))
+
+
+def read_raw_feed_csv(spark: SparkSession, path: str, encoding: str = FEED_CSV_ENCODING) -> DataFrame:
+    """A raw CSV delivery with empty fields and the usual missing-value tokens read as null."""
+    return read_feed_csv(spark, path, encoding, PANDAS_NULL_TOKENS)

@@ -9,7 +9,7 @@ from cargolens.jobs import analysis, exports, loading
 from cargolens.plans import exports as export_plans
 from cargolens.sinks.csv_files import read_csv_text, write_csv
 from cargolens.sinks.star_tables import KeyClashError, append_star, table_counts
-from cargolens.sources.feed import read_feed_csv
+from cargolens.sources.feed import read_feed_csv, read_raw_feed_csv
 from cargolens.sources.tables import read_star
 
 
@@ -123,3 +123,23 @@ def test_append_star_twice_fails_and_keeps_counts(spark, data_dir, tmp_path):
     assert again == first
     stored = read_star(spark, target)
     assert stored.facts.exceptAll(star.facts.fillna(0, ["is_delayed", "late_delivery_risk"])).count() == 0
+
+
+def test_raw_feed_csv_reads_missing_value_tokens_as_null(spark, data_dir, tmp_path):
+    folder = small_dir(data_dir)
+    feed = spark.read.parquet(os.path.join(folder, "order_feed.parquet")).limit(4)
+    # Made-up spellings of a missing value, put into a copy of real rows.
+    tokens = ["NA", "", "NULL", "n/a"]
+    marked = feed.withColumn("__i", F.monotonically_increasing_id())
+    rows = marked.collect()
+    patched = [
+        r.asDict() | {"customer_city": tokens[i], "order_region": "Coast  "} for i, r in enumerate(rows)
+    ]
+    df = spark.createDataFrame(patched, marked.schema).drop("__i")
+    path = str(tmp_path / "raw")
+    write_csv(df, path, encoding="ISO-8859-1")
+    raw = read_raw_feed_csv(spark, path)
+    assert [r["customer_city"] for r in raw.collect()] == [None] * 4
+    assert {r["order_region"] for r in raw.collect()} == {"Coast  "}
+    exact = read_feed_csv(spark, path)
+    assert sorted(r["customer_city"] for r in exact.collect()) == sorted(tokens)
