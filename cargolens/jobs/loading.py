@@ -12,9 +12,10 @@ from cargolens.plans import quality, star
 from cargolens.session import fresh_dir
 from cargolens.sinks.csv_files import write_csv
 from cargolens.sinks.deliveries import load_delivery
-from cargolens.sinks.star_tables import append_star
+from cargolens.sinks.files import remove_own_dir
+from cargolens.sinks.star_tables import TABLE_COUNT_SCHEMA, append_star, with_defaults
 from cargolens.sources.feed import FEED_CSV_ENCODING, read_feed_csv, read_feed_source, typed_feed as read_typed_feed
-from cargolens.sources.tables import read_star, read_table, table_path
+from cargolens.sources.tables import Star, read_star, read_table, table_path
 
 FEED = "order_feed"
 
@@ -62,14 +63,40 @@ def star_table_names() -> tuple[str, ...]:
     return ("dim_customer", "dim_product", "dim_supplier", "fact_orders")
 
 
+def stage_star(spark: SparkSession, typed: DataFrame, stage_dir: str) -> Star:
+    """Build the star from typed feed rows into ``stage_dir`` and return the staged tables.
+
+    Each dimension is written once and read back; the fact's key lookups
+    read the written dimensions, so no dimension is computed twice.
+    """
+    builders = {
+        "dim_customer": star.customer_dimension,
+        "dim_product": star.product_dimension,
+        "dim_supplier": star.supplier_dimension,
+    }
+    staged = {}
+    for name, build in builders.items():
+        with_defaults(build(typed), name).write.mode("overwrite").parquet(table_path(stage_dir, name))
+        staged[name] = spark.read.parquet(table_path(stage_dir, name))
+    fact = star.build_fact(typed, staged["dim_customer"], staged["dim_product"], staged["dim_supplier"])
+    with_defaults(fact, "fact_orders").write.mode("overwrite").parquet(table_path(stage_dir, "fact_orders"))
+    return read_star(spark, stage_dir)
+
+
 def load_feed_into_new_star(spark: SparkSession, feed: str, target_dir: str) -> DataFrame:
     """First load: build the star from the feed at ``feed`` and append it to ``target_dir``.
 
-    The dimensions are built and checked with the fact; keys clash on a
+    The star is staged under the shared folder first, then checked against
+    the stored keys and appended from the staged files; keys clash on a
     second run, which then fails with nothing written.
     """
-    built = star.build_star(read_typed_feed(spark, feed))
-    return append_star(spark, built, target_dir)
+    stage_dir = fresh_dir(spark, "star_stage")
+    try:
+        staged = stage_star(spark, read_typed_feed(spark, feed), stage_dir)
+        counts = append_star(spark, staged, target_dir).collect()
+    finally:
+        remove_own_dir(spark, stage_dir)
+    return spark.createDataFrame(counts, TABLE_COUNT_SCHEMA)
 
 
 def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cargolens.operators.joins import lookup_keys
 from cargolens.operators.ordering import number_by_sequence
 from cargolens.schemas import CUSTOMER_NATURAL_KEY, FACT_COLUMNS, PRODUCT_NATURAL_KEY, ROUTE
+from cargolens.session import shared_dir
 from cargolens.sources.tables import Star
 
 # Feed columns that hold each product attribute.
@@ -31,8 +32,18 @@ PRODUCT_FEED_COLUMNS = {
 
 
 def number_first_appearance(typed: DataFrame, attrs: list[Column], names: list[str], key: str) -> DataFrame:
-    """Distinct tuples of ``attrs`` numbered 1..n by the first ``source_seq`` that holds them."""
-    firsts = typed.groupBy(*[a.alias(n) for a, n in zip(attrs, names)]).agg(F.min("source_seq").alias("__first"))
+    """Distinct tuples of ``attrs`` numbered 1..n by the first ``source_seq`` that holds them.
+
+    The distinct tuples (one row per dimension member, not per line) are
+    checkpointed to the shared folder, so sizing the numbering and doing it
+    read them instead of aggregating the feed twice.
+    """
+    shared_dir(typed.sparkSession)
+    firsts = (
+        typed.groupBy(*[a.alias(n) for a, n in zip(attrs, names)])
+        .agg(F.min("source_seq").alias("__first"))
+        .checkpoint(eager=True)
+    )
     numbered = number_by_sequence(firsts, "__first", key)
     return numbered.select(F.col(key).cast("bigint").alias(key), *names)
 

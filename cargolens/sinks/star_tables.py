@@ -24,6 +24,10 @@ from cargolens.sources.tables import Star, table_path
 
 STAR_TABLES = ("dim_customer", "dim_product", "dim_supplier", "fact_orders")
 
+TABLE_COUNT_SCHEMA = T.StructType(
+    [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
+)
+
 
 class KeyClashError(RuntimeError):
     """Raised when a load carries primary keys already stored."""
@@ -77,5 +81,4 @@ def append_star(spark: SparkSession, star: Star, tables_dir: str) -> DataFrame:
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per star table: its name and stored row count (metadata-only counts)."""
     rows = [(n, spark.read.parquet(table_path(tables_dir, n)).count()) for n in STAR_TABLES]
-    schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(rows, TABLE_COUNT_SCHEMA)

@@ -54,10 +54,22 @@ def normalized(rows) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def assert_same_rows(spark_df, sql: str, folder: str, ordered: bool = False):
+def assert_same_rows(spark_df, sql: str, folder: str, ordered: bool = False, order_keys=None):
+    """Same columns and rows as DuckDB running ``sql``.
+
+    With ``ordered``, the row order must match too; with ``order_keys`` as
+    well, only the order of those columns must match, since rows tied on
+    every sort key may come in any order.
+    """
     cols, expected = duckdb_rows(sql, folder)
     assert spark_df.columns == cols, (spark_df.columns, cols)
     actual = [tuple(r) for r in spark_df.collect()]
+    if ordered and order_keys:
+        idx = [cols.index(k) for k in order_keys]
+        a_keys = [tuple(_norm(r[i]) for i in idx) for r in actual]
+        e_keys = [tuple(_norm(r[i]) for i in idx) for r in expected]
+        assert a_keys == e_keys, [(x, y) for x, y in zip(a_keys, e_keys) if x != y][:5]
+        ordered = False
     if ordered:
         a = [tuple(_norm(v) for v in r) for r in actual]
         e = [tuple(_norm(v) for v in r) for r in expected]

@@ -4,10 +4,13 @@ warehouse refresh, including runs stopped part way and started again."""
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cargolens.jobs import analysis, loading, marts, warehouse
+from cargolens.plans import star as star_plans
 from cargolens.sinks import deliveries
+from cargolens.sinks.star_tables import KeyClashError, table_counts, with_defaults
 from cargolens.sources.feed import typed_feed
 from cargolens.sources.tables import read_star, table_path
 
@@ -159,3 +162,20 @@ def test_warehouse_refresh_resumes_without_reloading(spark, data_dir, tmp_path):
     assert read_star(spark, star_dir).facts.count() == facts
     report = spark.read.parquet(f"{out_dir}/route_risk_report")
     assert report.count() == dict(first)["route_risk_report"]
+
+
+def test_initial_load_writes_the_built_star_once(spark, data_dir, tmp_path):
+    folder = _odd(data_dir)
+    target = str(tmp_path / "new_star")
+    counts = {r["table_name"]: r["row_count"] for r in loading.load_feed_into_new_star(
+        spark, loading.feed_path(folder), target).collect()}
+    built = star_plans.build_star(typed_feed(spark, loading.feed_path(folder)))
+    stored = read_star(spark, target)
+    for name, df in built.tables().items():
+        expected = with_defaults(df, name)
+        assert counts[name] == expected.count()
+        assert stored.tables()[name].exceptAll(expected).count() == 0
+        assert expected.exceptAll(stored.tables()[name]).count() == 0
+    with pytest.raises(KeyClashError):
+        loading.load_feed_into_new_star(spark, loading.feed_path(folder), target)
+    assert {r["table_name"]: r["row_count"] for r in table_counts(spark, target).collect()} == counts
