@@ -49,13 +49,23 @@ def unloaded_lines(typed: DataFrame, ledger: DataFrame) -> DataFrame:
     return first_copies(typed).join(ledger.select("order_item_id"), "order_item_id", "left_anti")
 
 
-def max_key(df: DataFrame, key: str) -> int:
-    """The largest stored key (0 for an empty table); one number comes back to the driver."""
+def max_key(df: DataFrame, key: str, floor: int | None = None) -> int:
+    """The largest stored key (0 for an empty table); one number comes back to the driver.
+
+    Keys only grow, so a known lower bound ``floor`` (the largest key of an
+    earlier delivery) limits the scan to rows at or above it, which parquet
+    row-group statistics skip to.
+    """
+    if floor is not None:
+        df = df.filter(F.col(key) >= F.lit(floor))
     value = df.agg(F.max(key)).first()[0]
-    return int(value) if value is not None else 0
+    found = int(value) if value is not None else 0
+    return max(found, floor or 0)
 
 
-def new_members(stored: DataFrame, lines: DataFrame, attrs: list[Column], names: list[str], key: str) -> DataFrame:
+def new_members(
+    stored: DataFrame, lines: DataFrame, attrs: list[Column], names: list[str], key: str, floor: int | None = None
+) -> DataFrame:
     """Tuples of ``attrs`` in ``lines`` that ``stored`` lacks, keyed above its maximum key.
 
     Keys follow first appearance (smallest ``source_seq``) in the delivery.
@@ -64,7 +74,7 @@ def new_members(stored: DataFrame, lines: DataFrame, attrs: list[Column], names:
     known = stored.select(*names)
     missing = tuples.join(known, null_safe_condition(tuples, known, names), "left_anti")
     numbered = number_by_sequence(missing, "__first", "__n")
-    base = max_key(stored, key)
+    base = max_key(stored, key, floor)
     return numbered.select((F.lit(base) + F.col("__n")).cast("bigint").alias(key), *names)
 
 
@@ -81,14 +91,23 @@ class DeliveryPlan:
         return {"dim_customer": self.customers, "dim_product": self.products, "dim_supplier": self.suppliers}
 
 
-def plan_dimensions(stored: Star, lines: DataFrame) -> DeliveryPlan:
-    """New members of each dimension for the delivery's ``lines``."""
+def plan_dimensions(stored: Star, lines: DataFrame, floors: dict[str, int | None] | None = None) -> DeliveryPlan:
+    """New members of each dimension for the delivery's ``lines``.
+
+    ``floors`` gives a known lower bound of each dimension's largest key.
+    """
+    floors = floors or {}
     customer_names = list(CUSTOMER_NATURAL_KEY)
     product_names = list(PRODUCT_NATURAL_KEY)
     route_names = list(ROUTE)
     return DeliveryPlan(
         customers=new_members(
-            stored.customers, lines, [F.col(c) for c in customer_names], customer_names, "customer_id"
+            stored.customers,
+            lines,
+            [F.col(c) for c in customer_names],
+            customer_names,
+            "customer_id",
+            floors.get("customer_id"),
         ),
         products=new_members(
             stored.products,
@@ -96,8 +115,16 @@ def plan_dimensions(stored: Star, lines: DataFrame) -> DeliveryPlan:
             [F.col(PRODUCT_FEED_COLUMNS[n]) for n in product_names],
             product_names,
             "product_id",
+            floors.get("product_id"),
+        ),
+        suppliers=new_members(
+            stored.suppliers,
+            lines,
+            [F.col(c) for c in route_names],
+            route_names,
+            "supplier_id",
+            floors.get("supplier_id"),
         ),
-        suppliers=new_members(stored.suppliers, lines, [F.col(c) for c in route_names], route_names, "supplier_id"),
         lines=lines,
     )
 

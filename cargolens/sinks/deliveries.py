@@ -85,14 +85,15 @@ def stage_delivery(spark: SparkSession, typed: DataFrame, star_dir: str, note: s
     if lines.limit(1).count() == 0:
         return None
 
-    plan = incremental.plan_dimensions(stored, lines)
+    floors = key_floors(spark, star_dir)
+    plan = incremental.plan_dimensions(stored, lines, floors)
     added = {}
     for name, rows in plan.dimensions().items():
         with_defaults(rows, name).write.mode("overwrite").parquet(f"{base}/{name}")
         added[name] = spark.read.parquet(f"{base}/{name}")
     keyed = incremental.keyed_lines(
         lines,
-        incremental.max_key(stored.facts, "order_item_id"),
+        incremental.max_key(stored.facts, "order_item_id", floors.get("order_item_id")),
         stored.customers.unionByName(added["dim_customer"]),
         stored.products.unionByName(added["dim_product"]),
         stored.suppliers.unionByName(added["dim_supplier"]),
@@ -104,7 +105,17 @@ def stage_delivery(spark: SparkSession, typed: DataFrame, star_dir: str, note: s
 
 
 def _holds_staged_keys(stored: DataFrame, staged: DataFrame, key: str) -> bool:
-    return staged.select(key).join(stored.select(key), key, "left_semi").limit(1).count() > 0
+    """True when ``stored`` already holds a key of ``staged``.
+
+    Only stored rows inside the staged key range can match, so the stored
+    side is filtered to that range first; for keys that grow with each
+    delivery, parquet statistics then skip every older row group.
+    """
+    lo, hi = staged.agg(F.min(key), F.max(key)).first()
+    if lo is None:
+        return False
+    candidates = stored.select(key).filter(F.col(key).between(F.lit(lo), F.lit(hi)))
+    return staged.select(key).join(candidates, key, "left_semi").limit(1).count() > 0
 
 
 def publish_delivery(spark: SparkSession, star_dir: str, delivery_id: str) -> None:
@@ -151,6 +162,24 @@ def load_delivery(spark: SparkSession, typed: DataFrame, star_dir: str, note: st
     return staged_facts(spark, star_dir, done)
 
 
+def key_floors(spark: SparkSession, star_dir: str) -> dict[str, int | None]:
+    """Lower bounds of each table's largest key: the largest keys of the last published delivery.
+
+    Tables only grow and new keys go above the old maximum, so these bound
+    the current maxima from below; a key the delivery did not add has none.
+    """
+    done = published_deliveries(spark, star_dir)
+    if not done:
+        return {}
+    base = _delivery_dir(star_dir, done[-1])
+    floors = {}
+    for name in DIMENSIONS + ("fact_orders",):
+        key = PRIMARY_KEYS[name]
+        value = spark.read.parquet(f"{base}/{name}").agg(F.max(key)).first()[0]
+        floors[key] = int(value) if value is not None else None
+    return floors
+
+
 def published_deliveries(spark: SparkSession, star_dir: str) -> list[str]:
     """Deliveries every star table holds, oldest first."""
     root = f"{star_dir.rstrip('/')}/{DELIVERIES}"

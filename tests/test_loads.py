@@ -179,3 +179,35 @@ def test_initial_load_writes_the_built_star_once(spark, data_dir, tmp_path):
     with pytest.raises(KeyClashError):
         loading.load_feed_into_new_star(spark, loading.feed_path(folder), target)
     assert {r["table_name"]: r["row_count"] for r in table_counts(spark, target).collect()} == counts
+
+
+def test_second_delivery_numbers_above_the_first(spark, data_dir, tmp_path):
+    folder = _odd(data_dir)
+    star_dir = _writable_star(spark, folder, str(tmp_path / "star"))
+    old = {n: df.count() for n, df in read_star(spark, star_dir).tables().items()}
+    feed = spark.read.parquet(loading.feed_path(folder))
+    # Two deliveries: lines with even ids, then the rest (copies of the first included).
+    first, second = str(tmp_path / "d1.parquet"), str(tmp_path / "d2.parquet")
+    feed.filter(F.col("order_item_id") % 2 == 0).write.parquet(first)
+    feed.write.parquet(second)
+    a = loading.incremental_star_load(spark, first, star_dir)
+    b = loading.incremental_star_load(spark, second, star_dir)
+    n = _distinct_ids(spark, folder)
+    assert a.count() + b.count() == n
+    assert b.agg(F.min("order_item_id")).first()[0] > a.agg(F.max("order_item_id")).first()[0]
+    after = read_star(spark, star_dir)
+    assert after.facts.count() == old["fact_orders"] + n
+    assert after.facts.select("order_item_id").distinct().count() == after.facts.count()
+    for name, key in (("dim_customer", "customer_id"), ("dim_product", "product_id"), ("dim_supplier", "supplier_id")):
+        t = after.tables()[name]
+        added = t.count() - old[name]
+        assert t.select(key).distinct().count() >= added
+        names = [c for c in t.columns if c != key]
+        top = t.orderBy(F.col(key).desc()).limit(added) if added else None
+        if top is not None:
+            assert top.select(key).distinct().count() == added
+            assert top.select(*names).distinct().count() == added
+    # Every newly loaded line finds its customer, product and route.
+    new_lines = a.unionByName(b)
+    for dim, key in ((after.customers, "customer_id"), (after.products, "product_id"), (after.suppliers, "supplier_id")):
+        assert new_lines.join(dim, key, "left_anti").count() == 0
