@@ -45,8 +45,18 @@ def first_copies(typed: DataFrame) -> DataFrame:
 
 
 def unloaded_lines(typed: DataFrame, ledger: DataFrame) -> DataFrame:
-    """First copies of the feed lines whose ``order_item_id`` the ledger does not hold."""
-    return first_copies(typed).join(ledger.select("order_item_id"), "order_item_id", "left_anti")
+    """First copies of the feed lines whose ``order_item_id`` the ledger does not hold.
+
+    The ledger holds every line ever loaded; only its ids inside the
+    delivery's id range can match, so it is filtered to that range (one
+    aggregate over the delivery's id column) and parquet statistics skip
+    the row groups of deliveries outside it.
+    """
+    lo, hi = typed.agg(F.min("order_item_id"), F.max("order_item_id")).first()
+    loaded = ledger.select("order_item_id")
+    if lo is not None:
+        loaded = loaded.filter(F.col("order_item_id").between(F.lit(lo), F.lit(hi)))
+    return first_copies(typed).join(loaded, "order_item_id", "left_anti")
 
 
 def max_key(df: DataFrame, key: str, floor: int | None = None) -> int:
