@@ -32,24 +32,38 @@ def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     return cond
 
 
+def key_index(dim: DataFrame, names: Sequence[str], key_col: str) -> DataFrame:
+    """The dimension as a lookup table: each natural key once, with its smallest key.
+
+    Columns are ``__k0 .. __kN`` (the natural key) and ``key_col``.  Its rows
+    are bounded by the dimension, so a caller that looks keys up many times
+    (a stream, once per micro-batch) can build it once and persist it.
+    """
+    return (
+        dim.select(*[F.col(d).alias(f"__k{i}") for i, d in enumerate(names)], F.col(key_col))
+        .groupBy(*[f"__k{i}" for i in range(len(names))])
+        .agg(F.min(key_col).alias(key_col))
+    )
+
+
 def lookup_keys(
     lines: DataFrame,
     dim: DataFrame,
     natural_key: Sequence[str],
     key_col: str,
     dim_key_names: Sequence[str] | None = None,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """Attach ``key_col`` from ``dim`` to every line by a null-safe natural-key match.
 
     Every line is kept (left join); a miss gives a null key.  When several
     dimension rows share a natural key the smallest key is used, so the join
     never multiplies lines.  ``dim_key_names`` renames the dimension's
-    natural-key columns onto the line's names when they differ.
+    natural-key columns onto the line's names when they differ; ``index``
+    is a ready ``key_index`` of ``dim`` to use instead of building one.
     """
     names = list(dim_key_names or natural_key)
-    dim_keys = dim.select(
-        *[F.col(d).alias(f"__k{i}") for i, d in enumerate(names)], F.col(key_col)
-    ).groupBy(*[f"__k{i}" for i in range(len(names))]).agg(F.min(key_col).alias(key_col))
+    dim_keys = index if index is not None else key_index(dim, names, key_col)
     cond = None
     for i, k in enumerate(natural_key):
         c = lines[k].eqNullSafe(dim_keys[f"__k{i}"])

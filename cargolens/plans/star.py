@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargolens.operators.joins import lookup_keys
+from cargolens.operators.joins import key_index, lookup_keys
 from cargolens.operators.ordering import number_by_sequence
 from cargolens.schemas import CUSTOMER_NATURAL_KEY, FACT_COLUMNS, PRODUCT_NATURAL_KEY, ROUTE
 from cargolens.session import shared_dir
@@ -87,21 +87,41 @@ def fact_values(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ).select(*FACT_COLUMNS, *keep)
 
 
-def attach_keys(lines: DataFrame, customers: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
+def key_indexes(customers: DataFrame, products: DataFrame, suppliers: DataFrame) -> dict[str, DataFrame]:
+    """Lookup tables of the three dimensions by natural key (see ``operators.joins.key_index``)."""
+    return {
+        "customer_id": key_index(customers, list(CUSTOMER_NATURAL_KEY), "customer_id"),
+        "product_id": key_index(products, list(PRODUCT_NATURAL_KEY), "product_id"),
+        "supplier_id": key_index(suppliers, list(ROUTE), "supplier_id"),
+    }
+
+
+def attach_keys(
+    lines: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    suppliers: DataFrame,
+    indexes: dict[str, DataFrame] | None = None,
+) -> DataFrame:
     """Attach the three dimension keys to feed rows by null-safe natural tuple.
 
     A tuple held by several dimension rows takes the smallest key; a missing
-    tuple gives a null key, and no line is dropped or repeated.
+    tuple gives a null key, and no line is dropped or repeated.  ``indexes``
+    are ready lookup tables from ``key_indexes``.
     """
-    keyed = lookup_keys(lines, customers, list(CUSTOMER_NATURAL_KEY), "customer_id")
+    indexes = indexes or {}
+    keyed = lookup_keys(
+        lines, customers, list(CUSTOMER_NATURAL_KEY), "customer_id", index=indexes.get("customer_id")
+    )
     keyed = lookup_keys(
         keyed,
         products,
         [PRODUCT_FEED_COLUMNS[n] for n in PRODUCT_NATURAL_KEY],
         "product_id",
         dim_key_names=list(PRODUCT_NATURAL_KEY),
+        index=indexes.get("product_id"),
     )
-    return lookup_keys(keyed, suppliers, list(ROUTE), "supplier_id")
+    return lookup_keys(keyed, suppliers, list(ROUTE), "supplier_id", index=indexes.get("supplier_id"))
 
 
 def build_fact(typed: DataFrame, customers: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:

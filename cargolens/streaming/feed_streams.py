@@ -18,13 +18,14 @@ a stopped query restarts where it was, neither losing nor repeating a line.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cargolens.functions.dates import parse_feed_time
 from cargolens.functions.rounding import even
-from cargolens.plans.star import attach_keys, fact_values
+from cargolens.plans.star import attach_keys, fact_values, key_indexes
 from cargolens.schemas import FEED_SOURCE_SCHEMA, ROUTE
 from cargolens.sources.feed import FEED_TIME_COLUMNS, delay_flag, type_feed
 from cargolens.sources.tables import Star
@@ -62,10 +63,17 @@ def fact_stream(spark: SparkSession, source_dir: str, dims: Star, fact_dir: str,
     the line is loaded either way.  The feed's own ``order_item_id`` is the
     fact's line id.
     """
-    lines = type_feed(first_arrivals(feed_stream(spark, source_dir)))
-    keyed = attach_keys(lines, dims.customers, dims.products, dims.suppliers)
-    writer = fact_values(keyed).writeStream.format("parquet").option("path", fact_dir).outputMode("append")
-    return _run(writer, checkpoint)
+    # The dimensions' lookup tables are built once and kept for every micro-batch.
+    indexes = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in key_indexes(
+        dims.customers, dims.products, dims.suppliers).items()}
+    try:
+        lines = type_feed(first_arrivals(feed_stream(spark, source_dir)))
+        keyed = attach_keys(lines, dims.customers, dims.products, dims.suppliers, indexes)
+        writer = fact_values(keyed).writeStream.format("parquet").option("path", fact_dir).outputMode("append")
+        return _run(writer, checkpoint)
+    finally:
+        for index in indexes.values():
+            index.unpersist()
 
 
 def _replace_with(path: str):
