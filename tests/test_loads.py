@@ -211,3 +211,31 @@ def test_second_delivery_numbers_above_the_first(spark, data_dir, tmp_path):
     new_lines = a.unionByName(b)
     for dim, key in ((after.customers, "customer_id"), (after.products, "product_id"), (after.suppliers, "supplier_id")):
         assert new_lines.join(dim, key, "left_anti").count() == 0
+
+
+def test_warehouse_refresh_stopped_mid_run_ends_like_one_run(spark, data_dir, tmp_path, monkeypatch):
+    folder = _small(data_dir)
+    whole_star = _writable_star(spark, folder, str(tmp_path / "whole"))
+    whole = [tuple(r) for r in warehouse.warehouse_refresh(
+        spark, loading.feed_path(folder), whole_star, str(tmp_path / "whole_out")).collect()]
+
+    star_dir = _writable_star(spark, folder, str(tmp_path / "star"))
+    out_dir = str(tmp_path / "out")
+    real_step = warehouse._run_step
+
+    def stop_at_growth(spark_, step, *args):
+        if step == "monthly_growth":
+            raise RuntimeError("stopped")
+        return real_step(spark_, step, *args)
+
+    monkeypatch.setattr(warehouse, "_run_step", stop_at_growth)
+    with pytest.raises(RuntimeError):
+        warehouse.warehouse_refresh(spark, loading.feed_path(folder), star_dir, out_dir)
+    monkeypatch.setattr(warehouse, "_run_step", real_step)
+    resumed = [tuple(r) for r in warehouse.warehouse_refresh(spark, loading.feed_path(folder), star_dir, out_dir).collect()]
+
+    assert resumed == whole
+    assert read_star(spark, star_dir).facts.count() == read_star(spark, whole_star).facts.count()
+    a = spark.read.parquet(f"{out_dir}/route_risk_report")
+    b = spark.read.parquet(f"{tmp_path}/whole_out/route_risk_report")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
