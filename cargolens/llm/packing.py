@@ -13,7 +13,7 @@ into sequences whose lengths are powers of two, which need no padding.
 
 from __future__ import annotations
 
-from bisect import insort
+from bisect import bisect_right, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,12 +36,14 @@ def best_fill(lengths: list[int], pieces: dict[int, list], capacity: int) -> dic
     """How many pieces of each length fill ``capacity`` most closely.
 
     ``pieces`` lists the pieces by length; ``lengths`` holds its keys in ascending order.
+    Of pieces longer than half the capacity only one can be taken, so they all enter the
+    bitset in a single step.
     """
-    reached, steps = 1, []
+    half, whole = bisect_right(lengths, capacity // 2), bisect_right(lengths, capacity)
+    reached, steps = 1 | sum(1 << length for length in lengths[half:whole]), []
     mask, full = (2 << capacity) - 1, 1 << capacity
-    for length in reversed(lengths):
-        left = min(len(pieces[length]), capacity // length)
-        times = 1
+    for length in reversed(lengths[:half]):
+        left, times = min(len(pieces[length]), capacity // length), 1
         while left and not reached & full:
             times = min(times, left)
             steps.append((reached, length, times))
@@ -55,7 +57,7 @@ def best_fill(lengths: list[int], pieces: dict[int, list], capacity: int) -> dic
         if not before >> fill & 1:  # only reachable with this step
             taken[length] = taken.get(length, 0) + times
             fill -= length * times
-    return taken
+    return taken | ({fill: 1} if fill else {})
 
 
 class Pool:

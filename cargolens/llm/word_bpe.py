@@ -32,7 +32,7 @@ from cargolens.llm.heap_merge import merge_pairs
 # A short run is merged by scanning it once per merge; longer words are split in two.
 LEAF_SYMBOLS = 96
 # Bounds a worker's memory: past this many distinct words the lookup starts afresh.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 _NO_MERGE = 1 << 31
 
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -127,7 +127,7 @@ class WordBpe:
 
     def _encode_chunk(self, chunk: str) -> bytes:
         """Ids of a run without white space, which may hold several words."""
-        words = _WORDS.findall(chunk)
+        words = [chunk] if chunk.isalpha() else _WORDS.findall(chunk)
         if len(words) > 1:
             return b"".join(map(self.known.__getitem__, words))
         data = chunk.encode()
