@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargolens.llm.storage import stored
+
 # Copies of payloads shorter than this stay responses: a revisit record would be as long.
 REVISIT_BYTES = 100
 END_OF_RECORD = "\r\n\r\n"
@@ -37,16 +39,17 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     without an id only ever are responses if no equal payload has one.  ``captured_at``
     becomes the records' date.  Columns besides the three named are ignored.
 
-    Payload text is only shuffled once, to keep one copy per digest.  The first id per
-    digest is an aggregate of ids alone, joined back, so a payload shared by very many
-    pages doesn't end in one task.
+    Only digests are counted over all pages.  A payload that occurs once is written as it
+    is read; those that several pages share are reduced to one copy before any shuffle,
+    so one that very many pages hold doesn't end in one task.
     """
     body = F.encode(F.coalesce(body_col, F.lit("")), "UTF-8")
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.sha2(body, 256).alias("digest"),
                         F.octet_length(body).cast("long").alias("bytes"))
-    first = rows.where(F.col("bytes") >= REVISIT_BYTES).groupBy("digest").agg(F.min("id").alias("first_id"))
-    revisit = F.coalesce(F.col("id") != F.col("first_id"), F.col("id").isNull() & F.col("first_id").isNotNull())
-    rows = rows.join(first, "digest", "left").withColumn("refers_to", F.when(revisit, F.col("first_id")))
+    counted = rows.groupBy("digest").agg(F.count("*").alias("n"), F.min("id").alias("first_id"))
+    shared = stored(counted.where("n > 1").select("digest", "first_id"), "shared-payloads")
+    revisit = (F.col("bytes") >= REVISIT_BYTES) & ~F.col("id").eqNullSafe(F.col("first_id"))
+    rows = rows.join(shared, "digest", "left").withColumn("refers_to", F.when(revisit, F.col("first_id")))
     record = F.concat(F.lit("<urn:page:"), F.col("id").cast("string"), F.lit(">"))
     header = _header_block({
         "WARC-Type": F.when(F.col("refers_to").isNull(), "response").otherwise("revisit"),
@@ -62,7 +65,8 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     })
     rows.select("digest", header.alias("header")).write.parquet(f"{path}/headers")
     payloads = pages.select(F.sha2(body, 256).alias("digest"), body.alias("payload"))
-    payloads.dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
+    copies = payloads.join(shared, "digest", "left_semi").dropDuplicates(["digest"])
+    payloads.join(shared, "digest", "left_anti").union(copies).write.parquet(f"{path}/payloads")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
