@@ -26,8 +26,9 @@ def normalized_names(headers: list[str]) -> list[str]:
     return names
 
 
-# Leading or trailing Unicode white space (tabs and no-break spaces included).
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# Leading or trailing Unicode white space: separators, tabs and line breaks, the
+# information separators U+001C to U+001F and the next-line character U+0085.
+_EDGE_SPACE = r"^[\s\p{Z}\x1C-\x1F\x85]+|[\s\p{Z}\x1C-\x1F\x85]+$"
 
 
 def strip_unicode(c: Column) -> Column:

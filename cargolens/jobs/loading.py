@@ -6,16 +6,20 @@ tables; load jobs also take the folder they write the star to.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cargolens.plans import quality, star
+from cargolens.plans import quality
 from cargolens.session import fresh_dir
 from cargolens.sinks.csv_files import write_csv
-from cargolens.sinks.deliveries import load_delivery
-from cargolens.sinks.files import remove_own_dir
-from cargolens.sinks.star_tables import TABLE_COUNT_SCHEMA, append_star, with_defaults
-from cargolens.sources.feed import FEED_CSV_ENCODING, read_feed_csv, read_feed_source, typed_feed as read_typed_feed
-from cargolens.sources.tables import Star, read_star, read_table, table_path
+from cargolens.sinks.deliveries import load_delivery, load_new_star
+from cargolens.sinks.star_tables import STAR_TABLES, append_star, table_counts
+from cargolens.sources.feed import FEED_CSV_ENCODING, read_feed_csv, read_feed_source, read_raw_feed_csv, type_feed
+from cargolens.sources.feed import typed_feed as read_typed_feed
+from cargolens.sources.tables import read_star, read_stored, read_table, table_path
+
+log = logging.getLogger(__name__)
 
 FEED = "order_feed"
 
@@ -28,17 +32,53 @@ def typed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_typed_feed(spark, feed_path(tables_dir))
 
 
-def build_star(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fact of the star built from the feed (the dimensions come with it in ``plans.star``)."""
-    return star.build_star(typed_feed(spark, tables_dir)).facts
+def new_star(spark: SparkSession, typed: DataFrame, target_dir: str, note: str = "") -> DataFrame:
+    """Write the star built from ``typed`` to ``target_dir``, log its row counts and return its fact."""
+    built = load_new_star(spark, typed, target_dir, note)
+    for name, df in built.tables().items():
+        log.info("%s: %d rows added to %s", name, df.count(), target_dir)
+    return built.facts
+
+
+def build_star(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Build the star from the feed, write its four tables and return the fact.
+
+    Without ``target_dir`` the tables go to a fresh folder under the shared folder.
+    Fails with nothing added if the target already holds clashing keys.
+    """
+    return new_star(spark, typed_feed(spark, tables_dir), target_dir or fresh_dir(spark, "star"), feed_path(tables_dir))
+
+
+def load_csv_delivery(spark: SparkSession, tables_dir: str, delivery: str | None = None, target_dir: str | None = None) -> DataFrame:
+    """Load a raw Latin-1 CSV delivery into an empty star and return the fact.
+
+    Empty fields and the usual missing-value texts are null; all other text is kept.
+    Without ``delivery``, the feed in ``tables_dir`` is first written as one, in feed order.
+    """
+    if delivery is None:
+        delivery = fresh_dir(spark, "csv_delivery")
+        rows = read_feed_source(spark, feed_path(tables_dir)).orderBy("source_seq").drop("source_seq")
+        write_csv(rows, delivery, encoding=FEED_CSV_ENCODING)
+    typed = type_feed(read_raw_feed_csv(spark, delivery))
+    return new_star(spark, typed, target_dir or fresh_dir(spark, "star"), delivery)
 
 
 def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.feed_quality_report(read_feed_source(spark, feed_path(tables_dir)))
 
 
-def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quarantine_bad_lines(read_feed_source(spark, feed_path(tables_dir)))
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Set feed lines with an unreadable date aside and load all others into a new star.
+
+    Under ``target_dir`` (a fresh shared folder if none is given) the quarantined rows
+    go to ``quarantined_lines.parquet`` with their reason, the star beside them.
+    Returns the quarantined rows.
+    """
+    target = target_dir or fresh_dir(spark, "quarantine")
+    loadable, quarantined = quality.split_bad_dates(read_feed_source(spark, feed_path(tables_dir)))
+    quarantined.write.parquet(table_path(target, "quarantined_lines"))
+    new_star(spark, type_feed(loadable), target, feed_path(tables_dir))
+    return spark.read.parquet(table_path(target, "quarantined_lines"))
 
 
 def customer_profile_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,48 +95,17 @@ def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stored = {n: spark.read.parquet(table_path(tables_dir, n)) for n in star_table_names()}
-    return quality.constraint_violations(stored)
-
-
-def star_table_names() -> tuple[str, ...]:
-    return ("dim_customer", "dim_product", "dim_supplier", "fact_orders")
-
-
-def stage_star(spark: SparkSession, typed: DataFrame, stage_dir: str) -> Star:
-    """Build the star from typed feed rows into ``stage_dir`` and return the staged tables.
-
-    Each dimension is written once and read back; the fact's key lookups
-    read the written dimensions, so no dimension is computed twice.
-    """
-    builders = {
-        "dim_customer": star.customer_dimension,
-        "dim_product": star.product_dimension,
-        "dim_supplier": star.supplier_dimension,
-    }
-    staged = {}
-    for name, build in builders.items():
-        with_defaults(build(typed), name).write.mode("overwrite").parquet(table_path(stage_dir, name))
-        staged[name] = spark.read.parquet(table_path(stage_dir, name))
-    fact = star.build_fact(typed, staged["dim_customer"], staged["dim_product"], staged["dim_supplier"])
-    with_defaults(fact, "fact_orders").write.mode("overwrite").parquet(table_path(stage_dir, "fact_orders"))
-    return read_star(spark, stage_dir)
+    """Audit the tables in the types they are stored in, so that out-of-range values are counted."""
+    return quality.constraint_violations({name: read_stored(spark, tables_dir, name) for name in STAR_TABLES})
 
 
 def load_feed_into_new_star(spark: SparkSession, feed: str, target_dir: str) -> DataFrame:
-    """First load: build the star from the feed at ``feed`` and append it to ``target_dir``.
+    """First load of the feed at ``feed``; one row per table with the rows written.
 
-    The star is staged under the shared folder first, then checked against
-    the stored keys and appended from the staged files; keys clash on a
-    second run, which then fails with nothing written.
+    Keys clash on a second run, which then fails with the star unchanged.
     """
-    stage_dir = fresh_dir(spark, "star_stage")
-    try:
-        staged = stage_star(spark, read_typed_feed(spark, feed), stage_dir)
-        counts = append_star(spark, staged, target_dir).collect()
-    finally:
-        remove_own_dir(spark, stage_dir)
-    return spark.createDataFrame(counts, TABLE_COUNT_SCHEMA)
+    load_new_star(spark, read_typed_feed(spark, feed), target_dir, feed)
+    return table_counts(spark, target_dir)
 
 
 def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:

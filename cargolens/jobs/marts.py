@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from cargolens.jobs import loading
 from cargolens.plans import lines, marts
 from cargolens.sinks import marts as stored_marts
-from cargolens.sinks.deliveries import published_deliveries
-from cargolens.sources.tables import read_star
+from cargolens.sources.tables import published_deliveries, read_star
 
 MONTHLY_KPI_COLUMNS = [
     "order_year",

@@ -1,14 +1,16 @@
 """The warehouse refresh: load a delivery, validate, report and export, resumably.
 
 Steps run in a fixed order and each writes its output under ``out_dir``,
-then records itself as finished (``_steps/<step>``, with its row count).
-A restarted run skips finished steps and redoes the one it was stopped in;
+then records itself as finished (``_steps/<delivery>/<step>``, with its row
+count).  A restarted run of the same delivery skips finished steps and redoes the one it was stopped in;
 the load step is itself restartable and never loads a line twice, and
-every other step replaces its own output, so repeating it is harmless.
+every other step replaces its own output, so repeating it is harmless.  The
+next delivery runs all steps again and replaces the outputs.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cargolens.jobs import exports, loading
 from cargolens.plans import exports as export_plans
 from cargolens.plans import quality, reports
-from cargolens.sinks.deliveries import published_deliveries, staged_facts
+from cargolens.sinks.deliveries import staged_facts
 from cargolens.sinks.files import committed
-from cargolens.sources.tables import read_star
+from cargolens.sources.tables import published_deliveries, read_star
 
 # Report steps and the plan each writes.
 REPORTS: dict[str, Callable] = {
@@ -33,24 +35,26 @@ REPORTS: dict[str, Callable] = {
 STEPS = ("incremental_star_load", "orphan_keys", "constraint_violations", *REPORTS, "export_marts")
 
 
-def _step_dir(out_dir: str, step: str) -> str:
-    return f"{out_dir.rstrip('/')}/_steps/{step}"
+def _record_dir(spark: SparkSession, feed: str, out_dir: str) -> str:
+    """Where the steps of one delivery are recorded; the names of its files tell deliveries apart."""
+    files = "\n".join(sorted(spark.read.parquet(feed).inputFiles()))
+    return f"{out_dir.rstrip('/')}/_steps/{hashlib.sha256(files.encode()).hexdigest()[:16]}"
 
 
-def _record(spark: SparkSession, out_dir: str, step: str, rows: int) -> None:
-    spark.createDataFrame([(step, rows)], export_plans.STEP_SCHEMA).write.mode("overwrite").json(_step_dir(out_dir, step))
+def _record(spark: SparkSession, records: str, step: str, rows: int) -> None:
+    spark.createDataFrame([(step, rows)], export_plans.STEP_SCHEMA).write.mode("overwrite").json(f"{records}/{step}")
 
 
-def _recorded(spark: SparkSession, out_dir: str, step: str) -> int | None:
-    path = _step_dir(out_dir, step)
+def _recorded(spark: SparkSession, records: str, step: str) -> int | None:
+    path = f"{records}/{step}"
     if not committed(spark, path):
         return None
     return int(spark.read.schema(export_plans.STEP_SCHEMA).json(path).first()["row_count"])
 
 
-def _loaded_before(spark: SparkSession, star_dir: str, out_dir: str) -> list[str]:
+def _loaded_before(spark: SparkSession, star_dir: str, records: str) -> list[str]:
     """Deliveries the star held when this refresh first started (kept across restarts)."""
-    path = f"{out_dir.rstrip('/')}/_steps/_start"
+    path = f"{records}/_start"
     if not committed(spark, path):
         ids = published_deliveries(spark, star_dir)
         spark.createDataFrame([(d,) for d in ids], "delivery_id string").write.mode("overwrite").json(path)
@@ -71,7 +75,7 @@ def _run_step(spark: SparkSession, step: str, feed: str, star_dir: str, out_dir:
     if step == "orphan_keys":
         return _write_table(quality.orphan_keys(star.facts, star.customers, star.products, star.suppliers), f"{out}/{step}")
     if step == "constraint_violations":
-        return _write_table(quality.constraint_violations(star.tables()), f"{out}/{step}")
+        return _write_table(loading.constraint_violations(spark, star_dir), f"{out}/{step}")
     if step in REPORTS:
         return _write_table(REPORTS[step](star), f"{out}/{step}")
     if step == "export_marts":
@@ -81,12 +85,13 @@ def _run_step(spark: SparkSession, step: str, feed: str, star_dir: str, out_dir:
 
 def warehouse_refresh(spark: SparkSession, feed: str, star_dir: str, out_dir: str) -> DataFrame:
     """Run every step not yet finished; one row per step: ``step_name, row_count``."""
-    before = _loaded_before(spark, star_dir, out_dir)
+    records = _record_dir(spark, feed, out_dir)
+    before = _loaded_before(spark, star_dir, records)
     rows = []
     for step in STEPS:
-        count = _recorded(spark, out_dir, step)
+        count = _recorded(spark, records, step)
         if count is None:
             count = _run_step(spark, step, feed, star_dir, out_dir, before)
-            _record(spark, out_dir, step, count)
+            _record(spark, records, step, count)
         rows.append((step, count))
     return spark.createDataFrame(rows, export_plans.STEP_SCHEMA)

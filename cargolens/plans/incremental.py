@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cargolens.operators.joins import null_safe_condition
 from cargolens.operators.ordering import number_by_sequence
@@ -23,16 +22,6 @@ from cargolens.plans.star import PRODUCT_FEED_COLUMNS, attach_keys, fact_values
 from cargolens.schemas import CUSTOMER_NATURAL_KEY, PRODUCT_NATURAL_KEY, ROUTE
 from cargolens.sources.tables import Star
 
-# The ledger of loaded source lines: the feed's order_item_id, the fact id it
-# was loaded as, and the delivery that loaded it.
-LEDGER_SCHEMA = T.StructType(
-    [
-        T.StructField("order_item_id", T.LongType()),
-        T.StructField("fact_item_id", T.LongType()),
-        T.StructField("delivery_id", T.StringType()),
-    ]
-)
-
 
 def first_copies(typed: DataFrame) -> DataFrame:
     """One row per ``order_item_id``: its first copy in feed order.
@@ -140,17 +129,13 @@ def plan_dimensions(stored: Star, lines: DataFrame, floors: dict[str, int | None
 
 
 def keyed_lines(lines: DataFrame, fact_max: int, customers: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """The delivery's lines with fact ids above ``fact_max`` (feed order) and dimension keys.
-
-    Keeps the source ``order_item_id`` as ``source_item_id`` for the ledger.
-    """
-    renamed = lines.withColumnRenamed("order_item_id", "source_item_id")
-    numbered = number_by_sequence(renamed, "source_seq", "__n").withColumn(
+    """The delivery's lines with fact ids above ``fact_max`` (feed order) and dimension keys."""
+    numbered = number_by_sequence(lines.drop("order_item_id"), "source_seq", "__n").withColumn(
         "order_item_id", (F.lit(fact_max) + F.col("__n")).cast("bigint")
     )
     return attach_keys(numbered, customers, products, suppliers)
 
 
 def fact_rows(keyed: DataFrame) -> DataFrame:
-    """Fact columns of the keyed lines, with ``source_item_id`` kept for the ledger."""
-    return fact_values(keyed, keep=("source_item_id",))
+    """Fact columns of the keyed lines."""
+    return fact_values(keyed)

@@ -17,9 +17,6 @@ from cargolens.functions.rounding import even
 
 ROUTE = ["market", "order_region", "shipping_mode"]
 
-# The shipping modes, in the column order of the delay matrix.
-SHIPPING_MODES = ("First Class", "Same Day", "Second Class", "Standard Class")
-
 # English day names in the order Monday first.
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
@@ -234,16 +231,16 @@ def headline_kpis(clean: DataFrame) -> DataFrame:
     return totals.select("*", at_risk.scalar().alias("revenue_at_risk"))
 
 
-def delay_matrix(clean: DataFrame, modes=SHIPPING_MODES) -> DataFrame:
-    """Delay rate with one row per market and one column per shipping mode;
-    a market without lines in a mode has a null cell."""
-    pivoted = (
-        _non_null(clean, ["market", "shipping_mode"])
-        .groupBy("market")
-        .pivot("shipping_mode", list(modes))
-        .agg(_rate())
-    )
-    return pivoted.orderBy("market")
+def delay_matrix(clean: DataFrame) -> DataFrame:
+    """Delay rate with one row per market and one column per shipping mode that
+    has lines, in name order; a market without lines in a mode has a null cell.
+
+    The lines are summed up per market and mode first, so finding the modes
+    and pivoting both work on those few rows.
+    """
+    keys = ["market", "shipping_mode"]
+    rates = _non_null(clean, keys).groupBy(*keys).agg(_rate().alias("rate"))
+    return rates.groupBy("market").pivot("shipping_mode").agg(F.first("rate")).orderBy("market")
 
 
 def revenue_band_summary(clean: DataFrame) -> DataFrame:

@@ -1,96 +1,81 @@
 """Loading feed deliveries into a stored star: each line once, each delivery whole.
 
-Layout under the star folder (``<table>.parquet`` as ``sources.tables`` reads):
-
-* ``_loaded_lines.parquet``: the ledger of loaded source lines.
-* ``_deliveries/<id>/``: a staged delivery, one folder per table with its
-  new rows (the fact's rows also carry the source ``order_item_id``), plus
-  ``_staged`` once staging finished and ``_published`` once every table
-  holds the delivery.
-
-A run first publishes any staged delivery not yet published, then stages
-the feed's unloaded lines as a new delivery and publishes it.  Staging
-writes every new row before any table is touched, so a stop while staging
-leaves the tables as they were and the next run stages afresh.  Publishing
-appends a table's staged rows unless the table already holds their keys, so
-it can be repeated after a stop at any point; dimensions go first, then the
-fact, then the ledger, so a line counts as loaded only once its fact row is
-in, and a reader never meets a fact key without its dimension row.
+A delivery's new rows are written to ``_deliveries/<id>`` under the star folder: one
+folder per star table, and ``_lines`` with the source lines they came from.  One
+marker then publishes them together (see ``cargolens.sinks.star_tables``).  The
+``_lines`` of published deliveries are the record of loaded source lines, so a line
+counts as loaded exactly when readers see its fact row.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from cargolens.plans import incremental
-from cargolens.schemas import FACT_COLUMNS, FACT_SCHEMA, PRIMARY_KEYS, STAR_SCHEMAS
-from cargolens.sinks.files import child_dirs, committed
-from cargolens.sinks.star_tables import STAR_TABLES, ensure_table, with_defaults
-from cargolens.sources.tables import Star, table_path
-
-LEDGER = "_loaded_lines"
-DELIVERIES = "_deliveries"
-DIMENSIONS = ("dim_customer", "dim_product", "dim_supplier")
-
-
-def ledger_table(spark: SparkSession, star_dir: str) -> DataFrame:
-    """The ledger, created empty when absent."""
-    path = table_path(star_dir, LEDGER)
-    if not committed(spark, path):
-        spark.createDataFrame([], incremental.LEDGER_SCHEMA).write.mode("overwrite").parquet(path)
-    return spark.read.schema(incremental.LEDGER_SCHEMA).parquet(path)
-
-
-def stored_star(spark: SparkSession, star_dir: str) -> Star:
-    t = {name: ensure_table(spark, star_dir, name) for name in STAR_TABLES}
-    return Star(t["dim_customer"], t["dim_product"], t["dim_supplier"], t["fact_orders"])
-
-
-def _delivery_dir(star_dir: str, delivery_id: str) -> str:
-    return f"{star_dir.rstrip('/')}/{DELIVERIES}/{delivery_id}"
-
 
-def _marker(spark: SparkSession, path: str, delivery_id: str, note: str) -> None:
-    spark.createDataFrame([(delivery_id, note)], "delivery_id string, note string").write.mode("overwrite").json(path)
+from cargolens.plans import incremental, star
+from cargolens.schemas import FACT_COLUMNS, FACT_SCHEMA, PRIMARY_KEYS
+from cargolens.sinks.files import exists
+from cargolens.sinks.star_tables import ensure_tables, new_delivery, publish, refuse_clashes, with_defaults
+from cargolens.sources.tables import Star, delivery_dir, published_deliveries, read_star, table_path
 
 
-def pending_deliveries(spark: SparkSession, star_dir: str) -> list[str]:
-    """Staged deliveries not yet published, oldest first."""
-    root = f"{star_dir.rstrip('/')}/{DELIVERIES}"
-    out = []
-    for d in child_dirs(spark, root):
-        base = f"{root}/{d}"
-        if committed(spark, f"{base}/_staged") and not committed(spark, f"{base}/_published"):
-            out.append(d)
-    return out
+def loaded_lines(spark: SparkSession, star_dir: str) -> DataFrame:
+    """The source ``order_item_id`` of every line that feed deliveries have loaded."""
+    paths = [f"{delivery_dir(star_dir, d)}/_lines" for d in published_deliveries(spark, star_dir)]
+    paths = [p for p in paths if exists(spark, p)]
+    if not paths:
+        return spark.createDataFrame([], "order_item_id long")
+    return spark.read.parquet(*paths).select("order_item_id")
 
 
-def stage_delivery(spark: SparkSession, typed: DataFrame, star_dir: str, note: str = "") -> str | None:
-    """Stage the unloaded lines of ``typed`` as a new delivery; None when nothing is new.
+def stage_new_star(spark: SparkSession, typed: DataFrame, folder: str) -> Star:
+    """Build the star from all rows of ``typed``, copies kept, into ``folder``.
 
-    Each staged table is written, then read back, so later steps start from
-    the written rows rather than recomputing the feed.
+    The lines are written first and each dimension once; what follows reads the
+    written rows, so nothing is computed twice.
     """
-    delivery_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    base = _delivery_dir(star_dir, delivery_id)
-    stored = stored_star(spark, star_dir)
-    ledger = ledger_table(spark, star_dir)
-
-    incremental.unloaded_lines(typed, ledger).write.mode("overwrite").parquet(f"{base}/_lines")
-    lines = spark.read.parquet(f"{base}/_lines")
-    if lines.limit(1).count() == 0:
+    typed.write.parquet(f"{folder}/_lines")
+    lines = spark.read.parquet(f"{folder}/_lines")
+    builders = {
+        "dim_customer": star.customer_dimension,
+        "dim_product": star.product_dimension,
+        "dim_supplier": star.supplier_dimension,
+    }
+    staged = {}
+    for name, build in builders.items():
+        with_defaults(build(lines), name).write.parquet(table_path(folder, name))
+        staged[name] = spark.read.parquet(table_path(folder, name))
+    fact = star.build_fact(lines, staged["dim_customer"], staged["dim_product"], staged["dim_supplier"])
+    with_defaults(fact, "fact_orders").write.parquet(table_path(folder, "fact_orders"))
+    return read_star(spark, folder)
+
+
+def load_new_star(spark: SparkSession, typed: DataFrame, star_dir: str, note: str = "") -> Star:
+    """First load: build the star from ``typed`` and add it to ``star_dir``.
+
+    Raises ``KeyClashError``, with the star unchanged, when its keys are already held,
+    as on a second run.  Returns the star that was built.
+    """
+    stored = ensure_tables(spark, star_dir)
+    delivery_id, folder = new_delivery(star_dir)
+    built = stage_new_star(spark, typed, folder)
+    refuse_clashes(stored, built)
+    publish(spark, star_dir, delivery_id, note)
+    return built
+
+
+def stage_delivery(spark: SparkSession, typed: DataFrame, star_dir: str) -> str | None:
+    """Write the unloaded lines of ``typed`` as a delivery not yet published; None when nothing is new."""
+    stored = ensure_tables(spark, star_dir)
+    delivery_id, folder = new_delivery(star_dir)
+    incremental.unloaded_lines(typed, loaded_lines(spark, star_dir)).write.parquet(f"{folder}/_lines")
+    lines = spark.read.parquet(f"{folder}/_lines")
+    if lines.isEmpty():
         return None
-
     floors = key_floors(spark, star_dir)
-    plan = incremental.plan_dimensions(stored, lines, floors)
     added = {}
-    for name, rows in plan.dimensions().items():
-        with_defaults(rows, name).write.mode("overwrite").parquet(f"{base}/{name}")
-        added[name] = spark.read.parquet(f"{base}/{name}")
+    for name, rows in incremental.plan_dimensions(stored, lines, floors).dimensions().items():
+        with_defaults(rows, name).write.parquet(table_path(folder, name))
+        added[name] = spark.read.parquet(table_path(folder, name))
     keyed = incremental.keyed_lines(
         lines,
         incremental.max_key(stored.facts, "order_item_id", floors.get("order_item_id")),
@@ -98,68 +83,25 @@ def stage_delivery(spark: SparkSession, typed: DataFrame, star_dir: str, note: s
         stored.products.unionByName(added["dim_product"]),
         stored.suppliers.unionByName(added["dim_supplier"]),
     )
-    staged_fact = with_defaults(incremental.fact_rows(keyed), "fact_orders", keep=("source_item_id",))
-    staged_fact.write.mode("overwrite").parquet(f"{base}/fact_orders")
-    _marker(spark, f"{base}/_staged", delivery_id, note)
+    with_defaults(incremental.fact_rows(keyed), "fact_orders").write.parquet(table_path(folder, "fact_orders"))
     return delivery_id
 
 
-def _holds_staged_keys(stored: DataFrame, staged: DataFrame, key: str) -> bool:
-    """True when ``stored`` already holds a key of ``staged``.
-
-    Only stored rows inside the staged key range can match, so the stored
-    side is filtered to that range first; for keys that grow with each
-    delivery, parquet statistics then skip every older row group.
-    """
-    lo, hi = staged.agg(F.min(key), F.max(key)).first()
-    if lo is None:
-        return False
-    candidates = stored.select(key).filter(F.col(key).between(F.lit(lo), F.lit(hi)))
-    return staged.select(key).join(candidates, key, "left_semi").limit(1).count() > 0
-
-
-def publish_delivery(spark: SparkSession, star_dir: str, delivery_id: str) -> None:
-    """Append a staged delivery to the star and the ledger; safe to repeat."""
-    base = _delivery_dir(star_dir, delivery_id)
-    for name in DIMENSIONS + ("fact_orders",):
-        staged = spark.read.parquet(f"{base}/{name}").select(*STAR_SCHEMAS[name].fieldNames())
-        stored = ensure_table(spark, star_dir, name)
-        if not _holds_staged_keys(stored, staged, PRIMARY_KEYS[name]):
-            staged.write.mode("append").parquet(table_path(star_dir, name))
-    ledger = ledger_table(spark, star_dir)
-    staged_ledger = spark.read.parquet(f"{base}/fact_orders").select(
-        F.col("source_item_id").cast("bigint").alias("order_item_id"),
-        F.col("order_item_id").alias("fact_item_id"),
-        F.lit(delivery_id).alias("delivery_id"),
-    )
-    if not _holds_staged_keys(ledger, staged_ledger, "order_item_id"):
-        staged_ledger.write.mode("append").parquet(table_path(star_dir, LEDGER))
-    _marker(spark, f"{base}/_published", delivery_id, "")
-
-
 def staged_facts(spark: SparkSession, star_dir: str, delivery_ids: list[str]) -> DataFrame:
     """The fact rows the given deliveries added."""
     if not delivery_ids:
         return spark.createDataFrame([], FACT_SCHEMA)
-    paths = [f"{_delivery_dir(star_dir, d)}/fact_orders" for d in delivery_ids]
+    paths = [table_path(delivery_dir(star_dir, d), "fact_orders") for d in delivery_ids]
     return spark.read.parquet(*paths).select(*FACT_COLUMNS)
 
 
 def load_delivery(spark: SparkSession, typed: DataFrame, star_dir: str, note: str = "") -> DataFrame:
-    """Bring the star in ``star_dir`` up to date with the feed rows ``typed``.
-
-    Returns the fact rows appended by this run: those of a delivery a
-    stopped run had staged, and those of the feed's new lines.
-    """
-    done = []
-    for delivery_id in pending_deliveries(spark, star_dir):
-        publish_delivery(spark, star_dir, delivery_id)
-        done.append(delivery_id)
-    delivery_id = stage_delivery(spark, typed, star_dir, note)
-    if delivery_id is not None:
-        publish_delivery(spark, star_dir, delivery_id)
-        done.append(delivery_id)
-    return staged_facts(spark, star_dir, done)
+    """Bring the star in ``star_dir`` up to date with the feed rows ``typed``; return the fact rows it added."""
+    delivery_id = stage_delivery(spark, typed, star_dir)
+    if delivery_id is None:
+        return staged_facts(spark, star_dir, [])
+    publish(spark, star_dir, delivery_id, note)
+    return staged_facts(spark, star_dir, [delivery_id])
 
 
 def key_floors(spark: SparkSession, star_dir: str) -> dict[str, int | None]:
@@ -171,16 +113,5 @@ def key_floors(spark: SparkSession, star_dir: str) -> dict[str, int | None]:
     done = published_deliveries(spark, star_dir)
     if not done:
         return {}
-    base = _delivery_dir(star_dir, done[-1])
-    floors = {}
-    for name in DIMENSIONS + ("fact_orders",):
-        key = PRIMARY_KEYS[name]
-        value = spark.read.parquet(f"{base}/{name}").agg(F.max(key)).first()[0]
-        floors[key] = int(value) if value is not None else None
-    return floors
-
-
-def published_deliveries(spark: SparkSession, star_dir: str) -> list[str]:
-    """Deliveries every star table holds, oldest first."""
-    root = f"{star_dir.rstrip('/')}/{DELIVERIES}"
-    return [d for d in child_dirs(spark, root) if committed(spark, f"{root}/{d}/_published")]
+    added = read_star(spark, delivery_dir(star_dir, done[-1])).tables()
+    return {PRIMARY_KEYS[name]: rows.agg({PRIMARY_KEYS[name]: "max"}).first()[0] for name, rows in added.items()}

@@ -28,9 +28,3 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-
-
-def remove_own_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder the calling job created earlier in the same run (and nothing else)."""
-    fs, p = _fs_and_path(spark, path)
-    fs.delete(p, True)

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolens.sinks.deliveries import published_deliveries, staged_facts
+from cargolens.sinks.deliveries import staged_facts
 from cargolens.sinks.files import committed
+from cargolens.sources.tables import published_deliveries
 
 MONTH_PARTITIONS = ("order_year", "order_month")
 

@@ -1,26 +1,26 @@
-"""Appending a star to stored star tables, with a key clash check first.
-
-The star lives as one parquet dataset per table, ``<dir>/<table>.parquet``,
-the layout ``cargolens.sources.tables`` reads.  A missing table is created
-empty with its declared schema.  Both flag columns default to 0: a null
-flag is written as 0.
-
-Before anything is written, every primary key of the new rows is checked
-against the stored rows (a semi join on the key alone); one clash anywhere
-stops the load with nothing written.  Dimensions are appended before the
-fact, so a reader never sees a fact key without its dimension row.  Each
-append is one Spark job whose files appear only when the job commits.
+"""Adding a star to stored star tables, with a key clash check first.
+
+The star lives in the layout ``cargolens.sources.tables`` reads.  A missing table
+is created empty with its declared schema; a flag column that a load lacks is 0.
+
+New rows are written to a delivery folder that readers don't see yet, every
+primary key is checked against the stored rows (a semi join on the key alone),
+and one marker then makes all four tables' rows visible together.  A run stopped
+before the marker leaves the star as it was and can simply be started again.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cargolens.schemas import FLAG_COLUMNS, PRIMARY_KEYS, STAR_SCHEMAS
-from cargolens.sources.tables import Star, table_path
+from cargolens.sinks.files import committed, exists
+from cargolens.sources.tables import Star, delivery_dir, read_star, read_table, table_path
 
 STAR_TABLES = ("dim_customer", "dim_product", "dim_supplier", "fact_orders")
 
@@ -33,28 +33,22 @@ class KeyClashError(RuntimeError):
     """Raised when a load carries primary keys already stored."""
 
 
-def ensure_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The stored table, created empty with its declared schema when absent."""
-    path = table_path(tables_dir, name)
-    schema = STAR_SCHEMAS[name]
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-    spark.createDataFrame([], schema).write.mode("error").parquet(path)
-    return spark.read.schema(schema).parquet(path)
+def ensure_tables(spark: SparkSession, tables_dir: str) -> Star:
+    """The stored star; tables that are absent are created empty with their declared schemas."""
+    for name in STAR_TABLES:
+        path = table_path(tables_dir, name)
+        # A folder without its marker is all a run left that stopped while creating the table.
+        if not exists(spark, path) or (exists(spark, f"{path}/_temporary") and not committed(spark, path)):
+            spark.createDataFrame([], STAR_SCHEMAS[name]).write.mode("append").parquet(path)
+    return read_star(spark, tables_dir)
 
 
-def with_defaults(df: DataFrame, name: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The rows in declared column order and types, null flags written as 0, then the ``keep`` columns."""
-    cols = []
-    for field in STAR_SCHEMAS[name].fields:
-        c = F.col(field.name).cast(field.dataType)
-        if field.name in FLAG_COLUMNS:
-            c = F.coalesce(c, F.lit(0))
-        cols.append(c.alias(field.name))
-    return df.select(*cols, *keep)
+def with_defaults(df: DataFrame, name: str) -> DataFrame:
+    """The rows in declared column order and types; an absent flag column is 0, a null flag stays null."""
+    return df.select(*[
+        (F.lit(0) if f.name in FLAG_COLUMNS and f.name not in df.columns else F.col(f.name)).cast(f.dataType).alias(f.name)
+        for f in STAR_SCHEMAS[name].fields
+    ])
 
 
 def clashing_keys(stored: DataFrame, incoming: DataFrame, key: str) -> bool:
@@ -63,22 +57,39 @@ def clashing_keys(stored: DataFrame, incoming: DataFrame, key: str) -> bool:
     return new_keys.join(stored.select(key), key, "left_semi").limit(1).count() > 0
 
 
+def new_delivery(tables_dir: str) -> tuple[str, str]:
+    """The id and folder of a delivery to be written; ids sort by time."""
+    delivery_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return delivery_id, delivery_dir(tables_dir, delivery_id)
+
+
+def publish(spark: SparkSession, tables_dir: str, delivery_id: str, note: str = "") -> None:
+    """Make a written delivery's rows part of the star, in one step."""
+    marker = spark.createDataFrame([(delivery_id, note)], "delivery_id string, note string")
+    marker.coalesce(1).write.json(f"{delivery_dir(tables_dir, delivery_id)}/_published")
+
+
+def refuse_clashes(stored: Star, incoming: Star) -> None:
+    """Raise ``KeyClashError`` if any primary key of ``incoming`` is already stored."""
+    held, new = stored.tables(), incoming.tables()
+    clashes = [n for n in STAR_TABLES if clashing_keys(held[n], new[n], PRIMARY_KEYS[n])]
+    if clashes:
+        raise KeyClashError(f"keys already stored in {clashes}; nothing was added")
+
+
 def append_star(spark: SparkSession, star: Star, tables_dir: str) -> DataFrame:
-    """Append ``star`` to the stored tables; one row per table with its row count after.
+    """Add ``star`` to the stored tables; one row per table with its row count after.
 
     Raises ``KeyClashError`` before writing anything when a key clashes.
     """
-    incoming = star.tables()
-    stored = {name: ensure_table(spark, tables_dir, name) for name in STAR_TABLES}
-    clashes = [n for n in STAR_TABLES if clashing_keys(stored[n], incoming[n], PRIMARY_KEYS[n])]
-    if clashes:
-        raise KeyClashError(f"keys already stored in {clashes}; nothing was written")
-    for name in STAR_TABLES:
-        with_defaults(incoming[name], name).write.mode("append").parquet(table_path(tables_dir, name))
+    refuse_clashes(ensure_tables(spark, tables_dir), star)
+    delivery_id, folder = new_delivery(tables_dir)
+    for name, rows in star.tables().items():
+        with_defaults(rows, name).write.parquet(table_path(folder, name))
+    publish(spark, tables_dir, delivery_id)
     return table_counts(spark, tables_dir)
 
 
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per star table: its name and stored row count (metadata-only counts)."""
-    rows = [(n, spark.read.parquet(table_path(tables_dir, n)).count()) for n in STAR_TABLES]
-    return spark.createDataFrame(rows, TABLE_COUNT_SCHEMA)
+    return spark.createDataFrame([(n, read_table(spark, tables_dir, n).count()) for n in STAR_TABLES], TABLE_COUNT_SCHEMA)

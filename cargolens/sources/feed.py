@@ -137,5 +137,14 @@ def read_feed_csv(
 
 
 def read_raw_feed_csv(spark: SparkSession, path: str, encoding: str = FEED_CSV_ENCODING) -> DataFrame:
-    """A raw CSV delivery with empty fields and the usual missing-value tokens read as null."""
-    return read_feed_csv(spark, path, encoding, PANDAS_NULL_TOKENS)
+    """A raw CSV delivery with ``source_seq``; empty fields and the usual missing-value texts are null.
+
+    A field can hold line breaks, so one task reads a whole file and its rows' ids grow
+    with their order in it; the file's rank in name order goes in front.
+    """
+    text = normalise_headers(read_csv_text(spark, path, encoding)).select(
+        *[_null_tokens(F.col(c), PANDAS_NULL_TOKENS).alias(c) for c in FEED_SOURCE_SCHEMA.fieldNames()],
+        F.col("_metadata.file_path").alias("__file"), F.monotonically_increasing_id().alias("__row"))
+    joined = text.join(F.broadcast(_file_ranks(text)), "__file")
+    row = F.col("__row").bitwiseAND(F.lit((1 << 33) - 1))
+    return joined.select((F.shiftleft("__file_rank", _ROW_BITS) + row).alias("source_seq"), *declared_columns(joined))

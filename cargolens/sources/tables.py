@@ -3,6 +3,10 @@
 A table folder holds one parquet dataset per table, named ``<table>.parquet``.
 Only the columns a query selects are read (Catalyst prunes the scan), and
 filters reach the parquet reader as pushed predicates.
+
+Loads add a delivery's rows in a folder of their own, ``_deliveries/<id>``, laid
+out like the table folder.  Readers take the tables and every delivery whose
+``_published`` marker is complete, so a delivery appears whole or not at all.
 """
 
 from __future__ import annotations
@@ -12,15 +16,34 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cargolens.schemas import STAR_SCHEMAS
+from cargolens.sinks.files import child_dirs, committed
+
+DELIVERIES = "_deliveries"
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def delivery_dir(tables_dir: str, delivery_id: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{DELIVERIES}/{delivery_id}"
+
+
+def published_deliveries(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Deliveries that readers see, oldest first."""
+    found = child_dirs(spark, f"{tables_dir.rstrip('/')}/{DELIVERIES}")
+    return [d for d in found if committed(spark, f"{delivery_dir(tables_dir, d)}/_published")]
+
+
+def read_stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table with the types it is stored in, published deliveries included."""
+    added = published_deliveries(spark, tables_dir) if name in STAR_SCHEMAS else []
+    return spark.read.parquet(table_path(tables_dir, name), *(table_path(delivery_dir(tables_dir, d), name) for d in added))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table; star tables are projected onto their declared schema."""
-    df = spark.read.parquet(table_path(tables_dir, name))
+    df = read_stored(spark, tables_dir, name)
     schema = STAR_SCHEMAS.get(name)
     if schema is None:
         return df
@@ -45,6 +68,12 @@ class Star:
         }
 
 
+def register_views(spark: SparkSession, tables_dir: str) -> None:
+    """Make the star's tables known to SQL under their own names, for this session."""
+    for name, df in read_star(spark, tables_dir).tables().items():
+        df.createOrReplaceTempView(name)
+
+
 def read_star(spark: SparkSession, tables_dir: str) -> Star:
     return Star(
         customers=read_table(spark, tables_dir, "dim_customer"),

@@ -122,7 +122,7 @@ def test_append_star_twice_fails_and_keeps_counts(spark, data_dir, tmp_path):
     again = {r["table_name"]: r["row_count"] for r in table_counts(spark, target).collect()}
     assert again == first
     stored = read_star(spark, target)
-    assert stored.facts.exceptAll(star.facts.fillna(0, ["is_delayed", "late_delivery_risk"])).count() == 0
+    assert stored.facts.exceptAll(star.facts).count() == 0
 
 
 def test_raw_feed_csv_reads_missing_value_tokens_as_null(spark, data_dir, tmp_path):
@@ -143,3 +143,18 @@ def test_raw_feed_csv_reads_missing_value_tokens_as_null(spark, data_dir, tmp_pa
     assert {r["order_region"] for r in raw.collect()} == {"Coast  "}
     exact = read_feed_csv(spark, path)
     assert sorted(r["customer_city"] for r in exact.collect()) == sorted(tokens)
+
+
+def test_delay_matrix_has_a_column_for_every_mode(spark):
+    # Made-up lines, one in a mode the stored routes don't have.
+    lines = [("Europe", "First Class", 1), ("Europe", "Drone", 0), ("Africa", "Drone", 1), ("Africa", None, 1)]
+    matrix = marts.delay_matrix(spark.createDataFrame(lines, "market string, shipping_mode string, is_delayed int"))
+    assert [r.asDict() for r in matrix.collect()] == [
+        {"market": "Africa", "Drone": 100.0, "First Class": None}, {"market": "Europe", "Drone": 0.0, "First Class": 100.0}]
+
+
+def test_status_loses_every_unicode_edge_space(spark):
+    # Made-up spellings with white space of several kinds around them.
+    texts = ["\u0085late delivery\x1c", " \tLATE delivery ", "late\u0085delivery"]
+    rows = spark.createDataFrame([(t,) for t in texts], "s string").select(tidy_status(F.col("s")))
+    assert [r[0] for r in rows.collect()] == ["Late Delivery", "Late Delivery", "Late\u0085Delivery"]

@@ -1,18 +1,20 @@
 """Incremental star loads, month-scoped mart refreshes and the resumable
 warehouse refresh, including runs stopped part way and started again."""
 
+import dataclasses
 import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cargolens.jobs import analysis, loading, marts, warehouse
 from cargolens.plans import star as star_plans
 from cargolens.sinks import deliveries
-from cargolens.sinks.star_tables import KeyClashError, table_counts, with_defaults
+from cargolens.sinks.star_tables import KeyClashError, append_star, table_counts
 from cargolens.sources.feed import typed_feed
-from cargolens.sources.tables import read_star, table_path
+from cargolens.sources.tables import delivery_dir, read_star, register_views, table_path
 
 
 def _writable_star(spark, folder, target):
@@ -80,35 +82,80 @@ def test_known_tuples_keep_their_keys(spark, data_dir, tmp_path):
     assert kept.exceptAll(after).count() == 0
 
 
-def test_load_stopped_after_staging_resumes(spark, data_dir, tmp_path):
+def test_load_stopped_before_publishing_leaves_no_trace(spark, data_dir, tmp_path):
     folder = _small(data_dir)
     star_dir = _writable_star(spark, folder, str(tmp_path / "star"))
-    old = read_star(spark, star_dir).facts.count()
-    # A run that stopped after staging: nothing reached the tables yet.
-    staged = deliveries.stage_delivery(spark, typed_feed(spark, loading.feed_path(folder)), star_dir)
-    assert staged is not None
-    assert read_star(spark, star_dir).facts.count() == old
-    resumed = loading.incremental_star_load(spark, loading.feed_path(folder), star_dir)
-    n = _distinct_ids(spark, folder)
-    assert resumed.count() == n
-    assert read_star(spark, star_dir).facts.count() == old + n
+    old = {name: df.count() for name, df in read_star(spark, star_dir).tables().items()}
+    # One run stopped after writing all its rows, another with half of its fact rows written.
+    feed = typed_feed(spark, loading.feed_path(folder))
+    deliveries.stage_delivery(spark, feed, star_dir)
+    half = delivery_dir(star_dir, deliveries.stage_delivery(spark, feed, star_dir))
+    os.remove(glob.glob(f"{table_path(half, 'fact_orders')}/part-*.parquet")[0])
+    assert {name: df.count() for name, df in read_star(spark, star_dir).tables().items()} == old
+    assert loading.incremental_star_load(spark, loading.feed_path(folder), star_dir).count() == _distinct_ids(spark, folder)
+    facts = read_star(spark, star_dir).facts
+    assert facts.count() == facts.select("order_item_id").distinct().count() == old["fact_orders"] + _distinct_ids(spark, folder)
+
+
+def test_feed_of_the_first_load_is_not_loaded_again(spark, data_dir, tmp_path):
+    folder, target = _odd(data_dir), str(tmp_path / "star")
+    first = {r.table_name: r.row_count for r in loading.load_feed_into_new_star(spark, loading.feed_path(folder), target).collect()}
+    assert loading.incremental_star_load(spark, loading.feed_path(folder), target).count() == 0
+    assert {r.table_name: r.row_count for r in table_counts(spark, target).collect()} == first
+
+
+def test_null_flags_stay_null_and_absent_ones_are_zero(spark, data_dir, tmp_path):
+    star = read_star(spark, _odd(data_dir))
+    nulls = star.facts.where("late_delivery_risk is null").count()
+    append_star(spark, star, str(tmp_path / "a"))
+    assert nulls and read_star(spark, str(tmp_path / "a")).facts.where("late_delivery_risk is null").count() == nulls
+    append_star(spark, dataclasses.replace(star, facts=star.facts.drop("is_delayed")), str(tmp_path / "b"))
+    assert read_star(spark, str(tmp_path / "b")).facts.where("is_delayed = 0").count() == star.facts.count()
+
+
+def test_star_numbers_members_by_first_appearance(spark, data_dir, tmp_path):
+    """Keys and values of the written star against a plain walk through the feed."""
+    folder, target = _odd(data_dir), str(tmp_path / "star")
+    facts = sorted(loading.build_star(spark, folder, target).collect(), key=lambda r: r.order_item_id)
+    feed = pq.read_table(loading.feed_path(folder)).to_pylist()
+    assert [r.order_item_id for r in facts] == list(range(1, len(feed) + 1))
+    attributes = {
+        "customer_id": ["customer_fname", "customer_lname", "customer_segment", "customer_city", "customer_state", "customer_country", "customer_zipcode"],
+        "product_id": ["product_name", "category_name", "product_price", "department_name"],
+        "supplier_id": ["market", "order_region", "shipping_mode"],
+    }
+    stored = read_star(spark, target).tables()
+    for (key, names), table in zip(attributes.items(), ("dim_customer", "dim_product", "dim_supplier")):
+        numbers = {}
+        expected = [numbers.setdefault(tuple(row[n] for n in names), len(numbers) + 1) for row in feed]
+        assert [r[key] for r in facts] == expected
+        assert stored[table].count() == len(numbers)
+    assert [(r.order_id, r.delivery_status, r.late_delivery_risk) for r in facts] == [
+        (row["order_id"], row["delivery_status"], row["late_delivery_risk"]) for row in feed]
 
 
-def test_load_stopped_before_the_ledger_loads_nothing_twice(spark, data_dir, tmp_path):
+def test_csv_delivery_gives_the_same_star(spark, data_dir, tmp_path):
     folder = _small(data_dir)
-    star_dir = _writable_star(spark, folder, str(tmp_path / "star"))
-    old = read_star(spark, star_dir).facts.count()
-    staged = deliveries.stage_delivery(spark, typed_feed(spark, loading.feed_path(folder)), star_dir)
-    # A run that stopped after appending the dimensions and the fact, before the ledger.
-    base = f"{star_dir}/{deliveries.DELIVERIES}/{staged}"
-    for name in ("dim_customer", "dim_product", "dim_supplier", "fact_orders"):
-        rows = spark.read.parquet(f"{base}/{name}").select(*read_star(spark, star_dir).tables()[name].columns)
-        rows.write.mode("append").parquet(table_path(star_dir, name))
-    loading.incremental_star_load(spark, loading.feed_path(folder), star_dir)
-    facts = read_star(spark, star_dir).facts
-    n = _distinct_ids(spark, folder)
-    assert facts.count() == old + n
-    assert facts.select("order_item_id").distinct().count() == old + n
+    from_csv = loading.load_csv_delivery(spark, folder, target_dir=str(tmp_path / "csv"))
+    from_table = loading.build_star(spark, folder, str(tmp_path / "table"))
+    assert from_csv.count() == from_table.count()
+    # Date texts such as N/A are null in the CSV; both forms read as no date.
+    assert from_csv.exceptAll(from_table).count() == 0
+
+
+def test_quarantined_lines_stay_out_of_the_star(spark, data_dir, tmp_path):
+    folder, target = _odd(data_dir), str(tmp_path / "out")
+    bad = loading.quarantine_bad_lines(spark, folder, target)
+    facts = read_star(spark, target).facts
+    assert bad.count() > 0 and facts.where("order_date is null or shipping_date is null").count() == 0
+    assert facts.count() + bad.count() == spark.read.parquet(loading.feed_path(folder)).count()
+    assert spark.read.parquet(table_path(target, "quarantined_lines")).exceptAll(bad).count() == 0
+
+
+def test_sql_reads_the_star_by_table_name(spark, data_dir):
+    register_views(spark, _small(data_dir))
+    total = spark.sql("select count(*) n from fact_orders f join dim_supplier s on f.supplier_id = s.supplier_id").first().n
+    assert total == read_star(spark, _small(data_dir)).facts.where("supplier_id is not null").count()
 
 
 def _month_files(mart_dir):
@@ -171,8 +218,7 @@ def test_initial_load_writes_the_built_star_once(spark, data_dir, tmp_path):
         spark, loading.feed_path(folder), target).collect()}
     built = star_plans.build_star(typed_feed(spark, loading.feed_path(folder)))
     stored = read_star(spark, target)
-    for name, df in built.tables().items():
-        expected = with_defaults(df, name)
+    for name, expected in built.tables().items():
         assert counts[name] == expected.count()
         assert stored.tables()[name].exceptAll(expected).count() == 0
         assert expected.exceptAll(stored.tables()[name]).count() == 0
@@ -213,6 +259,21 @@ def test_second_delivery_numbers_above_the_first(spark, data_dir, tmp_path):
         assert new_lines.join(dim, key, "left_anti").count() == 0
 
 
+def test_second_delivery_into_the_same_outputs_is_loaded(spark, data_dir, tmp_path):
+    folder = _small(data_dir)
+    star_dir, out_dir = _writable_star(spark, folder, str(tmp_path / "star")), str(tmp_path / "out")
+    old = read_star(spark, star_dir).facts.count()
+    feed = spark.read.parquet(loading.feed_path(folder))
+    loaded = []
+    for rest in (0, 1):
+        path = str(tmp_path / f"d{rest}.parquet")
+        feed.where(F.col("order_item_id") % 2 == rest).write.parquet(path)
+        steps = {r.step_name: r.row_count for r in warehouse.warehouse_refresh(spark, path, star_dir, out_dir).collect()}
+        loaded.append(steps["incremental_star_load"])
+    assert all(loaded) and sum(loaded) == _distinct_ids(spark, folder)
+    assert read_star(spark, star_dir).facts.count() == old + sum(loaded)
+
+
 def test_warehouse_refresh_stopped_mid_run_ends_like_one_run(spark, data_dir, tmp_path, monkeypatch):
     folder = _small(data_dir)
     whole_star = _writable_star(spark, folder, str(tmp_path / "whole"))
