@@ -1,4 +1,4 @@
-"""Joins with a checked broadcast and null-safe natural-key lookups."""
+"""Null-safe natural-key lookups."""
 
 from __future__ import annotations
 
@@ -7,22 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast on our say-so.  Beyond it
-# the join is left to Spark: sort-merge with adaptive skew splitting, or a
-# broadcast that adaptive execution picks from the measured shuffle size.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``limit`` rows, after counting them.
-
-    Use it for sides whose size is bounded by a key domain (routes, months,
-    distinct values), not by the number of lines.  ``df`` should be cheap to
-    recompute or persisted, since counting it runs it once.
-    """
-    rows = df.limit(limit + 1).count()
-    return F.broadcast(df) if rows <= limit else df
-
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     cond = None

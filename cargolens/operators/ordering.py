@@ -8,6 +8,7 @@ same answers from aggregates, small prefix sums and joins instead:
 * ``number_rows`` numbers rows in any order through a range-partitioned sort.
 * ``rank_desc`` / ``dense_rank_desc`` rank by value-count tables whose size is
   bounded by the number of distinct values, not the number of rows.
+* ``prefix_sums`` sums up earlier rows over range partitions, however large a group is.
 * ``running_sum`` adds earlier-bucket totals to a running sum inside small buckets.
 * ``quartile_tiers`` turns a global row number into ``ntile``-style tiers.
 """
@@ -19,17 +20,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargolens.operators.joins import broadcast_if_small
+from cargolens.sinks.files import stored
 
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
-def _prefix_before(counts: DataFrame, part_cols: Sequence[str], order: Sequence[Column], value: str, name: str):
-    w = Window.orderBy(*order) if not part_cols else Window.partitionBy(*part_cols).orderBy(*order)
-    w = w.rowsBetween(Window.unboundedPreceding, -1)
+def _prefix_before(counts: DataFrame, order: Column, value: str, name: str) -> DataFrame:
+    """Sum of ``value`` over earlier rows of a table with one row per bucket or partition."""
+    w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return counts.withColumn(name, F.coalesce(F.sum(value).over(w), F.lit(0)))
 
 
+def prefix_sums(table: DataFrame, part_cols: Sequence[str], order: Sequence[Column], sums: dict[str, str]) -> DataFrame:
+    """Add sums over all earlier rows of the group in ``order``; 0 for its first row.
+
+    ``sums`` maps value columns to the columns added.  A sort by group and order lays
+    the rows out over range partitions, each partition's total per group is summed up
+    over the partitions before it, and a window inside each piece does the rest.  A
+    group as large as the table is therefore spread over all partitions.
+    """
+    laid_out = table.orderBy(*part_cols, *order).withColumn("__mono", F.monotonically_increasing_id())
+    laid_out = stored(laid_out, "ordered").withColumn("__piece", F.shiftright("__mono", _PART_BITS))
+    piece = [*part_cols, "__piece"]
+    totals = laid_out.groupBy(*piece).agg(*(F.sum(value).alias(name) for value, name in sums.items()))
+    pieces_before = Window.partitionBy(*part_cols).orderBy("__piece").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*piece, *(F.sum(name).over(pieces_before).alias(f"__before_{name}") for name in sums.values()))
+    rows_before = Window.partitionBy(*piece).orderBy("__mono").rowsBetween(Window.unboundedPreceding, -1)
+    within = laid_out.select("*", *(F.sum(value).over(rows_before).alias(f"__within_{value}") for value in sums))
+    joined = _join_back(within, totals, piece)
+    added = [(F.coalesce(f"__before_{name}", F.lit(0)) + F.coalesce(f"__within_{value}", F.lit(0))).alias(name)
+             for value, name in sums.items()]
+    return joined.select(*table.columns, *added)
+
+
 def number_by_sequence(df: DataFrame, seq_col: str, name: str, bucket_bits: int = 20) -> DataFrame:
     """1-based row number in ``seq_col`` order, for a unique integer sequence.
 
@@ -40,10 +63,10 @@ def number_by_sequence(df: DataFrame, seq_col: str, name: str, bucket_bits: int
     bucket = F.shiftright(F.col(seq_col), bucket_bits)
     tagged = df.withColumn("__bucket", bucket)
     counts = tagged.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = _prefix_before(counts, [], [F.col("__bucket")], "__n", "__offset").select("__bucket", "__offset")
+    offsets = _prefix_before(counts, F.col("__bucket"), "__n", "__offset").select("__bucket", "__offset")
     within = Window.partitionBy("__bucket").orderBy(seq_col)
     return (
-        tagged.join(broadcast_if_small(offsets), "__bucket")
+        tagged.join(stored(offsets, "bucket-offsets"), "__bucket")
         .withColumn(name, F.col("__offset") + F.row_number().over(within))
         .drop("__bucket", "__offset")
     )
@@ -67,7 +90,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     part = F.shiftright(F.col("__mono"), _PART_BITS)
     local = F.col("__mono").bitwiseAND(F.lit((1 << _PART_BITS) - 1))
     counts = tagged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = _prefix_before(counts, [], [F.col("__part")], "__n", "__offset").select("__part", "__offset")
+    offsets = _prefix_before(counts, F.col("__part"), "__n", "__offset").select("__part", "__offset")
     return (
         tagged.withColumn("__part", part)
         .join(F.broadcast(offsets), "__part")
@@ -77,13 +100,17 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
 
 
 def _join_back(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join a key-bounded table back onto the rows, null-safely on ``keys``."""
+    """Join a key-bounded table back onto the rows, null-safely on ``keys``.
+
+    The table is written once first, so Spark broadcasts it only if its real size allows.
+    """
+    table = stored(table, "joined-back")
     renamed = table.select(*[F.col(k).alias(f"__j_{k}") for k in keys], *[c for c in table.columns if c not in keys])
     cond = None
     for k in keys:
         c = df[k].eqNullSafe(renamed[f"__j_{k}"])
         cond = c if cond is None else cond & c
-    return df.join(broadcast_if_small(renamed), cond, "inner").drop(*[f"__j_{k}" for k in keys])
+    return df.join(renamed, cond, "inner").drop(*[f"__j_{k}" for k in keys])
 
 
 def rank_desc(
@@ -98,7 +125,7 @@ def rank_desc(
     source = df if population is None else population
     counts = source.groupBy(*part_cols, value_col).agg(F.count(F.lit(1)).alias("__n"))
     order = [F.col(value_col).desc_nulls_last()]
-    ranks = _prefix_before(counts, part_cols, order, "__n", "__before")
+    ranks = prefix_sums(counts, part_cols, order, {"__n": "__before"})
     ranks = ranks.select(*part_cols, value_col, (F.col("__before") + F.lit(1)).cast("int").alias(name))
     return _join_back(df, ranks, [*part_cols, value_col])
 
@@ -137,14 +164,9 @@ def running_sum(
     totals = tagged.groupBy(*bucket_keys).agg(
         F.sum(value_col).alias("__bsum"), F.count(value_col).alias("__bcnt")
     )
-    w = Window.partitionBy(*part_cols).orderBy(
-        *[F.col(c).asc_nulls_first() for c in order_cols], F.col("__bucket")
-    ).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *bucket_keys,
-        F.sum("__bsum").over(w).alias("__off"),
-        F.coalesce(F.sum("__bcnt").over(w), F.lit(0)).alias("__offcnt"),
-    )
+    order = [*[F.col(c).asc_nulls_first() for c in order_cols], F.col("__bucket")]
+    offsets = prefix_sums(totals, part_cols, order, {"__bsum": "__off", "__bcnt": "__offcnt"})
+    offsets = offsets.select(*bucket_keys, "__off", "__offcnt")
     within = Window.partitionBy(*bucket_keys).orderBy(id_col).rowsBetween(Window.unboundedPreceding, 0)
     joined = _join_back(tagged, offsets, bucket_keys)
     local_sum = F.sum(value_col).over(within)

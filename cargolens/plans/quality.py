@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cargolens.functions.dates import parse_feed_time
 from cargolens.functions.text import tidy_status
-from cargolens.operators.joins import broadcast_if_small
+from cargolens.sinks.files import stored
 from cargolens.schemas import CUSTOMER_NATURAL_KEY, DECIMAL_RANGES, PRIMARY_KEYS, STRING_WIDTHS
 from cargolens.sources.feed import delay_flag
 
@@ -117,15 +117,15 @@ def delay_flag_audit(facts: DataFrame) -> DataFrame:
 def orphan_keys(facts: DataFrame, customers: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Fact lines whose non-null customer, product or supplier key has no dimension row.
 
-    Each check is an anti join against the dimension's distinct keys; a small
-    key set is broadcast after a row count, otherwise adaptive execution
-    splits the skewed customer key.
+    Each check is an anti join against the dimension's distinct keys; the
+    keys are written once, so Spark broadcasts them if their real size allows,
+    and otherwise adaptive execution splits the skewed customer key.
     """
     parts = []
     for key, dim in (("customer_id", customers), ("product_id", products), ("supplier_id", suppliers)):
         keys = dim.select(key).filter(F.col(key).isNotNull()).distinct()
         lines = facts.select("order_item_id", key).filter(F.col(key).isNotNull())
-        missing = lines.join(broadcast_if_small(keys), key, "left_anti")
+        missing = lines.join(stored(keys, "dimension-keys"), key, "left_anti")
         parts.append(missing.select("order_item_id", F.lit(key).alias("key_name"), F.col(key).alias("key_value")))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cargolens.functions.bins import risk_tier
 from cargolens.functions.dates import month_start_text
 from cargolens.functions.rounding import up_div
-from cargolens.operators.joins import broadcast_if_small
+from cargolens.sinks.files import stored
 from cargolens.operators.ordering import (
     dense_rank_desc,
     number_rows,
@@ -108,8 +108,8 @@ def _with_mode_gap(lines: DataFrame, modes: DataFrame) -> DataFrame:
 
     ``profit - sum/n`` is computed as ``(profit*n - sum)/n`` so it stays exact.
     """
-    m = modes.withColumnRenamed("shipping_mode", "__mode")
-    joined = lines.join(broadcast_if_small(m), lines["shipping_mode"].eqNullSafe(m["__mode"]), "left").drop("__mode")
+    m = stored(modes.withColumnRenamed("shipping_mode", "__mode"), "mode-means")
+    joined = lines.join(m, lines["shipping_mode"].eqNullSafe(m["__mode"]), "left").drop("__mode")
     gap = up_div(F.col("order_profit_per_order") * F.col("__mode_n") - F.col("__mode_sum"), F.col("__mode_n"))
     return joined.withColumn("avg_profit_by_shipping_mode", up_div(F.col("__mode_sum"), F.col("__mode_n"))).withColumn(
         "profit_vs_mode_avg", gap

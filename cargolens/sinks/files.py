@@ -1,9 +1,22 @@
-"""Small file-system questions asked through Hadoop, so they work on any
-store Spark can write to (local disk, HDFS, object stores)."""
+"""Intermediate tables in the shared folder, and small file-system questions asked
+through Hadoop, so they work on any store Spark can write to."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from cargolens.session import fresh_dir
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back.
+
+    What follows starts from the files: a lost executor doesn't bring earlier stages
+    back, nothing is computed twice, and joins know the table's real size.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _fs_and_path(spark: SparkSession, path: str):

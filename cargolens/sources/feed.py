@@ -16,9 +16,9 @@ from pyspark.sql import types as T
 
 from cargolens.functions.dates import parse_feed_time
 from cargolens.functions.text import normalized_names
-from cargolens.operators.joins import broadcast_if_small
 from cargolens.schemas import FEED_SOURCE_SCHEMA, FEED_TYPED_CASTS
 from cargolens.sinks.csv_files import read_csv_text
+from cargolens.sinks.files import stored
 
 # Rows of one file stay below 2**40, so file rank and row index pack into one bigint.
 _ROW_BITS = 40
@@ -62,7 +62,7 @@ def read_feed_source(spark: SparkSession, path: str) -> DataFrame:
     located = normalise_headers(raw).select(
         "*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row")
     )
-    ranks = broadcast_if_small(_file_ranks(located))
+    ranks = stored(_file_ranks(located), "file-ranks")
     seq = F.shiftleft(F.col("__file_rank"), _ROW_BITS) + F.col("__row")
     joined = located.join(ranks, "__file")
     return joined.select(seq.alias("source_seq"), *declared_columns(joined))
@@ -145,6 +145,6 @@ def read_raw_feed_csv(spark: SparkSession, path: str, encoding: str = FEED_CSV_E
     text = normalise_headers(read_csv_text(spark, path, encoding)).select(
         *[_null_tokens(F.col(c), PANDAS_NULL_TOKENS).alias(c) for c in FEED_SOURCE_SCHEMA.fieldNames()],
         F.col("_metadata.file_path").alias("__file"), F.monotonically_increasing_id().alias("__row"))
-    joined = text.join(F.broadcast(_file_ranks(text)), "__file")
+    joined = text.join(stored(_file_ranks(text), "file-ranks"), "__file")
     row = F.col("__row").bitwiseAND(F.lit((1 << 33) - 1))
     return joined.select((F.shiftleft("__file_rank", _ROW_BITS) + row).alias("source_seq"), *declared_columns(joined))

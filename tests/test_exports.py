@@ -5,8 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cargolens.functions.text import tidy_status
 from cargolens.jobs import analysis, exports, loading
 from cargolens.plans import exports as export_plans
+from cargolens.plans import marts
 from cargolens.sinks.csv_files import read_csv_text, write_csv
 from cargolens.sinks.star_tables import KeyClashError, append_star, table_counts
 from cargolens.sources.feed import read_feed_csv, read_raw_feed_csv
