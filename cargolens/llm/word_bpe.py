@@ -32,7 +32,7 @@ from cargolens.llm.heap_merge import merge_pairs
 # A short run is merged by scanning it once per merge; longer words are split in two.
 LEAF_SYMBOLS = 96
 # Bounds a worker's memory: past this many distinct words the lookup starts afresh.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 800_000
 _NO_MERGE = 1 << 31
 
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
