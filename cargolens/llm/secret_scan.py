@@ -9,6 +9,8 @@ the window's Shannon entropy ever reaches the class's threshold.  Runs on the al
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,14 +32,17 @@ CLASSES = {
 }
 WINDOW = 24
 # Digits and dashes, one plain word (or several with dashes between), UUIDs, paths of words.
-ALLOWED = (r"^(?:[0-9=_+-]+|[A-Z]?[a-z]+(?:[/_-][A-Z]?[a-z]+)*|[A-Z/_-]+"
+# The repeated group gives nothing back (``*+``): with ``*`` a very long run overflows the stack.
+ALLOWED = (r"^(?:[0-9=_+-]+|[A-Z]?[a-z]+(?:[/_-][A-Z]?[a-z]+)*+|[A-Z/_-]+"
            r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|(.)\1+)$")
 
 KINDS = ["assign", "access", "hex", *CLASSES]
 
 
-def highest_entropy(run: Column, alphabet: str) -> Column:
-    """The highest Shannon entropy, in bits, of any ``WINDOW`` characters in a row."""
+def reaches_entropy(run: Column, alphabet: str, threshold: float) -> Column:
+    """Whether any ``WINDOW`` characters in a row have a Shannon entropy of ``threshold`` bits."""
+    # Entropy is log2(window) less the summed weights of the counts divided by the window.
+    enough = WINDOW * (math.log2(WINDOW) - threshold)
 
     def weight(n: Column) -> Column:
         return F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(0.0)
@@ -45,22 +50,21 @@ def highest_entropy(run: Column, alphabet: str) -> Column:
     def slide(letters: Column) -> Column:
         def step(state: Column, at: Column) -> Column:
             counts = state["counts"]
-            enters = F.instr(F.lit(alphabet), F.get(letters, at)) - 1
-            leaves = F.when(at >= WINDOW, F.instr(F.lit(alphabet), F.get(letters, at - WINDOW)) - 1).otherwise(-1)
+            enters = F.get(letters, at)
+            leaves = F.when(at >= WINDOW, F.get(letters, at - WINDOW)).otherwise(-1)
             more, less = F.get(counts, enters), F.get(counts, leaves)
             change = weight(more + 1) - weight(more) + F.coalesce(weight(less - 1) - weight(less), F.lit(0.0))
             weights = state["weights"] + F.when(enters == leaves, 0.0).otherwise(change)
             updated = F.transform(counts, lambda n, i: n + (i == enters).cast("int") - (i == leaves).cast("int"))
-            least = F.when(at >= WINDOW - 1, F.least(state["least"], weights)).otherwise(state["least"])
-            return F.struct(updated.alias("counts"), weights.alias("weights"), least.alias("least"))
+            moved = F.struct(updated.alias("counts"), weights.alias("weights"),
+                             ((at >= WINDOW - 1) & (weights <= enough)).alias("reached"))
+            return F.when(state["reached"], state).otherwise(moved)  # the first such window settles it
 
-        # Entropy is log2(window) less the summed weights of the counts divided by the window.
         first = F.struct(F.array_repeat(F.lit(0), len(alphabet)).alias("counts"), F.lit(0.0).alias("weights"),
-                         F.lit(float(WINDOW * 64)).alias("least"))
-        places = F.sequence(F.lit(0), F.size(letters) - 1)
-        return F.aggregate(places, first, step, lambda s: F.log2(F.lit(float(WINDOW))) - s["least"] / WINDOW)
+                         F.lit(False).alias("reached"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(letters) - 1), first, step, lambda s: s["reached"])
 
-    return let(F.split(run, ""), slide)
+    return let(F.transform(F.split(run, ""), lambda letter: F.instr(F.lit(alphabet), letter) - 1), slide)
 
 
 def secret_spans(text: Column) -> Column:
@@ -85,7 +89,7 @@ def secret_spans(text: Column) -> Column:
         alphabet, pattern, threshold = CLASSES[kind]
         runs = F.filter(located(text, pattern), lambda s: ~s["found"].rlike(ALLOWED) & ~F.exists(
             base, lambda b: (b["start"] <= s["start"]) & (b["end"] >= s["end"])))
-        return placed(F.filter(runs, lambda s: highest_entropy(s["found"], alphabet) >= threshold), kind)
+        return placed(F.filter(runs, lambda s: reaches_entropy(s["found"], alphabet, threshold)), kind)
 
     def all_spans(text: Column) -> Column:
         found = let(known(text), lambda base: F.concat(base, *(random(text, base, kind) for kind in CLASSES)))

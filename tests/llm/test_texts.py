@@ -100,6 +100,13 @@ def test_random_strings_are_secrets_and_allowed_ones_are_not(spark):
     assert [[tuple(s) for s in out] for out in found] == [[("random_text", 4, 30)], [("random_text", 0, len(texts[1]))], [], [], [], []]
 
 
+def test_very_long_runs_are_scanned_whole(spark):
+    # Made up for the test: plain words and random letters, each without a space.
+    texts = ["ab-Cd_" * 20_000 + "a", "aGVsbG8gd29ybGQ4SKx91/" * 5_000]
+    found = over(spark, texts, secret_spans)
+    assert [[tuple(s) for s in out] for out in found] == [[], [("random_text", 0, len(texts[1]))]]
+
+
 def test_quality_measures_match_plain_counts(spark):
     parts = ["a b c d e f g h", " the", " of", " x", "\n", "\t", "é#$", " zz\n", " end of line\n", "\x0b", "\x85"]
     texts = made_up(parts, 500, 30)
