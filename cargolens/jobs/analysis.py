@@ -58,8 +58,8 @@ def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.headline_kpis(_clean(spark, tables_dir))
 
 
-def top_risk_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.top_risk_routes(_clean(spark, tables_dir))
+def top_risk_routes(spark: SparkSession, tables_dir: str, k: int = 10, threshold: int = 100) -> DataFrame:
+    return marts.top_risk_routes(_clean(spark, tables_dir), k, threshold)
 
 
 def delay_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,8 +87,8 @@ def monthly_route_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.monthly_route_delay(_clean(spark, tables_dir))
 
 
-def sample_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.sample_orders(_clean(spark, tables_dir))
+def sample_orders(spark: SparkSession, tables_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
+    return stats.sample_orders(_clean(spark, tables_dir), n, seed)
 
 
 def discount_profit_corr(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,8 +99,8 @@ def discount_profit_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.discount_profit_fit(_clean(spark, tables_dir))
 
 
-def discount_trend_line(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.discount_trend_line(_clean(spark, tables_dir))
+def discount_trend_line(spark: SparkSession, tables_dir: str, points: int = 100) -> DataFrame:
+    return stats.discount_trend_line(_clean(spark, tables_dir), points)
 
 
 def dataset_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,5 +119,5 @@ def numeric_summary_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.numeric_summary_approx(_wide(spark, tables_dir))
 
 
-def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.preview_rows(_wide(spark, tables_dir))
+def preview_rows(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    return profiling.preview_rows(read_star(spark, tables_dir), n)

@@ -1,8 +1,8 @@
 """Writing the cleaned lines, the marts and the chart data sets.
 
-The cleaned line table is built once per run and persisted (memory, then
-executor disk); every export and chart reads that copy, and a lost executor
-only costs the recomputation of its own blocks.  Row counts and revenue
+The cleaned line table is built once per run and written to the shared
+folder; every export and chart reads just the columns it needs from there,
+and a lost executor never brings the joins back.  Row counts and revenue
 totals of what was written are taken with ``Observation`` while the rows
 stream into the files, so checking an export needs no second pass.
 """
@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,11 +50,6 @@ COUNT_SCHEMA = T.StructType([T.StructField("output_name", T.StringType()), T.Str
 STEP_SCHEMA = T.StructType([T.StructField("step_name", T.StringType()), T.StructField("row_count", T.LongType())])
 
 
-def keep(df: DataFrame) -> DataFrame:
-    """Persist ``df`` so several outputs read one computation of it."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def write_observed_csv(df: DataFrame, path: str, revenue: str) -> tuple[int, float]:
     """Write ``df`` as CSV at ``path``; return the rows written and their exact revenue total."""
     obs = Observation()

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cargolens.functions.bins import revenue_band
@@ -31,6 +34,19 @@ def wide_orders(star: Star) -> DataFrame:
     return joined.select(*WIDE_COLUMNS)
 
 
+def first_wide_orders(star: Star, order: Sequence[Column], n: int) -> DataFrame:
+    """The first ``n`` wide lines in the ``order`` given by fact columns.
+
+    Whether a line survives the joins depends on its keys alone, so the first ``n``
+    lines are picked by key and only those are joined to their attributes.
+    """
+    kept = star.facts
+    for dim, key in ((star.suppliers, "supplier_id"), (star.products, "product_id"), (star.customers, "customer_id")):
+        kept = kept.join(dim.select(key), key, "left_semi")
+    first = kept.orderBy(*order).limit(n)
+    return wide_orders(replace(star, facts=first)).orderBy(*order).limit(n)
+
+
 def drop_null_dates(wide: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Lines with both an order and a shipping date.
 
@@ -78,4 +94,4 @@ def fact_with_route(star: Star) -> DataFrame:
     return star.facts.join(s, "supplier_id")
 
 
-__all__ = ["FACT_COLUMNS", "wide_orders", "drop_null_dates", "add_features", "clean_orders", "fact_with_route"]
+__all__ = ["FACT_COLUMNS", "wide_orders", "first_wide_orders", "drop_null_dates", "add_features", "clean_orders", "fact_with_route"]

@@ -218,17 +218,31 @@ def segment_summary(clean: DataFrame) -> DataFrame:
 
 def headline_kpis(clean: DataFrame) -> DataFrame:
     """One row: clean lines, revenue, profit, delay rate and the total of the
-    route scorecard's revenue at risk (summed exactly)."""
-    at_risk = _route_scores(clean).agg(
-        F.coalesce(F.sum(F.col("revenue_at_risk").cast("decimal(38,2)")), F.lit(0)).cast("double")
+    route scorecard's revenue at risk (summed exactly).
+
+    The lines are summed up per route once; both the totals and the routes'
+    revenue at risk come from those few rows.
+    """
+    routes = clean.groupBy(*ROUTE).agg(
+        F.count(F.lit(1)).alias("lines"),
+        _money_sum("sales_per_order").alias("revenue"),
+        _money_sum("order_profit_per_order").alias("profit"),
+        F.sum("is_delayed").alias("delayed"),
+        F.count("is_delayed").alias("flagged"),
     )
-    totals = clean.agg(
-        F.count(F.lit(1)).alias("total_lines"),
-        _money_sum("sales_per_order").cast("double").alias("total_revenue"),
-        _money_sum("order_profit_per_order").cast("double").alias("total_profit"),
-        _rate().alias("delay_rate_pct"),
+
+    def rate(delayed: Column, flagged: Column) -> Column:
+        return even(F.try_divide(delayed.cast("double"), flagged.cast("double")) * F.lit(100.0))
+
+    at_risk = even(F.col("revenue").cast("double") * rate(F.col("delayed"), F.col("flagged")) / F.lit(100.0))
+    whole_route = F.concat(*ROUTE).isNotNull()
+    return routes.agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("total_lines"),
+        _money_sum("revenue").cast("double").alias("total_revenue"),
+        _money_sum("profit").cast("double").alias("total_profit"),
+        rate(F.sum("delayed"), F.sum("flagged")).alias("delay_rate_pct"),
+        F.coalesce(F.sum(F.when(whole_route, at_risk.cast("decimal(38,2)"))), F.lit(0)).cast("double").alias("revenue_at_risk"),
     )
-    return totals.select("*", at_risk.scalar().alias("revenue_at_risk"))
 
 
 def delay_matrix(clean: DataFrame) -> DataFrame:

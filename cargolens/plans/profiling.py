@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cargolens.functions.rounding import even
+from cargolens.operators.ordering import prefix_sums
+from cargolens.plans.lines import first_wide_orders
+from cargolens.sources.tables import Star
+
+_EXACT = "decimal(38,4)"
 
 # The six numeric line measures that are summarised.
 NUMERIC_MEASURES = (
@@ -69,64 +74,79 @@ def missing_values(wide: DataFrame) -> DataFrame:
     )
 
 
-def _summary(wide: DataFrame, measures, quantiles) -> DataFrame:
-    exact = "decimal(38,4)"
-    aggs = []
-    for i, c in enumerate(measures):
-        v = F.col(c).cast("decimal(12,2)")
-        aggs += [
-            F.count(c).alias(f"n{i}"),
-            F.coalesce(F.sum(v), F.lit(0)).cast(exact).alias(f"s{i}"),
-            F.coalesce(F.sum(v * v), F.lit(0)).cast(exact).alias(f"q{i}"),
-            F.min(F.col(c).cast("double")).alias(f"lo{i}"),
-            F.max(F.col(c).cast("double")).alias(f"hi{i}"),
-            quantiles(F.col(c).cast("double")).alias(f"p{i}"),
-        ]
-    one = wide.agg(*aggs)
-    rows = []
-    for i, c in enumerate(measures):
-        n, s, q = F.col(f"n{i}"), F.col(f"s{i}"), F.col(f"q{i}")
-        centred = (n.cast(exact) * q - s * s).cast("double")
-        var = F.when(n >= 2, centred / (n.cast("double") * (n - 1).cast("double")))
-        rows.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                n.alias("count"),
-                even(F.when(n > 0, s.cast("double") / n.cast("double"))).alias("mean"),
-                even(F.sqrt(F.greatest(var, F.lit(0.0)))).alias("std"),
-                even(F.col(f"lo{i}")).alias("min"),
-                F.col(f"p{i}")[0].alias("p25"),
-                F.col(f"p{i}")[1].alias("p50"),
-                F.col(f"p{i}")[2].alias("p75"),
-                even(F.col(f"hi{i}")).alias("max"),
-            )
-        )
-    return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+def _statistics(name: Column, n: Column, s: Column, q: Column, lo: Column, hi: Column, quartiles: list[Column]) -> list[Column]:
+    """The summary's columns from a measure's count, sum, sum of squares and extremes."""
+    centred = (n.cast(_EXACT) * q - s * s).cast("double")
+    var = F.when(n >= 2, centred / (n.cast("double") * (n - 1).cast("double")))
+    return [
+        name.alias("column_name"),
+        n.alias("count"),
+        even(F.when(n > 0, s.cast("double") / n.cast("double"))).alias("mean"),
+        even(F.sqrt(F.greatest(var, F.lit(0.0)))).alias("std"),
+        even(lo.cast("double")).alias("min"),
+        *[p.alias(f"p{percent}") for p, percent in zip(quartiles, (25, 50, 75))],
+        even(hi.cast("double")).alias("max"),
+    ]
 
 
 def numeric_summary(wide: DataFrame, measures=NUMERIC_MEASURES) -> DataFrame:
     """Count, mean, sample standard deviation, min, interpolated quartiles and
     max of each measure, all rounded half to even at 2 places.
 
-    The exact quartiles use Spark's ``percentile``, whose buffer is a map of
-    distinct values to counts, so its memory follows the value domain rather
-    than the row count.
+    The lines are counted per measure and value in one pass, and everything comes
+    from those counts.  How many lines lie below a value is summed up over range
+    partitions, so exact quartiles never bring all values to one task.
     """
-    def quartiles(c):
-        return F.transform(F.percentile(c, [0.25, 0.5, 0.75]), lambda v: even(v))
-
-    return _summary(wide, measures, quartiles)
+    values = F.array(*(F.struct(F.lit(i).alias("measure"), F.col(c).cast("decimal(12,2)").alias("value"))
+                       for i, c in enumerate(measures)))
+    counts = wide.select(F.explode(values).alias("v")).select("v.*").where("value IS NOT NULL")
+    counts = counts.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("n"))
+    placed = prefix_sums(counts, ["measure"], [F.col("value")], {"n": "before"})
+    v, n = F.col("value"), F.col("n")
+    totals = placed.groupBy("measure").agg(
+        F.sum(n).alias("total"), F.sum(v * n).cast(_EXACT).alias("s"), F.sum(v * v * n).cast(_EXACT).alias("q"),
+        F.min(v).alias("lo"), F.max(v).alias("hi"))
+
+    def at_rank(rank: Column) -> Column:
+        """The value of the line with this rank, counted from 0."""
+        return F.max(F.when((F.col("before") <= rank) & (rank < F.col("before") + n), v.cast("double")))
+
+    quartiles = []
+    for share in (0.25, 0.5, 0.75):
+        place = (F.col("total") - 1) * F.lit(share)
+        low, high = at_rank(F.floor(place)), at_rank(F.ceil(place))
+        part = F.max(place - F.floor(place))
+        quartiles.append(even(low + (high - low) * part))
+    ranked = placed.join(totals.select("measure", "total"), "measure").groupBy("measure").agg(
+        *(p.alias(f"quartile{i}") for i, p in enumerate(quartiles)))
+    # A measure without values still has its row.
+    names = wide.sparkSession.range(len(measures)).select(F.col("id").cast("int").alias("measure"))
+    found = names.join(totals, "measure", "left").join(ranked, "measure", "left")
+    name = F.element_at(F.array(*map(F.lit, measures)), F.col("measure") + 1)
+    return found.orderBy("measure").select(*_statistics(
+        name, F.coalesce("total", F.lit(0)), F.col("s"), F.col("q"), F.col("lo"), F.col("hi"),
+        [F.col(f"quartile{i}") for i in range(3)]))
 
 
 def numeric_summary_approx(wide: DataFrame, measures=NUMERIC_MEASURES, accuracy: int = 1000) -> DataFrame:
     """As ``numeric_summary`` with quartiles from a mergeable quantile sketch
-    (rank error at most ``1/accuracy`` of the count), for inputs too large to sort."""
-    def quartiles(c):
-        return F.percentile_approx(c, [0.25, 0.5, 0.75], accuracy)
-
-    return _summary(wide, measures, quartiles)
+    (rank error at most ``1/accuracy`` of the count), for a quick look at large inputs."""
+    aggs = []
+    for i, c in enumerate(measures):
+        v = F.col(c).cast("decimal(12,2)")
+        aggs += [
+            F.count(c).alias(f"n{i}"),
+            F.coalesce(F.sum(v), F.lit(0)).cast(_EXACT).alias(f"s{i}"),
+            F.coalesce(F.sum(v * v), F.lit(0)).cast(_EXACT).alias(f"q{i}"),
+            F.min(v).alias(f"lo{i}"),
+            F.max(v).alias(f"hi{i}"),
+            F.percentile_approx(F.col(c).cast("double"), [0.25, 0.5, 0.75], accuracy).alias(f"p{i}"),
+        ]
+    rows = [F.struct(*_statistics(F.lit(c), *(F.col(f"{part}{i}") for part in ("n", "s", "q", "lo", "hi")),
+                                  [F.col(f"p{i}")[j] for j in range(3)])) for i, c in enumerate(measures)]
+    return wide.agg(*aggs).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def preview_rows(wide: DataFrame, n: int = 3) -> DataFrame:
-    """The ``n`` lines with the smallest line id."""
-    return wide.orderBy("order_item_id").limit(n)
+def preview_rows(star: Star, n: int = 3) -> DataFrame:
+    """The ``n`` joined lines with the smallest line id."""
+    return first_wide_orders(star, [F.col("order_item_id")], n)

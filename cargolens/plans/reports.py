@@ -23,7 +23,7 @@ from cargolens.operators.ordering import (
     rank_desc,
     running_sum,
 )
-from cargolens.plans.lines import fact_with_route
+from cargolens.plans.lines import fact_with_route, first_wide_orders
 from cargolens.sources.tables import Star
 
 ROUTE = ["market", "order_region", "shipping_mode"]
@@ -48,12 +48,7 @@ def delivery_flag(is_delayed):
 
 def order_summary(star: Star, limit: int = 100) -> DataFrame:
     """The latest ``limit`` lines by order date, with customer, product and route details."""
-    f = star.facts
-    c = star.customers.select("customer_id", "customer_fname", "customer_lname", "customer_segment", "customer_country")
-    p = star.products.select("product_id", "product_name", "product_category", "department_name")
-    s = star.suppliers.select("supplier_id", *ROUTE)
-    lines = f.join(c, "customer_id").join(p, "product_id").join(s, "supplier_id")
-    top = lines.orderBy(F.col("order_date").desc_nulls_last(), F.col("order_item_id").asc()).limit(limit)
+    top = first_wide_orders(star, [F.col("order_date").desc_nulls_last(), F.col("order_item_id").asc()], limit)
     return top.select(
         "order_id",
         customer_name(F.col("customer_fname"), F.col("customer_lname")).alias("customer_name"),

@@ -125,8 +125,17 @@ def attach_keys(
 
 
 def build_fact(typed: DataFrame, customers: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """One fact row per feed row, copies kept, ``order_item_id`` 1..N in feed order."""
-    numbered = number_by_sequence(typed.drop("order_item_id"), "source_seq", "order_item_id")
+    """One fact row per feed row, copies kept, ``order_item_id`` 1..N in feed order.
+
+    A whole parquet feed is numbered without gaps already; only rows of which some were
+    set aside, or that come from CSV files, are numbered anew.
+    """
+    lines = typed.drop("order_item_id")
+    rows, last = typed.agg(F.count(F.lit(1)), F.max("source_seq")).first()
+    if rows and last == rows - 1:
+        numbered = lines.withColumn("order_item_id", F.col("source_seq") + 1)
+    else:
+        numbered = number_by_sequence(lines, "source_seq", "order_item_id")
     return fact_values(attach_keys(numbered, customers, products, suppliers))
 
 

@@ -6,6 +6,7 @@ texts are parsed without failing on bad text, and the delay flag is added.
 Every row gets ``source_seq``, a unique number that grows with the feed's
 row order (files in name order, then rows in file order), so jobs that
 number things "in feed order" do not depend on how Spark splits the files.
+For parquet feeds it counts up from 0 without gaps.
 """
 
 from __future__ import annotations
@@ -57,15 +58,20 @@ def _file_ranks(located: DataFrame) -> DataFrame:
 
 
 def read_feed_source(spark: SparkSession, path: str) -> DataFrame:
-    """The parquet feed at ``path`` with normalised headers, declared types and ``source_seq``."""
+    """The parquet feed at ``path`` with normalised headers, declared types and ``source_seq``.
+
+    A row's number is the rows in earlier files plus its index in its own, so numbering
+    takes one count per file (from the parquet footers) and no shuffle of the rows.
+    """
     raw = spark.read.parquet(path)
     located = normalise_headers(raw).select(
         "*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row")
     )
-    ranks = stored(_file_ranks(located), "file-ranks")
-    seq = F.shiftleft(F.col("__file_rank"), _ROW_BITS) + F.col("__row")
-    joined = located.join(ranks, "__file")
-    return joined.select(seq.alias("source_seq"), *declared_columns(joined))
+    earlier = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    files = located.groupBy("__file").agg(F.count(F.lit(1)).alias("__rows"))
+    files = files.select("__file", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__before"))
+    joined = located.join(stored(files, "file-offsets"), "__file")
+    return joined.select((F.col("__before") + F.col("__row")).alias("source_seq"), *declared_columns(joined))
 
 
 def type_feed(source: DataFrame) -> DataFrame:

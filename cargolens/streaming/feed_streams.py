@@ -8,6 +8,8 @@ and a line that arrives late must still count, so every id is kept (use
 the RocksDB state store, which keeps it on disk, for large feeds).
 Progress and state live in a checkpoint folder under the shared folder, so
 a stopped query restarts where it was, neither losing nor repeating a line.
+Each query takes in what is available and stops; given ``every`` (such as
+``"1 minute"``) it is returned running and looks for new files that often.
 
 * ``fact_stream`` appends one fact row per new line to a parquet table
   through the file sink, whose commit log makes the append exactly-once.
@@ -18,7 +20,6 @@ a stopped query restarts where it was, neither losing nor repeating a line.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +28,7 @@ from cargolens.functions.dates import parse_feed_time
 from cargolens.functions.rounding import even
 from cargolens.plans.star import attach_keys, fact_values, key_indexes
 from cargolens.schemas import FEED_SOURCE_SCHEMA, ROUTE
+from cargolens.sinks.files import stored
 from cargolens.sources.feed import FEED_TIME_COLUMNS, delay_flag, type_feed
 from cargolens.sources.tables import Star
 
@@ -48,14 +50,18 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["order_item_id"])
 
 
-def _run(writer, checkpoint: str) -> StreamingQuery:
-    """Start a query on everything available now and wait until it has taken it in."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(writer, checkpoint: str, every: str | None) -> StreamingQuery:
+    """Start a query; without ``every``, wait until it has taken in all that is available now."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
 
-def fact_stream(spark: SparkSession, source_dir: str, dims: Star, fact_dir: str, checkpoint: str) -> StreamingQuery:
+def fact_stream(spark: SparkSession, source_dir: str, dims: Star, fact_dir: str, checkpoint: str,
+                every: str | None = None) -> StreamingQuery:
     """Append each newly arrived line to the fact table at ``fact_dir``.
 
     Keys resolve against the given dimensions by natural tuple, null-safely
@@ -63,17 +69,12 @@ def fact_stream(spark: SparkSession, source_dir: str, dims: Star, fact_dir: str,
     the line is loaded either way.  The feed's own ``order_item_id`` is the
     fact's line id.
     """
-    # The dimensions' lookup tables are built once and kept for every micro-batch.
-    indexes = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in key_indexes(
-        dims.customers, dims.products, dims.suppliers).items()}
-    try:
-        lines = type_feed(first_arrivals(feed_stream(spark, source_dir)))
-        keyed = attach_keys(lines, dims.customers, dims.products, dims.suppliers, indexes)
-        writer = fact_values(keyed).writeStream.format("parquet").option("path", fact_dir).outputMode("append")
-        return _run(writer, checkpoint)
-    finally:
-        for index in indexes.values():
-            index.unpersist()
+    # The dimensions' lookup tables are written once and read by every micro-batch.
+    indexes = {k: stored(v, "key-index") for k, v in key_indexes(dims.customers, dims.products, dims.suppliers).items()}
+    lines = type_feed(first_arrivals(feed_stream(spark, source_dir)))
+    keyed = attach_keys(lines, dims.customers, dims.products, dims.suppliers, indexes)
+    writer = fact_values(keyed).writeStream.format("parquet").option("path", fact_dir).outputMode("append")
+    return _run(writer, checkpoint, every)
 
 
 def _replace_with(path: str):
@@ -83,7 +84,8 @@ def _replace_with(path: str):
     return write
 
 
-def monthly_kpi_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str) -> StreamingQuery:
+def monthly_kpi_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                       every: str | None = None) -> StreamingQuery:
     """Monthly revenue, profit, lines and delay rate of the lines that arrived so far.
 
     A line counts when both its date texts parse; it lands in its order
@@ -114,10 +116,11 @@ def monthly_kpi_stream(spark: SparkSession, source_dir: str, out_dir: str, check
         "total_orders",
         even(F.col("__rate") * F.lit(100.0)).alias("delay_rate_pct"),
     )
-    return _run(result.writeStream.outputMode("complete").foreachBatch(_replace_with(out_dir)), checkpoint)
+    return _run(result.writeStream.outputMode("complete").foreachBatch(_replace_with(out_dir)), checkpoint, every)
 
 
-def route_delay_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str) -> StreamingQuery:
+def route_delay_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                       every: str | None = None) -> StreamingQuery:
     """Per route: lines arrived so far, delayed lines and delay rate, whatever the lines' dates."""
     arrived = first_arrivals(feed_stream(spark, source_dir))
     routed = arrived.filter(F.col(ROUTE[0]).isNotNull() & F.col(ROUTE[1]).isNotNull() & F.col(ROUTE[2]).isNotNull())
@@ -135,4 +138,4 @@ def route_delay_stream(spark: SparkSession, source_dir: str, out_dir: str, check
             "delay_rate_pct"
         ),
     )
-    return _run(result.writeStream.outputMode("complete").foreachBatch(_replace_with(out_dir)), checkpoint)
+    return _run(result.writeStream.outputMode("complete").foreachBatch(_replace_with(out_dir)), checkpoint, every)

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cargolens.jobs import analysis, loading, marts, warehouse
+from cargolens.jobs import analysis, loading, marts, reports, warehouse
 from cargolens.plans import star as star_plans
 from cargolens.sinks import deliveries
 from cargolens.sinks.star_tables import KeyClashError, append_star, table_counts
@@ -134,6 +134,21 @@ def test_star_numbers_members_by_first_appearance(spark, data_dir, tmp_path):
         (row["order_id"], row["delivery_status"], row["late_delivery_risk"]) for row in feed]
 
 
+def test_feed_of_many_files_is_numbered_without_gaps(spark, data_dir, tmp_path):
+    feed = spark.read.parquet(loading.feed_path(_small(data_dir)))
+    path = str(tmp_path / "feed")
+    feed.repartition(3).write.parquet(path)
+    ids = [i for part in sorted(glob.glob(f"{path}/*.parquet")) for i in pq.read_table(part)["order_item_id"].to_pylist()]
+    numbered = typed_feed(spark, path).select("source_seq", "order_item_id").collect()
+    assert sorted(map(tuple, numbered)) == list(enumerate(ids))
+
+
+def test_reports_take_their_parameters(spark, data_dir):
+    assert len(reports.order_summary(spark, _small(data_dir), limit=7).collect()) == 7
+    assert analysis.sample_orders(spark, _small(data_dir), n=11).count() == 11
+    assert reports.high_volume_routes(spark, _small(data_dir), threshold=0).count() > 0
+
+
 def test_csv_delivery_gives_the_same_star(spark, data_dir, tmp_path):
     folder = _small(data_dir)
     from_csv = loading.load_csv_delivery(spark, folder, target_dir=str(tmp_path / "csv"))
