@@ -28,7 +28,20 @@ _QUAD = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[^\s/?#@:<>\"']+(?::[^\s/?#@<>\"']*)?@[A-Za-z0-9.-]+")
-_ACCOUNT = re.compile(r"(?: ?(?:number|no\.?|#))?[ :=]{1,3}([A-Z]{0,2}[0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
+# What may stand between a cue and its identifier.
+_ANNOUNCED = re.compile(r"(?: ?(?:number|no\.?|#))?[ :=]{1,3}")
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9]){11,30}")
+_SOCIAL = re.compile(r"[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![A-Za-z0-9])")
+# National account numbers have up to 30 digits, as the part of an IBAN after its check digits.
+_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9]){5,29}(?![A-Za-z0-9])")
+
+# Characters in an IBAN, by the country code that it starts with.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
 
 
 @lru_cache(maxsize=1)
@@ -47,12 +60,34 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
-def is_account(identifier: str) -> bool:
-    """An IBAN with right check digits, or at least six digits without a country code."""
-    plain = re.sub("[ -]", "", identifier)
-    if plain[:2].isalpha():
-        return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
-    return plain.isdigit() and 6 <= len(plain) <= 18
+def iban_end(text: str, at: int) -> int | None:
+    """Where the IBAN that starts at ``at`` ends, or None if its check digits are wrong.
+
+    It is as long as its country's are, whatever follows.  With a country code that isn't
+    listed it is the longest run of whole words whose check digits are right.
+    """
+    run = _IBAN.match(text, at)
+    if run is None:
+        return None
+    ends = [i + 1 for i in range(at, run.end()) if text[i] not in " -"]
+    digits = [str(int(text[end - 1], 36)) for end in ends]
+    if known := IBAN_LENGTHS.get(text[at : at + 2]):
+        lengths = [known] if known <= len(ends) else []
+    else:
+        lengths = [n for n in range(len(ends), 14, -1) if not text[ends[n - 1] : ends[n - 1] + 1].isalnum()]
+    return next((ends[n - 1] for n in lengths if int("".join(digits[4:n] + digits[:4])) % 97 == 1), None)
+
+
+def account_end(text: str, at: int, cue: str) -> int | None:
+    """Where the identifier that ``cue`` announces at ``at`` ends, or None if there is none.
+
+    It is an IBAN, or groups of digits, at least six in all; what follows in the text
+    doesn't belong to it.
+    """
+    if end := iban_end(text, at):
+        return end
+    found = (cue in ("SSN", "ssn") and _SOCIAL.match(text, at)) or _GROUPS.match(text, at)
+    return found.end() if found else None
 
 
 def find_spans(text: str) -> list[tuple[str, int, int]]:
@@ -90,8 +125,9 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         elif parser == "login":
             if last + 1 >= ended["login"] and (login := _LOGIN.match(text, last + 1)):
                 close("login", last + 1, login.end(), True)
-        elif last + 1 >= ended["account"] and (found := _ACCOUNT.match(text, last + 1)):
-            close("account", found.start(1), found.end(1), is_account(found[1]))
+        elif last + 1 >= ended["account"] and (announced := _ANNOUNCED.match(text, last + 1)):
+            if end := account_end(text, announced.end(), text[at : last + 1]):
+                close("account", announced.end(), end, True)
     return [(KINDS[kind], start, end) for start, kind, end in sorted(spans)]
 
 

@@ -79,6 +79,21 @@ def test_masking_hides_accounts_and_leaves_the_rest(spark):
     assert over(spark, texts, mask_personal_data) == ["pay IBAN: [account] now", "at ftp://[login]/x", texts[2], None]
 
 
+def test_accounts_end_where_their_format_ends(spark):
+    # The identifiers are made up for the test.
+    cases = {
+        "IBAN: DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX": "IBAN: [account] BIC COBADEFFXXX",
+        "IBAN NO93 8601 1117 947 EUR 100": "IBAN [account] EUR 100",
+        "IBAN: DE88 3704 0044 0532 0130 00 BIC COBADEFFXXX": None,
+        "SSN 123-45-6789 DOB": "SSN [account] DOB",
+        "SSN 123-45-6789 12 May": "SSN [account] 12 May",
+        "account 12345678 EUR": "account [account] EUR",
+        "account 2100 0418 45 0200051332 EUR": "account [account] EUR",
+        "account 12345 EUR": None,
+    }
+    assert over(spark, list(cases), mask_personal_data) == [masked or text for text, masked in cases.items()]
+
+
 def test_secrets_match_plain_patterns(spark):
     # The secrets are made up for the test.
     parts = ["token", "API_key", "secret", "=", ": ", '"', "'", " ", "a", "é", "abcdefgh", "AKIA", "AB12CD34EF56", "0123456789abcdef", "\n"]
