@@ -34,6 +34,8 @@ _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9]){11,30}")
 _SOCIAL = re.compile(r"[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![A-Za-z0-9])")
 # National account numbers have up to 30 digits, as the part of an IBAN after its check digits.
 _GROUPS = re.compile(r"[0-9](?:[ -]?[0-9]){5,29}(?![A-Za-z0-9])")
+# Six to nine letters and digits in one word, or with the letters set apart ("AB 1234567", "12 AB 34567").
+_PASSPORT = re.compile(r"(?:(?=[A-Z]+[0-9]|[0-9]+[A-Z])[A-Z0-9]{6,9}|(?:[0-9]{2}[ -])?[A-Z]{1,3}[ -][0-9]{5,8})(?![A-Za-z0-9])")
 
 # Characters in an IBAN, by the country code that it starts with.
 IBAN_LENGTHS = {country: length for length, countries in {
@@ -81,12 +83,13 @@ def iban_end(text: str, at: int) -> int | None:
 def account_end(text: str, at: int, cue: str) -> int | None:
     """Where the identifier that ``cue`` announces at ``at`` ends, or None if there is none.
 
-    It is an IBAN, or groups of digits, at least six in all; what follows in the text
-    doesn't belong to it.
+    It is an IBAN, or groups of digits, at least six in all; a passport's number may have
+    letters too.  What follows in the text doesn't belong to it.
     """
     if end := iban_end(text, at):
         return end
-    found = (cue in ("SSN", "ssn") and _SOCIAL.match(text, at)) or _GROUPS.match(text, at)
+    own = {"ssn": _SOCIAL, "passport": _PASSPORT}.get(cue.lower())
+    found = (own and own.match(text, at)) or _GROUPS.match(text, at)
     return found.end() if found else None
 
 

@@ -94,6 +94,15 @@ def test_accounts_end_where_their_format_ends(spark):
     assert over(spark, list(cases), mask_personal_data) == [masked or text for text, masked in cases.items()]
 
 
+def test_passport_numbers_may_have_letters(spark):
+    # The numbers are made up for the test.
+    numbers = ["C01234567", "AB1234567", "12AB34567", "C01X00T47", "P1234567A", "AB 1234567", "12 AB 34567", "123456789"]
+    texts = [f"{cue} {number}{rest}" for number in numbers for cue, rest in (("passport", ""), ("Passport number:", " EXP 2030"))]
+    assert over(spark, texts, mask_personal_data) == ["passport [account]", "Passport number: [account] EXP 2030"] * len(numbers)
+    others = ["account C01234567", "passport OFFICE", "passport OFFICE 12", "passport ABC1234567890", "passport C0123456x"]
+    assert over(spark, others, mask_personal_data) == others
+
+
 def test_secrets_match_plain_patterns(spark):
     # The secrets are made up for the test.
     parts = ["token", "API_key", "secret", "=", ": ", '"', "'", " ", "a", "é", "abcdefgh", "AKIA", "AB12CD34EF56", "0123456789abcdef", "\n"]
