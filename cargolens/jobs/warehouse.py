@@ -14,6 +14,7 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cargolens.jobs import exports, loading
 from cargolens.plans import exports as export_plans
@@ -36,8 +37,13 @@ STEPS = ("incremental_star_load", "orphan_keys", "constraint_violations", *REPOR
 
 
 def _record_dir(spark: SparkSession, feed: str, out_dir: str) -> str:
-    """Where the steps of one delivery are recorded; the names of its files tell deliveries apart."""
-    files = "\n".join(sorted(spark.read.parquet(feed).inputFiles()))
+    """Where the steps of one delivery are recorded.
+
+    Deliveries are told apart by the names, lengths and modification times of their files,
+    so one written over another's path is a new one.  The files' contents aren't read.
+    """
+    listed = spark.read.format("binaryFile").load(feed).select("path", "length", F.unix_micros("modificationTime"))
+    files = "\n".join(sorted(f"{path} {length} {modified}" for path, length, modified in listed.collect()))
     return f"{out_dir.rstrip('/')}/_steps/{hashlib.sha256(files.encode()).hexdigest()[:16]}"
 
 

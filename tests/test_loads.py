@@ -289,6 +289,19 @@ def test_second_delivery_into_the_same_outputs_is_loaded(spark, data_dir, tmp_pa
     assert read_star(spark, star_dir).facts.count() == old + sum(loaded)
 
 
+def test_delivery_written_over_the_last_one_is_loaded(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "STEPS", ("incremental_star_load",))
+    folder = _small(data_dir)
+    star_dir, out_dir = _writable_star(spark, folder, str(tmp_path / "star")), str(tmp_path / "out")
+    feed, path = pq.read_table(loading.feed_path(folder)), str(tmp_path / "order_feed.parquet")
+    ids = feed["order_item_id"].to_pylist()
+    # A third of the lines, then the others: the deliveries differ in size.
+    for third in (True, False):
+        pq.write_table(feed.filter([(i % 3 == 0) == third for i in ids]), path)
+        counts = [warehouse.warehouse_refresh(spark, path, star_dir, out_dir).first().row_count for _ in range(2)]
+        assert counts == [len({i for i in ids if (i % 3 == 0) == third})] * 2
+
+
 def test_warehouse_refresh_stopped_mid_run_ends_like_one_run(spark, data_dir, tmp_path, monkeypatch):
     folder = _small(data_dir)
     whole_star = _writable_star(spark, folder, str(tmp_path / "whole"))
