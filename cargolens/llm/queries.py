@@ -70,10 +70,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page address.
 
-    A page's address ends in the number of the document taken from it, so quality labels
-    of documents tell which hosts serve bad pages.
+    A page's address ends in the number of the document taken from it, so labels of
+    documents tell which hosts serve bad pages: those of low quality and toxic ones.
     """
-    labels = table(spark, folder, "labels").groupBy("doc_id").agg(F.max(1 - F.col("quality")).alias("bad"))
+    bad = F.greatest(1 - F.col("quality"), F.col("toxic"))
+    labels = table(spark, folder, "labels").groupBy("doc_id").agg(F.max(bad).alias("bad"))
     number = F.regexp_extract(url_path(F.col("url")), "^/[a-z]+/([0-9]+)", 1).try_cast("long")
     pages = table(spark, folder, "pages").select("page_id", "url", number.alias("doc_id"))
     return judge_urls(pages.join(labels, "doc_id", "left"), URL_RULES)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cargolens.llm.components import connected_components
 from cargolens.llm.nearest import nearest_neighbours
+from cargolens.llm.queries import page_verdicts
 from cargolens.llm.simhash import near_duplicates, near_links
 from cargolens.llm.url_reputation import host_reputation, judge_urls
 from cargolens.llm.warc_archive import header_field, read_archive, save_warc, write_archive
@@ -153,6 +154,16 @@ def test_reputation_predicts_held_out_pages(spark):
     assert sum(held_out) / len(held_out) > 0.85
 
 
+def test_hosts_of_toxic_pages_are_blocked(spark, tmp_path):
+    # Hosts and labels are made up for the test: the pages of every fourth host are well written but toxic.
+    pages = [(i, f"http://h{i % 20}.site{i % 20}.example/en/{i}") for i in range(800)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    labels = [(i, 1, int(i % 4 == 0)) for i in range(800)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    verdicts = {r.page_id: r.verdict for r in page_verdicts(spark, str(tmp_path)).collect()}
+    assert verdicts == {i: "allow" if i % 4 else "block" for i in range(800)}
+
+
 def test_longest_url_rule_wins(spark):
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow"}
     urls = ["http://a.example.com/en/1", "HTTP://WWW.Example.com/en/1?x", "http://b.com", "http://b.com/", "http://notexample.com/en/", None, "b.com/", "x://com/y#z"]
