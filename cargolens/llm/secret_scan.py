@@ -25,6 +25,7 @@ HEX = "[0-9a-f]{32,}"
 # Character class: its alphabet, the pattern of a run, and the entropy in bits that makes it a secret.
 CLASSES = {
     "random_hex": ("0123456789ABCDEF", "[0-9A-F]{24,}", 3.0),
+    "random_lower_hex": ("0123456789abcdef", "[0-9a-f]{24,}", 3.0),
     "random_text": (
         "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=",
         "[A-Za-z0-9+/_=-]{24,}", 4.0,
@@ -72,8 +73,8 @@ def secret_spans(text: Column) -> Column:
 
     Known formats are ``assign`` (a named secret with a value of eight characters or
     more), ``access`` (cloud access keys) and ``hex`` (32 hexadecimal digits or more);
-    ``random_hex`` and ``random_text`` are found by their entropy, unless a known format
-    already covers them.  Spans are ordered by start, then kind; starts and ends are in
+    ``random_hex``, ``random_lower_hex`` and ``random_text`` are found by their entropy,
+    unless a known format already covers them.  Spans are ordered by start, then kind; starts and ends are in
     code points, the end exclusive.  A null text has none.
     """
 

@@ -124,6 +124,14 @@ def test_random_strings_are_secrets_and_allowed_ones_are_not(spark):
     assert [[tuple(s) for s in out] for out in found] == [[("random_text", 4, 30)], [("random_text", 0, len(texts[1]))], [], [], [], []]
 
 
+def test_short_hex_keys_are_secrets_in_either_case(spark):
+    # The keys are made up for the test.
+    keys = ["9f86d081884c7d659a2feaa0", "9f86d081884c7d659a2feaa0c55ad01"]
+    found = over(spark, [f"key {k} end" for key in keys for k in (key, key.upper())] + ["key 000000000000000000000abc"], secret_spans)
+    spans = [[(kind, 4, 4 + len(key))] for key in keys for kind in ("random_lower_hex", "random_hex")]
+    assert [[tuple(s) for s in out] for out in found] == [*spans, []]
+
+
 def test_very_long_runs_are_scanned_whole(spark):
     # Made up for the test: plain words and random letters, each without a space.
     texts = ["ab-Cd_" * 20_000 + "a", "aGVsbG8gd29ybGQ4SKx91/" * 5_000]
