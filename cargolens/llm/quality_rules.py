@@ -16,7 +16,7 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 8  # words in a window that counts as repeated
 
-# Common function words of English, French, Spanish and German.
+# Common function words of English, French, Spanish and German, in lower case.
 STOP_WORDS = [
     "a", "and", "are", "as", "at", "be", "by", "for", "from", "in", "is", "it", "of", "on", "or", "that", "the", "this",
     "to", "was", "with",
@@ -25,6 +25,8 @@ STOP_WORDS = [
     "con", "del", "el", "es", "las", "los", "no", "para", "por", "se", "su", "una", "y",
     "auf", "das", "dem", "den", "der", "die", "ein", "eine", "für", "ist", "mit", "nicht", "sich", "und", "von", "zu",
 ]
+# Language tags that name another language; "und" and an empty tag name none.
+UNLISTED = "(?i)^(?!(?:en|fr|es|de|und)(?![a-z]))[a-z]"
 
 # Name: measure, the measure it is divided by, and the least and most that pass.
 RULES = {
@@ -67,7 +69,7 @@ def measures(text: Column) -> Column:
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": repeated_words(words),
-            "n_stop_words": F.size(F.filter(words, lambda w: w.isin(STOP_WORDS))),
+            "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))),
         }
         return F.struct(*(column.cast("long").alias(name) for name, column in found.items()))
 
@@ -85,18 +87,33 @@ def passes(measured: Column, rules: dict[str, tuple] = RULES) -> Column:
     return kept
 
 
-def judge_quality(text: Column, rules: dict[str, tuple] = RULES, min_words: int = 20, max_repeated: int = 30) -> Column:
+def lacks_stop_words(text: Column, language: Column | None) -> Column:
+    """Whether ``STOP_WORDS`` can't hold a text's words: another language, or mostly letters of another script."""
+    other_script = F.regexp_count(text, F.lit(r"\p{L}")) > 2 * F.regexp_count(text, F.lit(r"\p{IsLatin}"))
+    return other_script if language is None else F.coalesce(language.rlike(UNLISTED), F.lit(False)) | other_script
+
+
+def judge_quality(text: Column, rules: dict[str, tuple] = RULES, min_words: int = 20, max_repeated: int = 30,
+                  language: Column | None = None) -> Column:
     """Measures of a whole text and its verdict.
 
     Returns a struct: the measures, ``base_failed`` (fewer than ``min_words`` words, or
     more than ``max_repeated`` percent of them in repeated windows) and ``kept``, which
     also asks every rule in the table.  A null text has no words and fails.
+
+    Rules on stop words are only asked of languages that ``STOP_WORDS`` covers.
+    ``language`` holds each text's language tag (``en``, ``pt-BR``); without one, a text
+    counts as covered if at least half of its letters are Latin.
     """
+    on_stop_words = {name: rule for name, rule in rules.items() if rule[0] == "n_stop_words"}
+    others = {name: rule for name, rule in rules.items() if name not in on_stop_words}
 
     def verdict(m: Column) -> Column:
         failed = (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeated * m["n_words"])
         names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words"]
-        return F.struct(*(m[n].alias(n) for n in names), failed.alias("base_failed"),
-                        (~failed & passes(m, rules)).alias("kept"))
+        kept = ~failed & passes(m, others)
+        if on_stop_words:
+            kept = kept & (passes(m, on_stop_words) | lacks_stop_words(text, language))
+        return F.struct(*(m[n].alias(n) for n in names), failed.alias("base_failed"), kept.alias("kept"))
 
     return let(measures(text), verdict)

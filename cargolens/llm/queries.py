@@ -43,7 +43,8 @@ def word_vocabulary() -> str:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document and whether the quality rules keep it."""
-    judged = table(spark, folder, "documents").select("doc_id", judge_quality(F.col("text")).alias("quality"))
+    quality = judge_quality(F.col("text"), language=F.col("lang"))
+    judged = table(spark, folder, "documents").select("doc_id", quality.alias("quality"))
     return judged.select("doc_id", "quality.*")
 
 

@@ -20,7 +20,7 @@ from cargolens.sinks.files import stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return docs.where(judge_quality(F.col("text"))["kept"])
+    return docs.where(judge_quality(F.col("text"), language=F.col("lang"))["kept"])
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -156,6 +156,21 @@ def test_quality_measures_match_plain_counts(spark):
         assert not (out.base_failed and out.kept)
 
 
+def test_clean_texts_in_capitals_and_other_languages_are_kept(spark):
+    english = "The ship left the harbour at dawn and reached the island before the storm that sailors had feared for days came in"
+    russian = "Корабль вышел из гавани на рассвете и дошёл до острова раньше бури которой моряки боялись уже много дней подряд и ночей"
+    polish = "Statek wyszedł rano z portu i dotarł do wyspy przed burzą której marynarze bali się już od wielu długich dni oraz nocy"
+    listing = "ship harbour dawn island storm sailor day rope mast sail deck anchor crew cargo port wave wind tide chart compass lamp"
+    cases = [(english, "en", True), (english.upper(), "en", True), (russian, "ru", True), (russian, None, True), (polish, "pl", True),
+             (polish, "PL-pl", True), (listing, "en", False), (listing, "en-GB", False), (listing, None, False), (listing, "", False),
+             ("12 " * 5 + " ".join(map(str, range(100, 130))), None, False)]
+    df = spark.createDataFrame([(i, *case) for i, case in enumerate(cases)], "doc_id long, text string, lang string, expected boolean")
+    kept = judge_quality(F.col("text"), language=F.col("lang"))["kept"]
+    assert [r.doc_id for r in df.where(kept != F.col("expected")).collect()] == []
+    assert [r.kept for r in df.where("doc_id in (1, 3, 8)").orderBy("doc_id").select(
+        judge_quality(F.col("text"))["kept"].alias("kept")).collect()] == [True, True, False]
+
+
 def test_quality_rules_agree_with_labels(spark, data_dir):
     """Documents labelled good stay unless they are short or repeat themselves; bad ones go."""
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
