@@ -99,8 +99,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(max(n, 1) - 1)))
     candidates = rows.select("row", "id", "vector", size, F.pmod(place, F.lit(max(tiles, 1))).cast("int").alias("tile"),
                              every(query_tiles).alias("query_tile"))
-    queries = rows.where("is_query").select("row", "id", "vector", size, every(tiles).alias("tile"), F.pmod(
-        place, F.lit(max(query_tiles, 1))).cast("int").alias("query_tile"))
+    # New names for the same columns: both sides come from one table, and Spark drops columns that they share.
+    queries = rows.where("is_query").select(
+        *(F.col(c).alias(c) for c in ("row", "id", "vector")), size, every(tiles).alias("tile"),
+        F.pmod(place, F.lit(max(query_tiles, 1))).cast("int").alias("query_tile"))
 
     def side(table: pa.Table) -> tuple:
         flat = table["vector"].combine_chunks().flatten().to_numpy()

@@ -12,20 +12,27 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargolens.llm.filter_audit import audit_filters
 from cargolens.llm.nearest import nearest_neighbours
 from cargolens.llm.packing import pack_documents
 from cargolens.llm.personal_data import personal_spans
 from cargolens.llm.quality_rules import judge_quality
 from cargolens.llm.secret_scan import secret_spans
 from cargolens.llm.simhash import near_duplicates
+from cargolens.llm.source_mix import mix_sources
 from cargolens.llm.spans import joined, of_kinds
+from cargolens.llm.text_measures import text_measures
 from cargolens.llm.token_counts import count_tokens
 from cargolens.llm.url_reputation import judge_urls, url_path
 from cargolens.llm.warc_archive import header_field, read_archive, write_archive
+from cargolens.llm.whitening import whiten
 from cargolens.llm.word_bpe import encode_and_decode
 from cargolens.session import fresh_dir
+from cargolens.sinks.files import stored
 
 CONTEXT_TOKENS = 4096
+# Entries of an embedding beyond this are taken as infinite.
+LARGEST_ENTRY = 1e12
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
 
@@ -125,3 +132,43 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     found = table(spark, folder, "documents").select("doc_id", personal_spans(F.col("text")).alias("spans"))
     return span_digests(found, {"email": "n_email", "ip": "n_ip", "card": "n_card", "phone": "n_phone"})
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language, in all 120 orders.
+
+    A: under 200 words.  B: fewer distinct words than half of all.  C: over 3% capital
+    letters.  D: holds one of ``#$%&*|``.  E: equal to the text of a document with a smaller
+    id.  ``good_lost`` and ``toxic_lost`` count removed documents labelled good and toxic.
+    """
+    documents = table(spark, folder, "documents").select(
+        "doc_id", "lang", F.coalesce(F.length("text"), F.lit(0)).alias("characters"), text_measures(F.col("text")).alias("m"))
+    documents = stored(documents.select("doc_id", "lang", "characters", "m.*"), "text-measures")
+    copied = documents.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
+    labels = table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    judged = documents.join(stored(copied.drop("copies"), "copied-texts"), "digest", "left").join(labels, "doc_id", "left")
+    fails = {
+        "A": F.col("words") < 200,
+        "B": 100 * F.col("distinct_words") < 50 * F.col("words"),
+        "C": 100 * F.col("capitals") > 3 * F.col("characters"),
+        "D": F.col("symbols") > 0,
+        "E": F.col("doc_id") > F.col("first_id"),
+    }
+    return audit_filters(judged, fails, {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}, F.col("lang"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What a mix of one and a half times all words takes of every document; sources weigh 5, 2, 1 in turn."""
+    return mix_sources(table(spark, folder, "documents"), weights=[5, 2, 1], share=1.5)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 principal components of every embedding, scaled to unit variance.
+
+    Entries are taken in steps of 1/64, as whole numbers, so that sums over all rows are exact.
+    """
+    embedding = F.col("embedding").cast("array<double>")
+    steps = F.transform(embedding, lambda c: F.when(F.abs(c) < LARGEST_ENTRY, F.floor(c * 64) + 1_000_000))
+    found = whiten(table(spark, folder, "embeddings").select("vec_id", steps.alias("vector")))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))

@@ -108,7 +108,7 @@ def allocate(n: int, share: np.ndarray, groups: list[list[int]], distance: int)
 def plan_keys(n: int, pairs: np.ndarray, distance: int) -> list[tuple[list[int], int]]:
     """Bit groups with their thresholds; skipped groups are left out."""
     share, options = np.diag(pairs) / max(n, 1), []
-    for partitions in range(2, distance + 2):
+    for partitions in range(min(2, distance + 1), distance + 2):
         groups = group_bits(max(n, 1), pairs, partitions)
         options.append((*allocate(n, share, groups, distance), groups))
     _, thresholds, groups = min(options)

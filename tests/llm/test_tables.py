@@ -174,3 +174,17 @@ def test_longest_url_rule_wins(spark):
     assert [f[1:4] for f in found] == expected
     assert [f[4] for f in found] == [rules.get(e[2], "allow") for e in expected]
     assert judge_urls(df.limit(0), rules).count() == 0
+
+
+def test_nearest_neighbours_can_be_read_in_part(spark):
+    """Counting the result, or leaving out the query's id, still compares the vectors."""
+    rows = [(i, [float(i), 1.0]) for i in range(30)]
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 10 == 0, k=2)
+    assert found.count() == 6
+    assert sorted(r.id for r in found.select("id").collect()) == [1, 2, 9, 11, 19, 21]
+
+
+def test_equal_fingerprints_only(spark):
+    texts = ["one two three four", "one two three four", "one two three five", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs, distance=0).collect()} == {0: 0, 1: 0, 2: 2, 3: 3}
