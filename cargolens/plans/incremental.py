@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cargolens.operators.joins import null_safe_condition
 from cargolens.operators.ordering import number_by_sequence
-from cargolens.plans.star import PRODUCT_FEED_COLUMNS, attach_keys, fact_values
+from cargolens.plans.star import PRODUCT_FEED_COLUMNS, attach_keys
 from cargolens.schemas import CUSTOMER_NATURAL_KEY, PRODUCT_NATURAL_KEY, ROUTE
 from cargolens.sources.tables import Star
 
@@ -134,8 +134,3 @@ def keyed_lines(lines: DataFrame, fact_max: int, customers: DataFrame, products:
         "order_item_id", (F.lit(fact_max) + F.col("__n")).cast("bigint")
     )
     return attach_keys(numbered, customers, products, suppliers)
-
-
-def fact_rows(keyed: DataFrame) -> DataFrame:
-    """Fact columns of the keyed lines."""
-    return fact_values(keyed)

@@ -124,8 +124,9 @@ def attach_keys(
     return lookup_keys(keyed, suppliers, list(ROUTE), "supplier_id", index=indexes.get("supplier_id"))
 
 
-def build_fact(typed: DataFrame, customers: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """One fact row per feed row, copies kept, ``order_item_id`` 1..N in feed order.
+def build_fact(typed: DataFrame, customers: DataFrame, products: DataFrame, suppliers: DataFrame,
+               keep: tuple[str, ...] = ()) -> DataFrame:
+    """One fact row per feed row, copies kept, ``order_item_id`` 1..N in feed order, plus the ``keep`` columns.
 
     A whole parquet feed is numbered without gaps already; only rows of which some were
     set aside, or that come from CSV files, are numbered anew.
@@ -136,7 +137,7 @@ def build_fact(typed: DataFrame, customers: DataFrame, products: DataFrame, supp
         numbered = lines.withColumn("order_item_id", F.col("source_seq") + 1)
     else:
         numbered = number_by_sequence(lines, "source_seq", "order_item_id")
-    return fact_values(attach_keys(numbered, customers, products, suppliers))
+    return fact_values(attach_keys(numbered, customers, products, suppliers), keep)
 
 
 def build_star(typed: DataFrame) -> Star:

@@ -1,30 +1,54 @@
 """Loading feed deliveries into a stored star: each line once, each delivery whole.
 
-A delivery's new rows are written to ``_deliveries/<id>`` under the star folder: one
-folder per star table, and ``_lines`` with the source lines they came from.  One
-marker then publishes them together (see ``cargolens.sinks.star_tables``).  The
-``_lines`` of published deliveries are the record of loaded source lines, so a line
-counts as loaded exactly when readers see its fact row.
+A delivery's new rows are written to ``_deliveries/<id>`` under the star folder, one
+folder per star table, and one marker then publishes them together (see
+``cargolens.sinks.star_tables``).  Its fact rows also carry the source's line number, which
+is the record of loaded lines: a line counts as loaded exactly when readers see its fact row.
+The feed rows themselves are kept only while the load runs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cargolens.plans import incremental, star
 from cargolens.schemas import FACT_COLUMNS, FACT_SCHEMA, PRIMARY_KEYS
-from cargolens.sinks.files import exists
-from cargolens.sinks.star_tables import ensure_tables, new_delivery, publish, refuse_clashes, with_defaults
+from cargolens.sinks.files import discard
+from cargolens.sinks.star_tables import (
+    ConcurrentLoadError,
+    delivery_in_progress,
+    ensure_tables,
+    publish,
+    refuse_clashes,
+    refuse_repeated_load,
+    with_defaults,
+)
 from cargolens.sources.tables import Star, delivery_dir, published_deliveries, read_star, table_path
 
+# The source's number of the line that a fact row was loaded from.
+SOURCE_LINE = "source_order_item_id"
+
+
+def delivered_facts(spark: SparkSession, star_dir: str, delivery_ids: list[str]) -> DataFrame:
+    """The fact rows of the given deliveries with their source line, null if they didn't come from a feed."""
+    schema = T.StructType([*FACT_SCHEMA.fields, T.StructField(SOURCE_LINE, T.LongType())])
+    if not delivery_ids:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(table_path(delivery_dir(star_dir, d), "fact_orders") for d in delivery_ids))
+
 
 def loaded_lines(spark: SparkSession, star_dir: str) -> DataFrame:
     """The source ``order_item_id`` of every line that feed deliveries have loaded."""
-    paths = [f"{delivery_dir(star_dir, d)}/_lines" for d in published_deliveries(spark, star_dir)]
-    paths = [p for p in paths if exists(spark, p)]
-    if not paths:
-        return spark.createDataFrame([], "order_item_id long")
-    return spark.read.parquet(*paths).select("order_item_id")
+    facts = delivered_facts(spark, star_dir, published_deliveries(spark, star_dir))
+    return facts.where(F.col(SOURCE_LINE).isNotNull()).select(F.col(SOURCE_LINE).alias("order_item_id"))
+
+
+def staged_lines(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
+    """The delivery's feed rows, written once for all that is computed from them."""
+    lines.withColumn(SOURCE_LINE, F.col("order_item_id")).write.parquet(f"{folder}/_lines")
+    return spark.read.parquet(f"{folder}/_lines")
 
 
 def stage_new_star(spark: SparkSession, typed: DataFrame, folder: str) -> Star:
@@ -33,8 +57,7 @@ def stage_new_star(spark: SparkSession, typed: DataFrame, folder: str) -> Star:
     The lines are written first and each dimension once; what follows reads the
     written rows, so nothing is computed twice.
     """
-    typed.write.parquet(f"{folder}/_lines")
-    lines = spark.read.parquet(f"{folder}/_lines")
+    lines = staged_lines(spark, typed, folder)
     builders = {
         "dim_customer": star.customer_dimension,
         "dim_product": star.product_dimension,
@@ -44,63 +67,72 @@ def stage_new_star(spark: SparkSession, typed: DataFrame, folder: str) -> Star:
     for name, build in builders.items():
         with_defaults(build(lines), name).write.parquet(table_path(folder, name))
         staged[name] = spark.read.parquet(table_path(folder, name))
-    fact = star.build_fact(lines, staged["dim_customer"], staged["dim_product"], staged["dim_supplier"])
-    with_defaults(fact, "fact_orders").write.parquet(table_path(folder, "fact_orders"))
+    fact = star.build_fact(lines, staged["dim_customer"], staged["dim_product"], staged["dim_supplier"], keep=(SOURCE_LINE,))
+    with_defaults(fact, "fact_orders", keep=(SOURCE_LINE,)).write.parquet(table_path(folder, "fact_orders"))
+    discard(spark, f"{folder}/_lines")
     return read_star(spark, folder)
 
 
 def load_new_star(spark: SparkSession, typed: DataFrame, star_dir: str, note: str = "") -> Star:
     """First load: build the star from ``typed`` and add it to ``star_dir``.
 
-    Raises ``KeyClashError``, with the star unchanged, when its keys are already held,
-    as on a second run.  Returns the star that was built.
+    Raises ``KeyClashError``, with the star unchanged, when its keys are already held; a
+    second run on the same star is refused before anything is written.  Returns the star
+    that was built.
     """
+    seen = published_deliveries(spark, star_dir)
     stored = ensure_tables(spark, star_dir)
-    delivery_id, folder = new_delivery(star_dir)
-    built = stage_new_star(spark, typed, folder)
-    refuse_clashes(stored, built)
-    publish(spark, star_dir, delivery_id, note)
+    if not typed.isEmpty():
+        refuse_repeated_load(stored)
+    with delivery_in_progress(spark, star_dir) as (delivery_id, folder):
+        built = stage_new_star(spark, typed, folder)
+        refuse_clashes(stored, built)
+        publish(spark, star_dir, delivery_id, seen, note)
     return built
 
 
 def stage_delivery(spark: SparkSession, typed: DataFrame, star_dir: str) -> str | None:
     """Write the unloaded lines of ``typed`` as a delivery not yet published; None when nothing is new."""
     stored = ensure_tables(spark, star_dir)
-    delivery_id, folder = new_delivery(star_dir)
-    incremental.unloaded_lines(typed, loaded_lines(spark, star_dir)).write.parquet(f"{folder}/_lines")
-    lines = spark.read.parquet(f"{folder}/_lines")
-    if lines.isEmpty():
-        return None
-    floors = key_floors(spark, star_dir)
-    added = {}
-    for name, rows in incremental.plan_dimensions(stored, lines, floors).dimensions().items():
-        with_defaults(rows, name).write.parquet(table_path(folder, name))
-        added[name] = spark.read.parquet(table_path(folder, name))
-    keyed = incremental.keyed_lines(
-        lines,
-        incremental.max_key(stored.facts, "order_item_id", floors.get("order_item_id")),
-        stored.customers.unionByName(added["dim_customer"]),
-        stored.products.unionByName(added["dim_product"]),
-        stored.suppliers.unionByName(added["dim_supplier"]),
-    )
-    with_defaults(incremental.fact_rows(keyed), "fact_orders").write.parquet(table_path(folder, "fact_orders"))
+    with delivery_in_progress(spark, star_dir) as (delivery_id, folder):
+        lines = staged_lines(spark, incremental.unloaded_lines(typed, loaded_lines(spark, star_dir)), folder)
+        if lines.isEmpty():
+            discard(spark, folder)
+            return None
+        floors = key_floors(spark, star_dir)
+        added = {}
+        for name, rows in incremental.plan_dimensions(stored, lines, floors).dimensions().items():
+            with_defaults(rows, name).write.parquet(table_path(folder, name))
+            added[name] = spark.read.parquet(table_path(folder, name))
+        keyed = incremental.keyed_lines(
+            lines,
+            incremental.max_key(stored.facts, "order_item_id", floors.get("order_item_id")),
+            stored.customers.unionByName(added["dim_customer"]),
+            stored.products.unionByName(added["dim_product"]),
+            stored.suppliers.unionByName(added["dim_supplier"]),
+        )
+        facts = with_defaults(star.fact_values(keyed, keep=(SOURCE_LINE,)), "fact_orders", keep=(SOURCE_LINE,))
+        facts.write.parquet(table_path(folder, "fact_orders"))
+        discard(spark, f"{folder}/_lines")
     return delivery_id
 
 
 def staged_facts(spark: SparkSession, star_dir: str, delivery_ids: list[str]) -> DataFrame:
     """The fact rows the given deliveries added."""
-    if not delivery_ids:
-        return spark.createDataFrame([], FACT_SCHEMA)
-    paths = [table_path(delivery_dir(star_dir, d), "fact_orders") for d in delivery_ids]
-    return spark.read.parquet(*paths).select(*FACT_COLUMNS)
+    return delivered_facts(spark, star_dir, delivery_ids).select(*FACT_COLUMNS)
 
 
 def load_delivery(spark: SparkSession, typed: DataFrame, star_dir: str, note: str = "") -> DataFrame:
     """Bring the star in ``star_dir`` up to date with the feed rows ``typed``; return the fact rows it added."""
+    seen = published_deliveries(spark, star_dir)
     delivery_id = stage_delivery(spark, typed, star_dir)
     if delivery_id is None:
         return staged_facts(spark, star_dir, [])
-    publish(spark, star_dir, delivery_id, note)
+    try:
+        publish(spark, star_dir, delivery_id, seen, note)
+    except ConcurrentLoadError:
+        discard(spark, delivery_dir(star_dir, delivery_id))
+        raise
     return staged_facts(spark, star_dir, [delivery_id])
 
 

@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run has itself made."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` file is there)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -1,8 +1,8 @@
 """The order feed as a stream: to the fact table, and into live KPIs.
 
 Feed deliveries land as parquet files in a folder; the file source reads
-them oldest first, a bounded number of files per micro-batch.  Every query
-drops redelivered copies with stateful deduplication on ``order_item_id``.
+them oldest first, a bounded number of files per micro-batch.  Every query but
+``star_stream`` drops redelivered copies with stateful deduplication on ``order_item_id``.
 The state has no watermark on purpose: a copy may arrive any time later,
 and a line that arrives late must still count, so every id is kept (use
 the RocksDB state store, which keeps it on disk, for large feeds).
@@ -13,6 +13,8 @@ Each query takes in what is available and stops; given ``every`` (such as
 
 * ``fact_stream`` appends one fact row per new line to a parquet table
   through the file sink, whose commit log makes the append exactly-once.
+* ``star_stream`` loads each micro-batch into a stored star as a delivery of its
+  own, which adds the customers, products and routes that the star lacks.
 * ``monthly_kpi_stream`` and ``route_delay_stream`` keep small aggregates
   (one row per month or route) and replace their output table with the
   full current result after each micro-batch.
@@ -28,6 +30,7 @@ from cargolens.functions.dates import parse_feed_time
 from cargolens.functions.rounding import even
 from cargolens.plans.star import attach_keys, fact_values, key_indexes
 from cargolens.schemas import FEED_SOURCE_SCHEMA, ROUTE
+from cargolens.sinks.deliveries import load_delivery
 from cargolens.sinks.files import stored
 from cargolens.sources.feed import FEED_TIME_COLUMNS, delay_flag, type_feed
 from cargolens.sources.tables import Star
@@ -77,6 +80,22 @@ def fact_stream(spark: SparkSession, source_dir: str, dims: Star, fact_dir: str,
     return _run(writer, checkpoint, every)
 
 
+def star_stream(spark: SparkSession, source_dir: str, star_dir: str, checkpoint: str, every: str | None = None,
+                files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
+    """Load newly arrived lines into the star in ``star_dir``, new dimension members included.
+
+    A micro-batch becomes one delivery: its new members and fact rows appear together or
+    not at all.  The star itself records which source lines it holds, so a batch that is
+    repeated after a stop, like a line delivered again, adds nothing, and no state is kept.
+    """
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        typed = type_feed(batch.withColumn("source_seq", F.monotonically_increasing_id()))
+        load_delivery(batch.sparkSession, typed, star_dir, note=f"{source_dir}, batch {batch_id}")
+
+    return _run(feed_stream(spark, source_dir, files_per_trigger).writeStream.foreachBatch(load), checkpoint, every)
+
+
 def _replace_with(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)

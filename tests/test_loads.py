@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cargolens.jobs import analysis, loading, marts, reports, warehouse
 from cargolens.plans import star as star_plans
 from cargolens.sinks import deliveries
-from cargolens.sinks.star_tables import KeyClashError, append_star, table_counts
+from cargolens.sinks.star_tables import ConcurrentLoadError, KeyClashError, append_star, table_counts
 from cargolens.sources.feed import typed_feed
 from cargolens.sources.tables import delivery_dir, read_star, register_views, table_path
 
@@ -97,6 +97,28 @@ def test_load_stopped_before_publishing_leaves_no_trace(spark, data_dir, tmp_pat
     assert facts.count() == facts.select("order_item_id").distinct().count() == old["fact_orders"] + _distinct_ids(spark, folder)
 
 
+def test_load_overtaken_by_another_is_refused(spark, data_dir, tmp_path, monkeypatch):
+    """Another delivery is published between the start of a load and its end."""
+    folder, star_dir = _small(data_dir), str(tmp_path / "star")
+    _writable_star(spark, folder, star_dir)
+    feed = typed_feed(spark, loading.feed_path(folder))
+    real_stage = deliveries.stage_delivery
+
+    def overtaken(*args):
+        staged = real_stage(*args)
+        monkeypatch.setattr(deliveries, "stage_delivery", real_stage)
+        deliveries.load_delivery(spark, feed.where("order_item_id % 2 = 0"), star_dir)
+        return staged
+
+    monkeypatch.setattr(deliveries, "stage_delivery", overtaken)
+    with pytest.raises(ConcurrentLoadError):
+        deliveries.load_delivery(spark, feed, star_dir)
+    assert len(os.listdir(f"{star_dir}/_deliveries")) == 1
+    deliveries.load_delivery(spark, feed, star_dir)
+    assert deliveries.loaded_lines(spark, star_dir).count() == _distinct_ids(spark, folder)
+    assert not glob.glob(f"{star_dir}/_deliveries/*/_lines")
+
+
 def test_feed_of_the_first_load_is_not_loaded_again(spark, data_dir, tmp_path):
     folder, target = _odd(data_dir), str(tmp_path / "star")
     first = {r.table_name: r.row_count for r in loading.load_feed_into_new_star(spark, loading.feed_path(folder), target).collect()}
@@ -237,8 +259,10 @@ def test_initial_load_writes_the_built_star_once(spark, data_dir, tmp_path):
         assert counts[name] == expected.count()
         assert stored.tables()[name].exceptAll(expected).count() == 0
         assert expected.exceptAll(stored.tables()[name]).count() == 0
+    files = sorted(glob.glob(f"{target}/**", recursive=True))
     with pytest.raises(KeyClashError):
         loading.load_feed_into_new_star(spark, loading.feed_path(folder), target)
+    assert sorted(glob.glob(f"{target}/**", recursive=True)) == files
     assert {r["table_name"]: r["row_count"] for r in table_counts(spark, target).collect()} == counts
 
 

@@ -3,9 +3,14 @@ results equal the same computation over the feed at rest."""
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from cargolens.sources.tables import read_star
+from cargolens.operators.joins import null_safe_condition
+from cargolens.schemas import CUSTOMER_NATURAL_KEY, ROUTE
+from cargolens.sinks.deliveries import SOURCE_LINE, delivered_facts
+from cargolens.sources.tables import published_deliveries, read_star, table_path
 from cargolens.streaming import feed_streams
 from cargolens.streaming.sql import reference_sql
 from tests.compare import assert_same_rows
@@ -75,5 +80,51 @@ def test_fact_stream_loads_each_line_once(spark, data_dir, tmp_path):
     got = facts.agg(F.sum("sales_per_order")).first()[0]
     assert got == want
     # A tuple the dimensions lack leaves a null key and the line is still loaded.
-    assert facts.filter(F.col("supplier_id").isNull()).count() >= 0
-    assert facts.filter(F.col("order_date").isNotNull()).count() > 0
+    profile = list(CUSTOMER_NATURAL_KEY)
+    lines, known = feed.dropDuplicates(["order_item_id"]), dims.customers.select(*profile).distinct()
+    unknown = lines.join(known, null_safe_condition(lines, known, profile), "left_anti").count()
+    assert facts.filter(F.col("customer_id").isNull()).count() == unknown > 0
+
+
+def test_star_stream_stopped_in_a_batch_loses_and_repeats_nothing(spark, data_dir, tmp_path, monkeypatch):
+    """The stream stops once before a batch is published and once after, and is started again."""
+    folder, star_dir = os.path.join(data_dir, "odd"), str(tmp_path / "star")
+    given = read_star(spark, folder).tables()
+    for name, df in given.items():
+        df.write.parquet(table_path(star_dir, name))
+    for i, part in enumerate(_deliveries(spark, folder)):
+        part.coalesce(1).write.parquet(f"{tmp_path}/live/{i:03d}")
+    real_load, calls = feed_streams.load_delivery, []
+
+    def failing_load(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 1:
+            raise RuntimeError("stopped before loading")
+        real_load(*args, **kwargs)
+        if len(calls) == 3:
+            raise RuntimeError("stopped after publishing")
+
+    run = lambda: feed_streams.star_stream(spark, f"{tmp_path}/live/*", star_dir, f"{tmp_path}/checkpoint", files_per_trigger=1)
+    monkeypatch.setattr(feed_streams, "load_delivery", failing_load)
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+
+    added = delivered_facts(spark, star_dir, published_deliveries(spark, star_dir)).toPandas()
+    feed = _feed(spark, folder).dropDuplicates(["order_item_id"])
+    assert sorted(added[SOURCE_LINE]) == sorted(r[0] for r in feed.select("order_item_id").collect())
+    assert added["order_item_id"].is_unique
+    star, keys = read_star(spark, star_dir), {"customer_id": CUSTOMER_NATURAL_KEY, "supplier_id": ROUTE}
+    rows = {r["order_item_id"]: r for r in feed.collect()}
+    for table, (key, names) in zip(("dim_customer", "dim_supplier"), keys.items()):
+        # The smallest key of each tuple; every new tuple is there once, above the given keys.
+        smallest, members = {}, [r.asDict() for r in star.tables()[table].collect()]
+        for row in members:
+            found = tuple(row[n] for n in names)
+            smallest[found] = min(row[key], smallest.get(found, row[key]))
+        assert all(smallest[tuple(rows[line][n] for n in names)] == k for line, k in zip(added[SOURCE_LINE], added[key]))
+        top = given[table].agg(F.max(key)).first()[0]
+        new = [r for r in members if r[key] > top]
+        assert len(members) == given[table].count() + len(new)
+        assert len({r[key] for r in new}) == len({tuple(r[n] for n in names) for r in new}) == len(new)
