@@ -10,7 +10,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargolens.plans import quality
+from cargolens.plans import customers, quality
 from cargolens.session import fresh_dir
 from cargolens.sinks.csv_files import write_csv
 from cargolens.sinks.deliveries import load_delivery, load_new_star
@@ -81,6 +81,10 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str, target_dir: str |
     return spark.read.parquet(table_path(target, "quarantined_lines"))
 
 
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_history(typed_feed(spark, tables_dir))
+
+
 def customer_profile_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.customer_profile_conflicts(read_feed_source(spark, feed_path(tables_dir)))
 

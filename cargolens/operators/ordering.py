@@ -9,6 +9,7 @@ same answers from aggregates, small prefix sums and joins instead:
 * ``rank_desc`` / ``dense_rank_desc`` rank by value-count tables whose size is
   bounded by the number of distinct values, not the number of rows.
 * ``prefix_sums`` sums up earlier rows over range partitions, however large a group is.
+* ``number_runs`` numbers runs of equal rows in an ordered group, however large it is.
 * ``running_sum`` adds earlier-bucket totals to a running sum inside small buckets.
 * ``quartile_tiers`` turns a global row number into ``ntile``-style tiers.
 """
@@ -39,8 +40,17 @@ def prefix_sums(table: DataFrame, part_cols: Sequence[str], order: Sequence[Colu
     over the partitions before it, and a window inside each piece does the rest.  A
     group as large as the table is therefore spread over all partitions.
     """
+    return _earlier_sums(lay_out(table, part_cols, order), part_cols, sums).select(*table.columns, *sums.values())
+
+
+def lay_out(table: DataFrame, part_cols: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The rows sorted over range partitions and written; ``__mono`` is their order, ``__piece`` their partition."""
     laid_out = table.orderBy(*part_cols, *order).withColumn("__mono", F.monotonically_increasing_id())
-    laid_out = stored(laid_out, "ordered").withColumn("__piece", F.shiftright("__mono", _PART_BITS))
+    return stored(laid_out, "ordered").withColumn("__piece", F.shiftright("__mono", _PART_BITS))
+
+
+def _earlier_sums(laid_out: DataFrame, part_cols: Sequence[str], sums: dict[str, str]) -> DataFrame:
+    """Add sums over all earlier rows of the group to rows that ``lay_out`` has sorted."""
     piece = [*part_cols, "__piece"]
     totals = laid_out.groupBy(*piece).agg(*(F.sum(value).alias(name) for value, name in sums.items()))
     pieces_before = Window.partitionBy(*part_cols).orderBy("__piece").rowsBetween(Window.unboundedPreceding, -1)
@@ -50,7 +60,26 @@ def prefix_sums(table: DataFrame, part_cols: Sequence[str], order: Sequence[Colu
     joined = _join_back(within, totals, piece)
     added = [(F.coalesce(f"__before_{name}", F.lit(0)) + F.coalesce(f"__within_{value}", F.lit(0))).alias(name)
              for value, name in sums.items()]
-    return joined.select(*table.columns, *added)
+    return joined.select(*laid_out.columns, *added)
+
+
+def number_runs(table: DataFrame, part_cols: Sequence[str], order: Sequence[Column], same: Sequence[str], name: str) -> DataFrame:
+    """Number the runs of neighbouring rows that agree in ``same``, from 1 in each group.
+
+    A row starts a run if it differs from the row before it (nulls are equal).  For the
+    first row of a partition that is the group's last row in an earlier one, taken from a
+    table with one row per group and partition, so a group as large as the table is spread
+    over all partitions.
+    """
+    laid_out, value = lay_out(table, part_cols, order), F.struct(*same)
+    piece = [*part_cols, "__piece"]
+    ends = laid_out.groupBy(*piece).agg(F.max_by(value, "__mono").alias("__end"))
+    pieces = Window.partitionBy(*part_cols).orderBy("__piece")
+    joined = _join_back(laid_out, ends.select(*piece, F.lag("__end").over(pieces).alias("__end")), piece)
+    before = F.coalesce(F.lag(value).over(Window.partitionBy(*piece).orderBy("__mono")), F.col("__end"))
+    starts = joined.withColumn("__starts", F.when(before.isNull() | (before != value), 1).otherwise(0)).drop("__end")
+    numbered = _earlier_sums(stored(starts, "runs"), part_cols, {"__starts": "__earlier"})
+    return numbered.select(*table.columns, (F.col("__earlier") + F.col("__starts")).alias(name))
 
 
 def number_by_sequence(df: DataFrame, seq_col: str, name: str, bucket_bits: int = 20) -> DataFrame:
