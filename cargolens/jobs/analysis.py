@@ -3,11 +3,14 @@ chart data sets, discount statistics and profiling."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cargolens.functions.text import tidy_status
-from cargolens.plans import lines, marts, profiling, stats
-from cargolens.sources.tables import read_star
+from cargolens.plans import baskets, forecast, lines, marts, prices, profiling, stats
+from cargolens.sources.feed import typed_feed
+from cargolens.sources.tables import read_star, table_path
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,3 +124,16 @@ def numeric_summary_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     return profiling.preview_rows(read_star(spark, tables_dir), n)
+
+
+def late_delivery_forecast(spark: SparkSession, tables_dir: str, cutoff: datetime.date = forecast.CUTOFF) -> DataFrame:
+    return forecast.late_delivery_forecast(read_star(spark, tables_dir), cutoff)
+
+
+def outdated_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = read_star(spark, tables_dir)
+    return prices.outdated_prices(star.facts, star.products, typed_feed(spark, table_path(tables_dir, "order_feed")))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str, min_orders: int = baskets.MIN_ORDERS) -> DataFrame:
+    return baskets.products_bought_together(read_star(spark, tables_dir).facts, min_orders)
