@@ -85,6 +85,10 @@ def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customer_history(typed_feed(spark, tables_dir))
 
 
+def match_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.match_customers(read_feed_source(spark, feed_path(tables_dir)))
+
+
 def customer_profile_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.customer_profile_conflicts(read_feed_source(spark, feed_path(tables_dir)))
 

@@ -1,12 +1,15 @@
-"""Customers over time: the periods in which a source customer's profile stayed the same."""
+"""Customers behind their profiles: how a profile changed over time, and which profiles are one person."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cargolens.operators.components import connected_components
+from cargolens.operators.joins import null_safe_condition
 from cargolens.operators.ordering import number_runs
 from cargolens.schemas import CUSTOMER_NATURAL_KEY
+from cargolens.sinks.files import stored
 
 
 def customer_history(typed: DataFrame) -> DataFrame:
@@ -33,3 +36,47 @@ def customer_history(typed: DataFrame) -> DataFrame:
     following = periods.select("customer_number", (F.col("period_number") - 1).alias("period_number"), F.col("valid_from").alias("valid_to"))
     return periods.join(following, ["customer_number", "period_number"], "left").select(
         "customer_number", "period_number", *CUSTOMER_NATURAL_KEY, "valid_from", "valid_to", "lines", "revenue")
+
+
+def near_labels(labels: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that connect all texts one insertion, deletion or replacement apart.
+
+    ``labels`` has each text once, in its column ``label``.  Taking one character out of a text
+    gives the texts it is one deletion away from, and two texts that leave the same rest at
+    the same place differ in that character alone.  All texts with one rest at one place are
+    therefore linked, and a link to the smallest of them will do: texts are never compared
+    in pairs.
+    """
+    places = F.sequence(F.lit(1), F.length("label"))
+    rests = labels.where(F.length("label") > 0).select("label", F.explode(places).alias("place"))
+    rest = F.concat(F.substring("label", F.lit(1), F.col("place") - 1), F.substring("label", F.col("place") + 1, F.length("label")))
+    rests = stored(rests.select("label", "place", rest.alias("rest")), "shortened-labels")
+    shorter = rests.join(labels.withColumnRenamed("label", "whole"), F.col("rest") == F.col("whole")).select("label", "whole")
+    smallest = rests.groupBy("place", "rest").agg(F.min("label").alias("smallest"), F.count(F.lit(1)).alias("labels")).where("labels > 1")
+    replaced = rests.join(smallest, ["place", "rest"]).select("label", "smallest").where("label != smallest")
+    return shorter.union(replaced).toDF("a", "b")
+
+
+def match_customers(source: DataFrame) -> DataFrame:
+    """Each distinct customer profile of the feed with the person it very probably belongs to.
+
+    Profiles match if first name, last name and zip code, in lower case and with spaces
+    between, are equal or one character apart; who matches through others is the same person.
+    A profile without one of the three matches none.  ``person_id`` is the person's smallest
+    ``profile_id``, which is a profile's smallest line number.  Redelivered lines count once.
+    """
+    names = list(CUSTOMER_NATURAL_KEY)
+    lines = source.select("order_item_id", *names, F.col("sales").cast("decimal(12,2)").alias("sales")).dropDuplicates(["order_item_id"])
+    label = F.lower(F.concat("customer_fname", F.lit(" "), "customer_lname", F.lit(" "), "customer_zipcode"))
+    profiles = lines.groupBy(*names).agg(F.min("order_item_id").alias("profile_id"), F.sum("sales").alias("revenue"))
+    profiles = stored(profiles.withColumn("label", label), "customer-profiles")
+    labels = stored(profiles.select("label").where(F.col("label").isNotNull()).distinct(), "customer-labels")
+    people = connected_components(near_labels(labels))
+    named = profiles.join(people, F.col("label") == F.col("node"), "left").withColumn("person", F.coalesce("root", "label"))
+    # A profile without a label is a person of its own.
+    named = stored(named.withColumn("alone", F.when(F.col("label").isNull(), F.col("profile_id"))), "people")
+    persons = named.groupBy("person", "alone").agg(
+        F.min("profile_id").alias("person_id"), F.count(F.lit(1)).alias("person_profiles"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("person_revenue"))
+    return named.join(persons, null_safe_condition(named, persons, ["person", "alone"])).select(
+        "profile_id", *names, "person_id", "person_profiles", "person_revenue")
