@@ -4,14 +4,18 @@ chart data sets, discount statistics and profiling."""
 from __future__ import annotations
 
 import datetime
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from cargolens.functions.text import tidy_status
 from cargolens.plans import baskets, forecast, lines, marts, prices, profiling, stats
+from cargolens.sinks.files import stored
 from cargolens.sources.feed import typed_feed
 from cargolens.sources.tables import read_star, table_path
 
+log = logging.getLogger(__name__)
+
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.clean_orders(read_star(spark, tables_dir))
@@ -26,7 +30,11 @@ def wide_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clean(spark, tables_dir)
+    """The cleaned lines, written once to the shared folder; logs how many lines lacked a date and were dropped."""
+    dates = Observation("date_filter")
+    clean = stored(lines.clean_orders(read_star(spark, tables_dir), dates), "clean-orders")
+    log.info("%d of %d lines dropped for a missing date", dates.get["dropped_null_dates"], dates.get["lines_in"])
+    return clean
 
 
 def delay_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +99,7 @@ def monthly_route_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_orders(spark: SparkSession, tables_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
-    return stats.sample_orders(_clean(spark, tables_dir), n, seed)
+    return stats.sample_orders(read_star(spark, tables_dir), n, seed)
 
 
 def discount_profit_corr(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -155,7 +155,7 @@ def rank_desc(
     counts = source.groupBy(*part_cols, value_col).agg(F.count(F.lit(1)).alias("__n"))
     order = [F.col(value_col).desc_nulls_last()]
     ranks = prefix_sums(counts, part_cols, order, {"__n": "__before"})
-    ranks = ranks.select(*part_cols, value_col, (F.col("__before") + F.lit(1)).cast("int").alias(name))
+    ranks = ranks.select(*part_cols, value_col, (F.col("__before") + F.lit(1)).alias(name))
     return _join_back(df, ranks, [*part_cols, value_col])
 
 
@@ -167,7 +167,7 @@ def dense_rank_desc(df: DataFrame, value_col: str, name: str, population: DataFr
     """
     values = (df if population is None else population).select(value_col).distinct()
     numbered = number_rows(values, [F.col(value_col).desc_nulls_last()], "__dense")
-    numbered = numbered.select(value_col, F.col("__dense").cast("int").alias(name))
+    numbered = numbered.select(value_col, F.col("__dense").alias(name))
     return _join_back(df, numbered, [value_col])
 
 

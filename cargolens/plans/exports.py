@@ -33,7 +33,7 @@ CHARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "segment_margin": marts.segment_margin,
     "delay_matrix": marts.delay_matrix,
     "top_risk_routes": marts.top_risk_routes,
-    "sample_orders": stats.sample_orders,
+    "sample_orders": stats.sample_clean_orders,
     "discount_trend_line": stats.discount_trend_line,
     "discount_profit_corr": stats.discount_profit_corr,
     "category_margin": marts.category_margin,

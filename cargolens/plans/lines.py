@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -13,6 +12,7 @@ from cargolens.functions.dates import month_name, weekday_name
 from cargolens.functions.rounding import even
 from cargolens.functions.text import tidy_status
 from cargolens.schemas import CLEAN_COLUMNS, FACT_COLUMNS, WIDE_COLUMNS
+from cargolens.sinks.files import stored
 from cargolens.sources.tables import Star
 
 
@@ -34,17 +34,23 @@ def wide_orders(star: Star) -> DataFrame:
     return joined.select(*WIDE_COLUMNS)
 
 
-def first_wide_orders(star: Star, order: Sequence[Column], n: int) -> DataFrame:
-    """The first ``n`` wide lines in the ``order`` given by fact columns.
-
-    Whether a line survives the joins depends on its keys alone, so the first ``n``
-    lines are picked by key and only those are joined to their attributes.
-    """
-    kept = star.facts
+def joinable_lines(star: Star, *columns: str) -> DataFrame:
+    """The given columns of each fact line that has a customer, a product and a route, once per line."""
+    kept = star.facts.select(*dict.fromkeys([*columns, "supplier_id", "product_id", "customer_id"]))
     for dim, key in ((star.suppliers, "supplier_id"), (star.products, "product_id"), (star.customers, "customer_id")):
         kept = kept.join(dim.select(key), key, "left_semi")
-    first = kept.orderBy(*order).limit(n)
-    return wide_orders(replace(star, facts=first)).orderBy(*order).limit(n)
+    return kept.select(*columns)
+
+
+def first_wide_orders(star: Star, order: dict[str, Column], n: int) -> DataFrame:
+    """The first ``n`` wide lines in the ``order`` given by fact columns, of which one is the line id.
+
+    Whether a line survives the joins depends on its keys alone, so the first ``n`` lines are
+    picked from the keys and the ordering columns; only those are read in full and joined.
+    """
+    first = stored(joinable_lines(star, *order).orderBy(*order.values()).limit(n).select("order_item_id").distinct(), "first-lines")
+    found = star.facts.join(first, "order_item_id", "left_semi")
+    return wide_orders(replace(star, facts=found)).orderBy(*order.values()).limit(n)
 
 
 def drop_null_dates(wide: DataFrame, observation: Observation | None = None) -> DataFrame:
@@ -94,4 +100,4 @@ def fact_with_route(star: Star) -> DataFrame:
     return star.facts.join(s, "supplier_id")
 
 
-__all__ = ["FACT_COLUMNS", "wide_orders", "first_wide_orders", "drop_null_dates", "add_features", "clean_orders", "fact_with_route"]
+__all__ = ["FACT_COLUMNS", "wide_orders", "joinable_lines", "first_wide_orders", "drop_null_dates", "add_features", "clean_orders", "fact_with_route"]

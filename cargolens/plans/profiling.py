@@ -149,4 +149,4 @@ def numeric_summary_approx(wide: DataFrame, measures=NUMERIC_MEASURES, accuracy:
 
 def preview_rows(star: Star, n: int = 3) -> DataFrame:
     """The ``n`` joined lines with the smallest line id."""
-    return first_wide_orders(star, [F.col("order_item_id")], n)
+    return first_wide_orders(star, {"order_item_id": F.col("order_item_id")}, n)

@@ -48,7 +48,8 @@ def delivery_flag(is_delayed):
 
 def order_summary(star: Star, limit: int = 100) -> DataFrame:
     """The latest ``limit`` lines by order date, with customer, product and route details."""
-    top = first_wide_orders(star, [F.col("order_date").desc_nulls_last(), F.col("order_item_id").asc()], limit)
+    order = {"order_date": F.col("order_date").desc_nulls_last(), "order_item_id": F.col("order_item_id").asc()}
+    top = first_wide_orders(star, order, limit)
     return top.select(
         "order_id",
         customer_name(F.col("customer_fname"), F.col("customer_lname")).alias("customer_name"),
@@ -111,7 +112,7 @@ def _with_mode_gap(lines: DataFrame, modes: DataFrame) -> DataFrame:
     ).drop("__mode_sum", "__mode_n")
 
 
-def _finish_ranked(df: DataFrame) -> DataFrame:
+def _finish_ranked(df: DataFrame, rank_type: str) -> DataFrame:
     return df.select(
         "order_item_id",
         "order_id",
@@ -121,10 +122,10 @@ def _finish_ranked(df: DataFrame) -> DataFrame:
         _dbl(F.col("sales_per_order")).alias("sales_per_order"),
         _dbl(F.col("order_profit_per_order")).alias("order_profit_per_order"),
         _dbl(F.col("running_revenue_by_market")).alias("running_revenue_by_market"),
-        F.col("profit_rank_in_market").cast("int").alias("profit_rank_in_market"),
+        F.col("profit_rank_in_market").cast(rank_type).alias("profit_rank_in_market"),
         "avg_profit_by_shipping_mode",
         "profit_vs_mode_avg",
-        F.col("global_sales_rank").cast("int").alias("global_sales_rank"),
+        F.col("global_sales_rank").cast(rank_type).alias("global_sales_rank"),
     )
 
 
@@ -136,10 +137,10 @@ def line_rankings(star: Star) -> DataFrame:
     ranked = running_sum(
         lines, ["market"], ["order_date"], "order_item_id", "sales_per_order", "running_revenue_by_market"
     )
-    ranked = rank_desc(ranked, ["market"], "order_profit_per_order", "profit_rank_in_market")
+    ranked = rank_desc(ranked, ["market"], "order_profit_per_order", "profit_rank_in_market", population=lines)
     ranked = _with_mode_gap(ranked, _mode_profit(lines))
-    ranked = dense_rank_desc(ranked, "sales_per_order", "global_sales_rank")
-    return _finish_ranked(ranked)
+    ranked = dense_rank_desc(ranked, "sales_per_order", "global_sales_rank", population=lines)
+    return _finish_ranked(ranked, "int")
 
 
 def order_rankings(star: Star, limit: int = 200) -> DataFrame:
@@ -162,7 +163,7 @@ def order_rankings(star: Star, limit: int = 200) -> DataFrame:
     top = rank_desc(top, ["market"], "order_profit_per_order", "profit_rank_in_market", population=lines)
     top = dense_rank_desc(top, "sales_per_order", "global_sales_rank", population=lines)
     top = _with_mode_gap(top, _mode_profit(lines))
-    return _finish_ranked(top).orderBy(
+    return _finish_ranked(top, "bigint").orderBy(
         F.col("market").asc_nulls_first(), F.col("order_date").asc_nulls_first(), "order_item_id"
     )
 
@@ -297,7 +298,7 @@ def customer_tiers(star: Star) -> DataFrame:
         "total_delayed_orders",
         "tenure_days",
         "revenue_tier",
-        "rank_in_segment",
+        F.col("rank_in_segment").cast("int").alias("rank_in_segment"),
     )
 
 

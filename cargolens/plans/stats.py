@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cargolens.plans.lines import drop_null_dates, joinable_lines
+from cargolens.sources.tables import Star
+
 _EXACT = "decimal(38,4)"
 
 
@@ -83,18 +86,27 @@ def discount_trend_line(clean: DataFrame, points: int = 100, x: str = "order_ite
     )
 
 
-def sample_orders(clean: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
-    """A repeatable sample of ``min(n, lines)`` distinct clean lines.
+SAMPLED_COLUMNS = ("order_item_id", "order_item_discount", "order_profit_per_order", "is_delayed")
+
+
+def sample_lines(lines: DataFrame, n: int, seed: int) -> DataFrame:
+    """A repeatable sample of ``min(n, lines)`` rows of a table with one row per line.
 
     Each line is ranked by ``md5(seed:order_item_id)``, which does not depend
     on its values, the file order or the partitioning, and the ``n`` smallest
     are kept.  Spark runs this as a per-partition top-``n`` merged at the end.
     """
-    lines = clean.select(
-        "order_item_id",
-        F.col("order_item_discount").cast("double").alias("order_item_discount"),
-        F.col("order_profit_per_order").cast("double").alias("order_profit_per_order"),
-        "is_delayed",
-    ).dropDuplicates(["order_item_id"])
     draw = F.md5(F.concat(F.lit(f"{seed}:"), F.col("order_item_id").cast("string")))
-    return lines.orderBy(draw, "order_item_id").limit(n)
+    money = [F.col(c).cast("double").alias(c) for c in SAMPLED_COLUMNS[1:3]]
+    return lines.select("order_item_id", *money, "is_delayed").orderBy(draw, "order_item_id").limit(n)
+
+
+def sample_clean_orders(clean: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
+    """The sample taken from a cleaned table, which repeats a line whose dimension key is repeated."""
+    return sample_lines(clean.select(*SAMPLED_COLUMNS).dropDuplicates(["order_item_id"]), n, seed)
+
+
+def sample_orders(star: Star, n: int = 5000, seed: int = 42) -> DataFrame:
+    """The same sample taken from the star, where each line is there once."""
+    lines = joinable_lines(star, *SAMPLED_COLUMNS, "order_date", "shipping_date")
+    return sample_lines(drop_null_dates(lines), n, seed)

@@ -3,6 +3,8 @@ through Hadoop, so they work on any store Spark can write to."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cargolens.session import fresh_dir
@@ -47,3 +49,30 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+class LiveTable:
+    """A small table that is replaced again and again while it is read.
+
+    Every version is written to a folder of its own, and readers take the last complete one
+    (``current_version``), so they never find the table missing or half written.  The
+    version before it is kept for those still reading it; older ones that this object wrote go.
+    """
+
+    def __init__(self, path: str):
+        self.path, self.written = path.rstrip("/"), []
+
+    def replace(self, rows: DataFrame, number: int) -> None:
+        folder = f"{self.path}/{number:012d}-{time.time_ns():020d}"
+        rows.write.parquet(folder)
+        self.written.append(folder)
+        if len(self.written) > 2:
+            discard(rows.sparkSession, self.written.pop(0))
+
+
+def current_version(spark: SparkSession, path: str) -> DataFrame:
+    """The last complete version of the ``LiveTable`` at ``path``."""
+    versions = [v for v in child_dirs(spark, path) if committed(spark, f"{path.rstrip('/')}/{v}")]
+    if not versions:
+        raise FileNotFoundError(f"nothing has been written to {path} yet")
+    return spark.read.parquet(f"{path.rstrip('/')}/{versions[-1]}")

@@ -17,7 +17,7 @@ Each query takes in what is available and stops; given ``every`` (such as
   own, which adds the customers, products and routes that the star lacks.
 * ``monthly_kpi_stream`` and ``route_delay_stream`` keep small aggregates
   (one row per month or route) and replace their output table with the
-  full current result after each micro-batch.
+  full current result after each micro-batch; read it with ``current_version``.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from cargolens.functions.rounding import even
 from cargolens.plans.star import attach_keys, fact_values, key_indexes
 from cargolens.schemas import FEED_SOURCE_SCHEMA, ROUTE
 from cargolens.sinks.deliveries import load_delivery
-from cargolens.sinks.files import stored
+from cargolens.sinks.files import LiveTable, stored
 from cargolens.sources.feed import FEED_TIME_COLUMNS, delay_flag, type_feed
 from cargolens.sources.tables import Star
 
@@ -96,13 +96,6 @@ def star_stream(spark: SparkSession, source_dir: str, star_dir: str, checkpoint:
     return _run(feed_stream(spark, source_dir, files_per_trigger).writeStream.foreachBatch(load), checkpoint, every)
 
 
-def _replace_with(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def monthly_kpi_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                        every: str | None = None) -> StreamingQuery:
     """Monthly revenue, profit, lines and delay rate of the lines that arrived so far.
@@ -135,7 +128,7 @@ def monthly_kpi_stream(spark: SparkSession, source_dir: str, out_dir: str, check
         "total_orders",
         even(F.col("__rate") * F.lit(100.0)).alias("delay_rate_pct"),
     )
-    return _run(result.writeStream.outputMode("complete").foreachBatch(_replace_with(out_dir)), checkpoint, every)
+    return _run(result.writeStream.outputMode("complete").foreachBatch(LiveTable(out_dir).replace), checkpoint, every)
 
 
 def route_delay_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -157,4 +150,4 @@ def route_delay_stream(spark: SparkSession, source_dir: str, out_dir: str, check
             "delay_rate_pct"
         ),
     )
-    return _run(result.writeStream.outputMode("complete").foreachBatch(_replace_with(out_dir)), checkpoint, every)
+    return _run(result.writeStream.outputMode("complete").foreachBatch(LiveTable(out_dir).replace), checkpoint, every)

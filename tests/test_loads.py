@@ -2,6 +2,8 @@
 warehouse refresh, including runs stopped part way and started again."""
 
 import dataclasses
+import datetime
+import decimal
 import glob
 import os
 
@@ -152,8 +154,24 @@ def test_star_numbers_members_by_first_appearance(spark, data_dir, tmp_path):
         expected = [numbers.setdefault(tuple(row[n] for n in names), len(numbers) + 1) for row in feed]
         assert [r[key] for r in facts] == expected
         assert stored[table].count() == len(numbers)
-    assert [(r.order_id, r.delivery_status, r.late_delivery_risk) for r in facts] == [
-        (row["order_id"], row["delivery_status"], row["late_delivery_risk"]) for row in feed]
+    assert [tuple(r)[1:2] + tuple(r)[5:] for r in facts] == [plain_values(row) for row in feed]
+
+
+def plain_day(text):
+    try:
+        return datetime.datetime.strptime(text or "", "%m/%d/%Y %H:%M").date()
+    except ValueError:
+        return None
+
+
+def plain_values(row):
+    """What a fact row holds besides its keys, from the feed row."""
+    money = lambda value: None if value is None else decimal.Decimal(f"{value:.2f}")
+    actual, scheduled = row["days_for_shipping_real"], row["days_for_shipment_scheduled"]
+    return (
+        row["order_id"], plain_day(row["order_date_dateorders"]), plain_day(row["shipping_date_dateorders"]), scheduled, actual,
+        money(row["sales"]), money(row["order_profit_per_order"]), money(row["order_item_discount"]), row["order_item_quantity"],
+        int(None not in (actual, scheduled) and actual > scheduled), row["delivery_status"], row["late_delivery_risk"])
 
 
 def test_feed_of_many_files_is_numbered_without_gaps(spark, data_dir, tmp_path):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cargolens.operators.joins import null_safe_condition
 from cargolens.schemas import CUSTOMER_NATURAL_KEY, ROUTE
 from cargolens.sinks.deliveries import SOURCE_LINE, delivered_facts
+from cargolens.sinks.files import LiveTable, current_version
 from cargolens.sources.tables import published_deliveries, read_star, table_path
 from cargolens.streaming import feed_streams
 from cargolens.streaming.sql import reference_sql
@@ -32,7 +33,7 @@ def _deliveries(spark, folder):
     return [early, late, copies]
 
 
-def _run_in_two_goes(spark, data_dir, tmp_path, start):
+def _run_in_two_goes(spark, data_dir, tmp_path, start, read):
     folder = os.path.join(data_dir, "odd")
     root = str(tmp_path)
     live = f"{root}/live"
@@ -40,16 +41,17 @@ def _run_in_two_goes(spark, data_dir, tmp_path, start):
     # The first run sees only the early half; the restart sees the rest.
     early.write.parquet(f"{live}/000")
     start(f"{live}/*", f"{root}/out", f"{root}/checkpoint")
-    first = spark.read.parquet(f"{root}/out").count()
+    first = read(f"{root}/out").count()
     late.write.parquet(f"{live}/001")
     copies.write.parquet(f"{live}/002")
     start(f"{live}/*", f"{root}/out", f"{root}/checkpoint")
-    return folder, first, spark.read.parquet(f"{root}/out")
+    return folder, first, read(f"{root}/out")
 
 
 def test_monthly_kpi_stream_restarts_exactly(spark, data_dir, tmp_path):
     folder, first, result = _run_in_two_goes(
-        spark, data_dir, tmp_path, lambda src, out, ck: feed_streams.monthly_kpi_stream(spark, src, out, ck)
+        spark, data_dir, tmp_path, lambda src, out, ck: feed_streams.monthly_kpi_stream(spark, src, out, ck),
+        lambda out: current_version(spark, out),
     )
     assert first > 0
     assert_same_rows(result, reference_sql("streaming_monthly_kpi"), folder)
@@ -57,7 +59,8 @@ def test_monthly_kpi_stream_restarts_exactly(spark, data_dir, tmp_path):
 
 def test_route_delay_stream_restarts_exactly(spark, data_dir, tmp_path):
     folder, _, result = _run_in_two_goes(
-        spark, data_dir, tmp_path, lambda src, out, ck: feed_streams.route_delay_stream(spark, src, out, ck)
+        spark, data_dir, tmp_path, lambda src, out, ck: feed_streams.route_delay_stream(spark, src, out, ck),
+        lambda out: current_version(spark, out),
     )
     assert_same_rows(result, reference_sql("streaming_route_delay"), folder)
 
@@ -70,6 +73,7 @@ def test_fact_stream_loads_each_line_once(spark, data_dir, tmp_path):
         data_dir,
         tmp_path,
         lambda src, out, ck: feed_streams.fact_stream(spark, src, dims, out, ck),
+        spark.read.parquet,
     )
     feed = _feed(spark, folder)
     distinct_ids = feed.select("order_item_id").distinct().count()
@@ -128,3 +132,19 @@ def test_star_stream_stopped_in_a_batch_loses_and_repeats_nothing(spark, data_di
         new = [r for r in members if r[key] > top]
         assert len(members) == given[table].count() + len(new)
         assert len({r[key] for r in new}) == len({tuple(r[n] for n in names) for r in new}) == len(new)
+
+
+def test_readers_of_a_live_table_always_find_a_complete_one(spark, tmp_path):
+    live, path = LiveTable(str(tmp_path / "live")), str(tmp_path / "live")
+    with pytest.raises(FileNotFoundError):
+        current_version(spark, path)
+    live.replace(spark.range(3), 0)
+    earlier = current_version(spark, path)
+    live.replace(spark.range(5), 1)
+    assert earlier.count() == 3 and current_version(spark, path).count() == 5
+    # A version still being written is not read, and a restarted query may repeat a number.
+    os.makedirs(f"{path}/000000000009-0")
+    LiveTable(path).replace(spark.range(7), 1)
+    assert current_version(spark, path).count() == 7
+    live.replace(spark.range(8), 2)
+    assert current_version(spark, path).count() == 8 and len(os.listdir(path)) == 4
