@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from cargolens.functions.text import tidy_status
-from cargolens.plans import baskets, forecast, lines, marts, prices, profiling, stats
+from cargolens.plans import baskets, customers, forecast, lines, marts, prices, profiling, revisions, stats
 from cargolens.sinks.files import stored
 from cargolens.sources.feed import typed_feed
 from cargolens.sources.tables import read_star, table_path
@@ -145,3 +145,16 @@ def outdated_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, tables_dir: str, min_orders: int = baskets.MIN_ORDERS) -> DataFrame:
     return baskets.products_bought_together(read_star(spark, tables_dir).facts, min_orders)
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str, cutoff: datetime.date = forecast.DEMAND_CUTOFF, months: int = 6) -> DataFrame:
+    star = read_star(spark, tables_dir)
+    return forecast.demand_forecast(star.facts, star.products, cutoff, months)
+
+
+def kpi_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revisions.kpi_revisions(typed_feed(spark, table_path(tables_dir, "order_feed")))
+
+
+def reorder_after_delay(spark: SparkSession, tables_dir: str, window: int = 90) -> DataFrame:
+    return customers.reorder_after_delay(read_star(spark, tables_dir).facts, window)

@@ -9,15 +9,17 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cargolens.plans import customers, quality
+from cargolens.schemas import CUSTOMER_NATURAL_KEY, FACT_COLUMNS, PRODUCT_NATURAL_KEY, ROUTE
 from cargolens.session import fresh_dir
 from cargolens.sinks.csv_files import write_csv
-from cargolens.sinks.deliveries import load_delivery, load_new_star
+from cargolens.sinks.deliveries import SOURCE_LINE, delivered_facts, load_delivery, load_new_star
 from cargolens.sinks.star_tables import STAR_TABLES, append_star, table_counts
 from cargolens.sources.feed import FEED_CSV_ENCODING, read_feed_csv, read_feed_source, read_raw_feed_csv, type_feed
 from cargolens.sources.feed import typed_feed as read_typed_feed
-from cargolens.sources.tables import read_star, read_stored, read_table, table_path
+from cargolens.sources.tables import published_deliveries, read_star, read_stored, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -168,3 +170,13 @@ def incremental_star_load(spark: SparkSession, feed: str, star_dir: str) -> Data
     """
     return load_delivery(spark, read_typed_feed(spark, feed), star_dir, note=feed)
 
+
+
+def lines_with_members(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Every line that feed deliveries loaded, by its source number, with the values its keys point to."""
+    star = read_star(spark, star_dir)
+    lines = delivered_facts(spark, star_dir, published_deliveries(spark, star_dir)).where(F.col(SOURCE_LINE).isNotNull())
+    for dim, key in ((star.customers, "customer_id"), (star.products, "product_id"), (star.suppliers, "supplier_id")):
+        lines = lines.join(dim, key, "left")
+    values = [c for c in FACT_COLUMNS if c not in ("order_item_id", "customer_id", "product_id", "supplier_id")]
+    return lines.select(SOURCE_LINE, *values, *CUSTOMER_NATURAL_KEY, *PRODUCT_NATURAL_KEY, *ROUTE)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargolens.operators.components import connected_components
@@ -80,3 +80,37 @@ def match_customers(source: DataFrame) -> DataFrame:
         F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("person_revenue"))
     return named.join(persons, null_safe_condition(named, persons, ["person", "alone"])).select(
         "profile_id", *names, "person_id", "person_profiles", "person_revenue")
+
+
+def reorder_after_delay(facts: DataFrame, window: int = 90) -> DataFrame:
+    """How often customers order again within ``window`` days of shipping, by how late the order was.
+
+    An order whose window reaches beyond the latest order date is still open and not judged.
+    A customer's orders are first reduced to the days on which there were any, so even the
+    largest customer has no more rows to search than there are days.
+    """
+    orders = facts.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()).groupBy("customer_id", "order_id").agg(
+        F.min("order_date").alias("day"), F.max("shipping_date").alias("shipped"),
+        F.max(F.col("actual_ship_days") - F.col("scheduled_ship_days")).alias("days_late"))
+    orders = stored(orders, "orders")
+    latest = facts.agg(F.max("order_date")).first()[0]
+    judged = orders.where(F.col("days_late").isNotNull() & (F.date_diff(F.lit(latest).cast("date"), "shipped") >= window))
+
+    by_day = Window.partitionBy("customer_id").orderBy("day")
+    days = orders.where(F.col("day").isNotNull()).groupBy("customer_id", "day").agg(
+        F.min("order_id").alias("order"), F.max("order_id").alias("other"))
+    # An order is no repeat of itself: if a day has no other one, the customer's next day counts.
+    day = F.struct("day", "order", "other", F.lead("day").over(by_day).alias("next"))
+    days = days.select("customer_id", "day", day.alias("found"))
+    asked = judged.select("customer_id", F.col("shipped").alias("day")).distinct().withColumn("found", F.lit(None).cast(days.schema["found"].dataType))
+    # On one day the orders come before the question: only later days count.
+    both = days.withColumn("asks", F.lit(0)).unionByName(asked.withColumn("asks", F.lit(1)))
+    later = Window.partitionBy("customer_id").orderBy("day", "asks").rowsBetween(1, Window.unboundedFollowing)
+    following = both.withColumn("following", F.first("found", ignorenulls=True).over(later)).where("asks = 1").select(
+        "customer_id", F.col("day").alias("shipped"), "following")
+    own = (F.col("following.order") == F.col("order_id")) & (F.col("following.other") == F.col("order_id"))
+    repeat = F.date_diff(F.when(own, F.col("following.next")).otherwise(F.col("following.day")), "shipped")
+    found = judged.join(following, ["customer_id", "shipped"]).select("days_late", F.when(repeat <= window, repeat).alias("days"))
+    return found.groupBy("days_late").agg(
+        F.count(F.lit(1)).alias("orders"), F.count("days").alias("reordered"),
+        (F.count("days") / F.count(F.lit(1)) * F.lit(100.0)).alias("reorder_pct"), F.avg("days").alias("avg_days_to_repeat"))

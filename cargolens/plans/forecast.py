@@ -1,6 +1,6 @@
-"""How likely an order line is to be late, learned from past lines.
+"""Forecasts from past order lines: late deliveries and demand.
 
-The forecast starts from the share of late lines overall and refines it step by step: by
+How likely a line is to be late starts from the share of late lines overall and refines it step by step: by
 shipping mode, then also by region, then also by product category.  At each step a group's own
 share counts the more, the more lines it has and the more its groups really differ: how far
 they differ beyond chance is estimated from the past lines themselves (the correlation of
@@ -68,3 +68,35 @@ def late_delivery_forecast(star: Star, cutoff: datetime.date = CUTOFF) -> DataFr
     found = [F.col(f"share{step}") for step in range(len(finer), 0, -1)]
     chance = F.coalesce(*found, F.lit(overall.first()[0]).cast("double"), F.lit(0.5))
     return newer.select("order_item_id", F.least(F.greatest(chance, F.lit(0.0)), F.lit(1.0)).alias("late_probability"))
+
+
+DEMAND_CUTOFF = datetime.date(2017, 8, 1)
+# Months whose demand the forecast rests on.
+SEASON = 12
+
+
+def demand_forecast(facts: DataFrame, products: DataFrame, cutoff: datetime.date = DEMAND_CUTOFF, months: int = 6) -> DataFrame:
+    """Units of each product category expected per month from ``cutoff`` on.
+
+    All categories together follow a straight line fitted to their last twelve months; each takes
+    the share that it had in them.  Fitting the trend to the total keeps the noise of small
+    categories out of it.  Lines ordered on or after ``cutoff`` play no part.  A category
+    without lines in the last year is expected to sell nothing.
+    """
+    day, category = F.col("order_date"), products.where(F.col("product_category").isNotNull())
+    past = facts.where(day < F.lit(cutoff)).join(category.select("product_id", "product_category"), "product_id")
+    back = F.months_between(F.lit(cutoff), F.trunc(day, "month")).cast("int")
+    demand = past.groupBy("product_category", back.alias("back")).agg(F.coalesce(F.sum("order_item_quantity"), F.lit(0)).alias("units"))
+    demand = stored(demand, "monthly-demand")
+    recent = demand.where(F.col("back") <= SEASON)
+    # One row per month, and months without lines count as zero.
+    totals = {r["back"]: r["units"] for r in recent.groupBy("back").agg(F.sum("units").alias("units")).collect()}
+    units = [totals.get(back, 0) for back in range(SEASON, 0, -1)]
+    middle, mean = (SEASON - 1) / 2, sum(units) / SEASON
+    slope = sum((i - middle) * u for i, u in enumerate(units)) / sum((i - middle) ** 2 for i in range(SEASON))
+    expected = [max(mean + slope * (SEASON + ahead - middle), 0.0) for ahead in range(months)]
+    shares = demand.groupBy("product_category").agg(F.sum(F.when(F.col("back") <= SEASON, F.col("units")).otherwise(0)).alias("units"))
+    ahead = shares.select("product_category", (F.col("units") / F.lit(max(sum(units), 1))).alias("share"),
+                          F.posexplode(F.lit(expected)).alias("ahead", "total"))
+    month = F.date_format(F.add_months(F.lit(cutoff), F.col("ahead")), "yyyy-MM-01")
+    return ahead.select("product_category", month.alias("order_month"), (F.col("share") * F.col("total")).alias("forecast_quantity"))

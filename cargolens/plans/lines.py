@@ -16,8 +16,8 @@ from cargolens.sinks.files import stored
 from cargolens.sources.tables import Star
 
 
-def wide_orders(star: Star) -> DataFrame:
-    """Fact lines joined inner to their customer, product and route (27 columns).
+def wide_orders(star: Star, *more: str) -> DataFrame:
+    """Fact lines joined inner to their customer, product and route (27 columns, and ``more`` of the customer's).
 
     A null or unmatched key drops the line; a key held by several dimension
     rows gives one row per such row.  Spark picks the join strategies: the
@@ -26,12 +26,12 @@ def wide_orders(star: Star) -> DataFrame:
     """
     f = star.facts
     c = star.customers.select(
-        "customer_id", "customer_fname", "customer_lname", "customer_segment", "customer_city", "customer_country"
+        "customer_id", "customer_fname", "customer_lname", "customer_segment", "customer_city", "customer_country", *more
     )
     p = star.products.select("product_id", "product_name", "product_category", "department_name")
     s = star.suppliers.select("supplier_id", "market", "order_region", "shipping_mode")
     joined = f.join(c, "customer_id").join(p, "product_id").join(s, "supplier_id")
-    return joined.select(*WIDE_COLUMNS)
+    return joined.select(*WIDE_COLUMNS, *more)
 
 
 def joinable_lines(star: Star, *columns: str) -> DataFrame:
@@ -69,14 +69,14 @@ def drop_null_dates(wide: DataFrame, observation: Observation | None = None) ->
     return wide.filter(~missing)
 
 
-def add_features(lines: DataFrame) -> DataFrame:
-    """Calendar, delay, margin and sales-band features, and the tidied status."""
+def add_features(lines: DataFrame, *more: str) -> DataFrame:
+    """Calendar, delay, margin and sales-band features, and the tidied status; ``more`` columns are kept."""
     margin = F.try_divide(
         F.col("order_profit_per_order").cast("double"), F.col("sales_per_order").cast("double")
     ) * F.lit(100.0)
     sales_nonzero = F.col("sales_per_order") != 0
     return lines.select(
-        *[c for c in WIDE_COLUMNS if c != "delivery_status"],
+        *[c for c in (*WIDE_COLUMNS, *more) if c != "delivery_status"],
         tidy_status(F.col("delivery_status")).alias("delivery_status"),
         F.year("order_date").alias("order_year"),
         F.month("order_date").alias("order_month"),
@@ -86,7 +86,7 @@ def add_features(lines: DataFrame) -> DataFrame:
         (F.col("actual_ship_days") - F.col("scheduled_ship_days")).alias("delay_days"),
         F.when(sales_nonzero, even(margin)).alias("profit_margin_pct"),
         revenue_band(F.col("sales_per_order")).alias("revenue_band"),
-    ).select(*CLEAN_COLUMNS)
+    ).select(*CLEAN_COLUMNS, *more)
 
 
 def clean_orders(star: Star, observation: Observation | None = None) -> DataFrame:

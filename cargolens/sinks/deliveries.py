@@ -25,7 +25,7 @@ from cargolens.sinks.star_tables import (
     refuse_repeated_load,
     with_defaults,
 )
-from cargolens.sources.tables import Star, delivery_dir, published_deliveries, read_star, table_path
+from cargolens.sources.tables import UNDONE, Star, delivery_dir, published_deliveries, read_star, table_path
 
 # The source's number of the line that a fact row was loaded from.
 SOURCE_LINE = "source_order_item_id"
@@ -147,3 +147,27 @@ def key_floors(spark: SparkSession, star_dir: str) -> dict[str, int | None]:
         return {}
     added = read_star(spark, delivery_dir(star_dir, done[-1])).tables()
     return {PRIMARY_KEYS[name]: rows.agg({PRIMARY_KEYS[name]: "max"}).first()[0] for name, rows in added.items()}
+
+
+def undo_delivery(spark: SparkSession, star_dir: str, delivery_id: str) -> None:
+    """Take a delivery back out of the star: its fact rows, and the members that no other line has.
+
+    Members that it brought and later deliveries use keep their keys.  They are written to a
+    delivery of their own, whose marker puts it in the place of the undone one in one step,
+    so the star is as before or fully undone.  Undoing again changes nothing, and the
+    delivery's lines can be loaded again.
+    """
+    seen = published_deliveries(spark, star_dir)
+    if delivery_id not in seen:
+        if f"{delivery_id}{UNDONE}" in seen:
+            return
+        raise ValueError(f"{star_dir} has no delivery {delivery_id}")
+    others = [table_path(star_dir, "fact_orders"), *(table_path(delivery_dir(star_dir, d), "fact_orders") for d in seen if d != delivery_id)]
+    facts = spark.read.schema(FACT_SCHEMA).parquet(*others)
+    brought = read_star(spark, delivery_dir(star_dir, delivery_id)).tables()
+    with delivery_in_progress(spark, star_dir, f"{delivery_id}{UNDONE}") as (rest, folder):
+        for name, rows in brought.items():
+            key = PRIMARY_KEYS[name]
+            left = rows.limit(0) if name == "fact_orders" else rows.join(facts.select(key), key, "left_semi").select(rows.columns)
+            left.write.parquet(table_path(folder, name))
+        publish(spark, star_dir, rest, seen, f"undoes {delivery_id}")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cargolens.sinks.deliveries import staged_facts
 from cargolens.sinks.files import committed
-from cargolens.sources.tables import published_deliveries
+from cargolens.sources.tables import UNDONE, published_deliveries
 
 MONTH_PARTITIONS = ("order_year", "order_month")
 
@@ -58,4 +58,5 @@ def month_codes(facts: DataFrame) -> list[int]:
 
 
 def touched_months(spark: SparkSession, star_dir: str, delivery_ids: list[str]) -> list[int]:
-    return month_codes(staged_facts(spark, star_dir, delivery_ids))
+    """Order months of the lines that the deliveries added or, where one was undone, took away."""
+    return month_codes(staged_facts(spark, star_dir, [d.removesuffix(UNDONE) for d in delivery_ids]))

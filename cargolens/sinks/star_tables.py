@@ -85,9 +85,9 @@ def publish(spark: SparkSession, tables_dir: str, delivery_id: str, seen: list[s
 
 
 @contextmanager
-def delivery_in_progress(spark: SparkSession, tables_dir: str) -> Iterator[tuple[str, str]]:
+def delivery_in_progress(spark: SparkSession, tables_dir: str, delivery_id: str | None = None) -> Iterator[tuple[str, str]]:
     """The id and folder of a delivery to be written; a failure on the way leaves nothing of it behind."""
-    delivery_id, folder = new_delivery(tables_dir)
+    delivery_id, folder = (delivery_id, delivery_dir(tables_dir, delivery_id)) if delivery_id else new_delivery(tables_dir)
     try:
         yield delivery_id, folder
     except BaseException:

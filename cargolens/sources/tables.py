@@ -19,6 +19,8 @@ from cargolens.schemas import STAR_SCHEMAS
 from cargolens.sinks.files import child_dirs, committed
 
 DELIVERIES = "_deliveries"
+# Ends the id of what is left of an undone delivery.
+UNDONE = "-undone"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -30,9 +32,13 @@ def delivery_dir(tables_dir: str, delivery_id: str) -> str:
 
 
 def published_deliveries(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Deliveries that readers see, oldest first."""
+    """Deliveries that readers see, oldest first.
+
+    Once a delivery is undone, what the star still needs of it stands in its place.
+    """
     found = child_dirs(spark, f"{tables_dir.rstrip('/')}/{DELIVERIES}")
-    return [d for d in found if committed(spark, f"{delivery_dir(tables_dir, d)}/_published")]
+    published = [d for d in found if committed(spark, f"{delivery_dir(tables_dir, d)}/_published")]
+    return [d for d in published if f"{d}{UNDONE}" not in published]
 
 
 def read_stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

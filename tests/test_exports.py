@@ -1,6 +1,7 @@
 """CSV round trips, mart exports, the analysis run and appending a star."""
 
 import os
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from cargolens.functions.text import tidy_status
 from cargolens.jobs import analysis, exports, loading
 from cargolens.plans import exports as export_plans
-from cargolens.plans import marts
+from cargolens.plans import lines, marts
+from cargolens.plans.sharing import PLACES
 from cargolens.sinks.csv_files import read_csv_text, write_csv
 from cargolens.sinks.star_tables import KeyClashError, append_star, table_counts
 from cargolens.sources.feed import read_feed_csv, read_raw_feed_csv
@@ -160,3 +162,27 @@ def test_status_loses_every_unicode_edge_space(spark):
     texts = ["\u0085late delivery\x1c", " \tLATE delivery ", "late\u0085delivery"]
     rows = spark.createDataFrame([(t,) for t in texts], "s string").select(tidy_status(F.col("s")))
     assert [r[0] for r in rows.collect()] == ["Late Delivery", "Late Delivery", "Late\u0085Delivery"]
+
+
+def test_shared_lines_single_nobody_out(spark, data_dir, tmp_path):
+    """Every place shown is that of enough customers, and none is hidden without need."""
+    folder, k = os.path.join(data_dir, "odd"), 10
+    found = exports.shareable_orders(spark, folder, str(tmp_path / "shared"), k)
+    assert not {"customer_id", "customer_fname", "customer_lname"} & set(found.columns)
+    star = read_star(spark, folder)
+    wide = lines.drop_null_dates(lines.wide_orders(star, "customer_state")).select("order_item_id", "customer_id", *PLACES).collect()
+    shown = {tuple(r[p] for p in PLACES): len(PLACES) for r in wide}
+    for kept in range(len(PLACES), 0, -1):
+        customers = defaultdict(set)
+        for r in wide:
+            place = tuple(r[p] for p in PLACES)
+            if shown[place] == kept:
+                customers[place[:kept]].add(r.customer_id)
+        for place in shown:
+            if shown[place] == kept and len(customers[place[:kept]]) < k:
+                shown[place] = kept - 1
+    hide = lambda place: place[: shown[place]] + (None,) * (len(PLACES) - shown[place])
+    expected = Counter((r.order_item_id, *hide(tuple(r[p] for p in PLACES))) for r in wide)
+    assert Counter(map(tuple, found.select("order_item_id", *PLACES).collect())) == expected
+    assert len(set(shown.values())) > 1
+    assert read_csv_text(spark, str(tmp_path / "shared")).count() == len(wide)

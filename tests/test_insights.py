@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cargolens.jobs import analysis
 from cargolens.plans.baskets import products_bought_together
-from cargolens.plans.forecast import CUTOFF, late_delivery_forecast
+from cargolens.plans.forecast import CUTOFF, DEMAND_CUTOFF, demand_forecast, late_delivery_forecast
 from cargolens.sources.tables import read_star
 
 
@@ -82,3 +82,22 @@ def test_sets_of_one_huge_order_and_of_none(spark):
     facts = spark.createDataFrame(rows, "order_id long, product_id long")
     assert [tuple(r)[:3] for r in products_bought_together(facts, 6).collect()] == [("9+10", 2, 7)]
     assert products_bought_together(facts.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_demand_is_forecast_as_well_as_by_last_years_mean(spark, data_dir, scale):
+    star = read_star(spark, os.path.join(data_dir, scale))
+    category = {r.product_id: r.product_category for r in star.products.collect()}
+    sold, cutoff = Counter(), DEMAND_CUTOFF
+    for r in star.facts.select("product_id", "order_date", "order_item_quantity").collect():
+        if r.order_date and category.get(r.product_id) is not None:
+            sold[category[r.product_id], r.order_date.year * 12 + r.order_date.month] += r.order_item_quantity or 0
+    start = cutoff.year * 12 + cutoff.month
+    found = {(r.product_category, r.order_month): r.forecast_quantity for r in demand_forecast(star.facts, star.products).collect()}
+    assert found.keys() == {(c, f"{m // 12}-{m % 12 + 1:02}-01") for c in {c for c, m in sold if m < start} for m in range(start - 1, start + 5)}
+    actual = lambda key: sold[key[0], int(key[1][:4]) * 12 + int(key[1][5:7])]
+    mean = lambda key: sum(sold[key[0], start - back] for back in range(1, 13)) / 12
+    assert min(found.values()) >= 0
+    assert sum(abs(f - actual(k)) for k, f in found.items()) <= 1.05 * sum(abs(mean(k) - actual(k)) for k in found)
+    changed = star.facts.where(F.col("order_date") < F.lit(cutoff))
+    assert {(r.product_category, r.order_month): r.forecast_quantity for r in demand_forecast(changed, star.products).collect()} == found

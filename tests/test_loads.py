@@ -6,6 +6,7 @@ import datetime
 import decimal
 import glob
 import os
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cargolens.jobs import analysis, loading, marts, reports, warehouse
 from cargolens.plans import star as star_plans
+from cargolens.schemas import CUSTOMER_NATURAL_KEY, ROUTE
 from cargolens.sinks import deliveries
 from cargolens.sinks.star_tables import ConcurrentLoadError, KeyClashError, append_star, table_counts
 from cargolens.sources.feed import typed_feed
@@ -249,6 +251,10 @@ def test_mart_refresh_replaces_only_touched_months(spark, data_dir, tmp_path):
     assert full.exceptAll(stored).count() == 0
     # Run again: nothing new, nothing replaced.
     assert marts.incremental_mart_refresh(spark, delivery, star_dir, mart_dir).count() == 0
+    # With the delivery undone, its months go back to what they were.
+    deliveries.undo_delivery(spark, star_dir, deliveries.published_deliveries(spark, star_dir)[-1])
+    assert marts.refresh_monthly_kpi(spark, star_dir, mart_dir).count() == 2
+    assert spark.read.parquet(mart_dir).select(*marts.MONTHLY_KPI_COLUMNS).exceptAll(analysis.monthly_kpi(spark, star_dir)).count() == 0
 
 
 def test_warehouse_refresh_resumes_without_reloading(spark, data_dir, tmp_path):
@@ -370,3 +376,28 @@ def test_warehouse_refresh_stopped_mid_run_ends_like_one_run(spark, data_dir, tm
     a = spark.read.parquet(f"{out_dir}/route_risk_report")
     b = spark.read.parquet(f"{tmp_path}/whole_out/route_risk_report")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_undone_delivery_leaves_no_trace_but_shared_members(spark, data_dir, tmp_path):
+    folder, star_dir = _odd(data_dir), str(tmp_path / "star")
+    feed, ids = typed_feed(spark, loading.feed_path(folder)), []
+    parts = [feed.where(F.col("order_item_id") % 3 == rest) for rest in range(3)]
+    for part in parts:
+        deliveries.load_delivery(spark, part, star_dir)
+        ids.append(deliveries.published_deliveries(spark, star_dir)[-1])
+    content = lambda: Counter(map(tuple, loading.lines_with_members(spark, star_dir).collect()))
+    full, keys = content(), {r.customer_id: r for r in read_star(spark, star_dir).customers.collect()}
+    deliveries.undo_delivery(spark, star_dir, ids[1])
+    undone = content()
+    assert undone == Counter({row: n for row, n in full.items() if row[0] % 3 != 1}) and len(undone) < len(full)
+    left = feed.where("order_item_id % 3 != 1")
+    star = read_star(spark, star_dir)
+    for dim, names in ((star.customers, CUSTOMER_NATURAL_KEY), (star.suppliers, ROUTE)):
+        assert Counter(map(tuple, dim.select(*names).collect())) == Counter(map(tuple, left.select(*names).distinct().collect()))
+    assert all(keys[r.customer_id] == r for r in star.customers.collect())
+    deliveries.undo_delivery(spark, star_dir, ids[1])
+    assert content() == undone
+    with pytest.raises(ValueError):
+        deliveries.undo_delivery(spark, star_dir, "unknown")
+    deliveries.load_delivery(spark, feed, star_dir)
+    assert content() == full
