@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cargolens.sinks.files import stored
 
@@ -88,8 +89,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
     Both sides are dealt into tiles of bounded size and each pair of tiles is one group,
     so work is spread evenly whatever the values are.
     """
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
-                          is_query.alias("is_query"))
+    # Single-precision vectors travel as they are, in half the space, and are widened where they are compared.
+    single = vectors.schema[vector_col].dataType == T.ArrayType(T.FloatType())
+    vector = F.col(vector_col).cast("array<float>" if single else "array<double>")
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"), is_query.alias("is_query"))
     # Written with their numbers: a row keeps its own through any later retry.
     rows = stored(rows.where(F.col("id").isNotNull() & usable(F.col("vector"))).withColumn(
         "row", F.monotonically_increasing_id()), "vectors")
@@ -106,7 +109,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
 
     def side(table: pa.Table) -> tuple:
         flat = table["vector"].combine_chunks().flatten().to_numpy()
-        return table["row"].to_numpy(), table["id"].to_numpy(), flat.reshape(len(table), -1)
+        return table["row"].to_numpy(), table["id"].to_numpy(), flat.reshape(len(table), -1).astype(float)
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found = []

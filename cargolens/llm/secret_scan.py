@@ -97,3 +97,18 @@ def secret_spans(text: Column) -> Column:
         return F.transform(F.sort_array(found), lambda s: F.struct(s["kind"], s["start"], s["end"])).cast(SPANS)
 
     return let(F.coalesce(text, F.lit("")), all_spans)
+
+
+def mask_secrets(text: Column) -> Column:
+    """A whole text with each secret (or run of overlapping ones) replaced by ``[secret]``; null stays null."""
+
+    def cut(text: Column) -> Column:
+        def step(state: Column, span: Column) -> Column:
+            between = F.substring(text, state["done"] + 1, span["start"] - state["done"])
+            out = F.when(span["start"] >= state["done"], F.concat(state["out"], between, F.lit("[secret]"))).otherwise(state["out"])
+            return F.struct(F.greatest(state["done"], span["end"]).alias("done"), out.alias("out"))
+
+        rest = lambda state: F.concat(state["out"], F.substring(text, state["done"] + 1, F.length(text)))
+        return F.aggregate(secret_spans(text), F.struct(F.lit(0).alias("done"), F.lit("").alias("out")), step, rest)
+
+    return let(text, cut)

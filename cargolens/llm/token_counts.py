@@ -25,10 +25,17 @@ CACHED_WORDS = 600_000
 
 # The model has no piece with a line feed, so a line's first word stands alone too.
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+_ACROSS = re.compile(f"[^{SPACE}]{SPACE}|\n")
+
+# Shows whether a model changes text before it splits it, or isn't made of merges.
+PROBE = "Ａ ﬁ  Ⅳ e\u0301 tokenization\tunbelievably\n x"
 
 
 class PieceCounter(dict):
-    """Number of tokens by word; counts a word on first sight."""
+    """Number of tokens by word; counts a word on first sight.
+
+    A model that these counts would not reproduce is refused.
+    """
 
     def __init__(self, model: bytes):
         super().__init__()
@@ -36,6 +43,9 @@ class PieceCounter(dict):
         # Control, unknown and byte pieces never arise from merging text.
         ids = [i for i in range(sp.get_piece_size()) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i))]
         self.ranks = {sp.id_to_piece(i): -sp.get_score(i) for i in ids}
+        across = next((piece for piece in self.ranks if _ACROSS.search(piece)), None)
+        if across is not None or self.count(PROBE) != len(sp.encode(PROBE)):
+            raise ValueError(f"not a byte-pair model of single words that keeps text as it is: {across or PROBE!r}")
 
     def _find(self, left: str, right: str) -> tuple[float, str] | None:
         merged = left + right

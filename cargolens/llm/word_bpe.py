@@ -36,6 +36,15 @@ CACHED_WORDS = 800_000
 _NO_MERGE = 1 << 31
 
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# How a vocabulary file must say that text is prepared and merged for this encoder to be right.
+_PREPARED = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+}
+_MERGED = {"type": "BPE", "dropout": None, "continuing_subword_prefix": None, "ignore_merges": False}
 # str.split() also splits at these separators, which the vocabulary treats as symbols.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _NON_SPACE = regex.compile(r"[^\s\x1c-\x1f]*(?:[\x1c-\x1f]+[^\s\x1c-\x1f]*)+|[^\s]+")
@@ -65,10 +74,17 @@ class _Cache(dict):
 
 
 class WordBpe:
-    """Encoder and decoder for one vocabulary, given the content of its JSON file."""
+    """Encoder and decoder for one vocabulary, given the content of its JSON file.
+
+    A vocabulary whose file asks for other preparation of text or another model is refused.
+    """
 
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
+        wrong = [part for part, expected in _PREPARED.items() if spec.get(part) != expected]
+        wrong += [f"model.{name}" for name, expected in _MERGED.items() if spec["model"].get(name) != expected]
+        if wrong or not spec["model"].get("end_of_word_suffix"):
+            raise ValueError(f"not a vocabulary of lower-case words that this encoder reproduces: {', '.join(wrong) or 'no word ends'}")
         vocab, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
         letters = _byte_letters()
         self.inner = [vocab[c] for c in letters]

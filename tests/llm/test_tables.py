@@ -11,12 +11,12 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from cargolens.llm.components import connected_components
 from cargolens.llm.nearest import nearest_neighbours
 from cargolens.llm.queries import page_verdicts
 from cargolens.llm.simhash import near_duplicates, near_links
 from cargolens.llm.url_reputation import host_reputation, judge_urls
 from cargolens.llm.warc_archive import header_field, read_archive, save_warc, write_archive
+from cargolens.operators.components import connected_components
 
 
 def roots(nodes, linked):
@@ -144,6 +144,30 @@ def test_reputation_shrinks_towards_the_domain(spark):
     assert all(0 <= r.lower <= r.share <= r.upper <= 1 for r in found.values())
 
 
+def test_reputation_figures_match_a_plain_calculation(spark):
+    """Hosts and labels made up for the test; each level's shares are worked out by hand."""
+    draw, margin = random.Random(3), 1.645
+    pages = [(f"h{h}.d{h % 4}.s{h % 2}", int(draw.random() < (h % 4) / 4 + 0.1)) for h in range(12) for _ in range(draw.randint(3, 30))]
+    levels = {"suffix": lambda host: host.split(".")[-1], "domain": lambda host: ".".join(host.split(".")[-2:]), "host": lambda host: host}
+    prior, share = {}, (sum(bad for _, bad in pages) + 1) / (len(pages) + 2)
+    for level, part in levels.items():
+        counts = {}
+        for host, bad in pages:
+            n, total, _ = counts.get(part(host), (0, 0, 0))
+            above = share if level == "suffix" else prior[levels["suffix" if level == "domain" else "domain"](host)][0]
+            counts[part(host)] = n + 1, total + bad, above
+        excess = sum(n * (bad / n - p) ** 2 - p * (1 - p) for n, bad, p in counts.values())
+        scale = sum((n - 1) * p * (1 - p) for n, _, p in counts.values())
+        strength = 10.0 if len(counts) < 3 else 1000.0 if excess <= 0 else min(max(scale / excess - 1, 1.0), 1000.0)
+        prior = {m: ((bad + p * strength) / (n + strength), n + strength) for m, (n, bad, p) in counts.items()}
+    found = {r.host: r for r in host_reputation(spark.createDataFrame(pages, "host string, bad int")).collect()}
+    assert found.keys() == prior.keys()
+    for host, (share, total) in prior.items():
+        deviation = (share * (1 - share) / (total + 1)) ** 0.5
+        assert found[host].share == pytest.approx(share)
+        assert (found[host].lower, found[host].upper) == pytest.approx((max(share - margin * deviation, 0), min(share + margin * deviation, 1)))
+
+
 def test_reputation_predicts_held_out_pages(spark):
     draw = random.Random(9)
     bad_hosts = {f"h{i}.example" for i in range(10)}

@@ -1,5 +1,6 @@
 """Operators on single texts against plain re-implementations, over texts made up for the test."""
 
+import json
 import os
 import random
 import re
@@ -12,12 +13,12 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cargolens.llm.packing import pack_documents
+from cargolens.llm.packing import best_fill, pack_documents
 from cargolens.llm.personal_data import mask_personal_data, passes_luhn, personal_spans
 from cargolens.llm.quality_rules import judge_quality
-from cargolens.llm.secret_scan import secret_spans
+from cargolens.llm.secret_scan import mask_secrets, secret_spans
 from cargolens.llm.token_counts import count_tokens
-from cargolens.llm.word_bpe import LEAF_SYMBOLS, encode_and_decode
+from cargolens.llm.word_bpe import LEAF_SYMBOLS, WordBpe, encode_and_decode
 
 TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
 VOCABULARY = TOKENIZERS / "word_bpe_49k.json"
@@ -200,6 +201,36 @@ def test_packing_places_every_token_once(spark, capacity):
         assert ends[-1] == capacity or (ends[-1] < capacity and not ends[-1] & (ends[-1] - 1))
 
 
+def test_best_fill_comes_closest_to_capacity():
+    """Against trying every choice of pieces."""
+    draw = random.Random(8)
+    for _ in range(400):
+        capacity = draw.randint(1, 60)
+        pieces = {length: [None] * draw.randint(1, 3) for length in sorted({draw.randint(1, 70) for _ in range(draw.randint(0, 6))})}
+        fills = {0}
+        for length, held in pieces.items():
+            fills |= {f + length * k for f in fills for k in range(len(held) + 1)}
+        taken = best_fill(list(pieces), pieces, capacity)
+        assert all(0 < n <= len(pieces[length]) for length, n in taken.items())
+        assert sum(length * n for length, n in taken.items()) == max(f for f in fills if f <= capacity)
+
+
+def test_unsuitable_tokenizer_files_are_refused():
+    with pytest.raises(ValueError, match="normalizer"):
+        WordBpe((TOKENIZERS / "byte_bpe_50k.json").read_text(encoding="utf-8"))
+    other = json.loads(VOCABULARY.read_text(encoding="utf-8"))
+    other["model"]["end_of_word_suffix"] = None
+    with pytest.raises(ValueError, match="word ends"):
+        WordBpe(json.dumps(other))
+
+
+def test_masked_secrets_leave_the_rest(spark):
+    # The secrets are made up for the test.
+    key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
+    texts = [f'é🙂 token = "{key}", next', f"{key} and {key}", "plain words", "", None]
+    assert over(spark, texts, mask_secrets) == ['é🙂 [secret]", next', "[secret] and [secret]", "plain words", "", None]
+
+
 def test_empty_tables_give_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert pack_documents(empty, VOCABULARY.read_text(encoding="utf-8")).count() == 0
