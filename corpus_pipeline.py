@@ -14,6 +14,7 @@ from cargolens.llm.packing import pack_documents
 from cargolens.llm.personal_data import mask_personal_data
 from cargolens.llm.quality_rules import judge_quality
 from cargolens.llm.queries import CONTEXT_TOKENS, table, word_vocabulary
+from cargolens.llm.secret_scan import mask_secrets
 from cargolens.llm.simhash import near_duplicates
 from cargolens.sinks.files import stored
 
@@ -34,8 +35,10 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in the texts by its kind in brackets."""
-    masked = docs.withColumn("text", mask_personal_data(F.col("text")))
+    """Replace personal data and secrets in the texts by their kind in brackets."""
+    # Counting the rows in between keeps Spark from merging both steps into one expression, which it can't run.
+    safe = docs.withColumn("text", mask_secrets(F.col("text"))).observe("documents", F.count("*").alias("searched"))
+    masked = safe.withColumn("text", mask_personal_data(F.col("text")))
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
