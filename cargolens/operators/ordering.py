@@ -4,7 +4,7 @@ A window with no partition, or one partitioned by a handful of markets,
 runs in one or a few tasks whatever the cluster size.  These forms get the
 same answers from aggregates, small prefix sums and joins instead:
 
-* ``number_by_sequence`` numbers rows by a dense integer sequence in fixed buckets.
+* ``number_by_sequence`` numbers rows by an integer sequence, and ``number_listed`` those of them that a list has.
 * ``number_rows`` numbers rows in any order through a range-partitioned sort.
 * ``rank_desc`` / ``dense_rank_desc`` rank by value-count tables whose size is
   bounded by the number of distinct values, not the number of rows.
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cargolens.sinks.files import stored
 
+_BLOCK_BITS = 15  # what a bitmap of Spark's holds
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -82,22 +83,35 @@ def number_runs(table: DataFrame, part_cols: Sequence[str], order: Sequence[Colu
     return numbered.select(*table.columns, (F.col("__earlier") + F.col("__starts")).alias(name))
 
 
-def number_by_sequence(df: DataFrame, seq_col: str, name: str, bucket_bits: int = 20) -> DataFrame:
-    """1-based row number in ``seq_col`` order, for a unique integer sequence.
+def number_by_sequence(df: DataFrame, seq_col: str, name: str) -> DataFrame:
+    """1-based row number in ``seq_col`` order, for a unique integer sequence that is the same each time ``df`` is read."""
+    return number_listed(df, df, seq_col, name)
 
-    Rows fall into buckets of ``2**bucket_bits`` consecutive sequence values.
-    Bucket sizes are counted (a partial aggregate), prefix-summed over the
-    small bucket table and broadcast; ``row_number`` runs inside each bucket.
+
+def number_listed(df: DataFrame, listed: DataFrame, seq_col: str, name: str) -> DataFrame:
+    """The rows of ``df`` whose ``seq_col`` is also in ``listed``, with their 1-based number in its order.
+
+    Only the sequence values are shuffled, not the rows: they become one bitmap for each
+    block of ``2**15`` consecutive values, with the count of values in earlier blocks.  A row's
+    number is that count plus the bits up to its own.  That takes about one bit per row, so
+    the rows usually stay where they are and the bitmaps are broadcast to them.
     """
-    bucket = F.shiftright(F.col(seq_col), bucket_bits)
-    tagged = df.withColumn("__bucket", bucket)
-    counts = tagged.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = _prefix_before(counts, F.col("__bucket"), "__n", "__offset").select("__bucket", "__offset")
-    within = Window.partitionBy("__bucket").orderBy(seq_col)
+    block, bit = F.shiftright(F.col(seq_col), _BLOCK_BITS), F.col(seq_col).bitwiseAND(F.lit((1 << _BLOCK_BITS) - 1))
+    values = listed.select(block.alias("__block"), bit.alias("__bit")).repartition("__block")
+    bitmaps = stored(values.groupBy("__block").agg(F.bitmap_construct_agg("__bit").alias("__bits")), "sequence-bitmaps")
+    counts = stored(bitmaps.select("__block", F.bitmap_count("__bits").alias("__n")), "sequence-counts")
+    offsets = _prefix_before(counts, F.col("__block"), "__n", "__offset").select("__block", "__offset")
+    located = df.withColumns({"__block": block, "__byte": F.shiftright(bit, 3).cast("int"), "__bit": bit.bitwiseAND(F.lit(7)).cast("int")})
+    byte = F.conv(F.hex(F.substring("__bits", F.col("__byte") + 1, F.lit(1))), 16, 10).cast("int")
+    # The lowest bit of a byte is its first value.
+    up_to = byte.bitwiseAND(F.call_function("shiftleft", F.lit(2), F.col("__bit")) - 1)
+    before = F.bitmap_count(F.substring("__bits", F.lit(1), F.col("__byte")))
     return (
-        tagged.join(stored(offsets, "bucket-offsets"), "__bucket")
-        .withColumn(name, F.col("__offset") + F.row_number().over(within))
-        .drop("__bucket", "__offset")
+        located.join(bitmaps, "__block")
+        .where(F.call_function("getbit", byte, F.col("__bit")) == 1)
+        .join(offsets, "__block")
+        .withColumn(name, F.col("__offset") + before + F.bit_count(up_to))
+        .drop("__block", "__byte", "__bit", "__bits", "__offset")
     )
 
 

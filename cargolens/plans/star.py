@@ -7,8 +7,7 @@ three keys looked up null-safely by natural tuple.
 
 Numbering never runs a single-task window over the lines: the first
 appearance of each tuple comes from a partial aggregate, and numbers come
-from ``number_by_sequence`` (bucket counts prefix-summed, then a window per
-bucket).
+from ``number_by_sequence``, which shuffles only the numbers to be ranked.
 """
 
 from __future__ import annotations

@@ -54,7 +54,7 @@ def _file_ranks(located: DataFrame) -> DataFrame:
     many rows the files hold.
     """
     files = located.select("__file").distinct()
-    return files.select("__file", (F.row_number().over(Window.orderBy("__file")) - 1).alias("__file_rank"))
+    return files.select("__file", (F.row_number().over(Window.orderBy("__file")) - 1).cast("bigint").alias("__file_rank"))
 
 
 def read_feed_source(spark: SparkSession, path: str) -> DataFrame:

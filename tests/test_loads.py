@@ -16,8 +16,9 @@ from cargolens.jobs import analysis, loading, marts, reports, warehouse
 from cargolens.plans import star as star_plans
 from cargolens.schemas import CUSTOMER_NATURAL_KEY, ROUTE
 from cargolens.sinks import deliveries
+from cargolens.sinks.csv_files import write_csv
 from cargolens.sinks.star_tables import ConcurrentLoadError, KeyClashError, append_star, table_counts
-from cargolens.sources.feed import typed_feed
+from cargolens.sources.feed import FEED_CSV_ENCODING, typed_feed
 from cargolens.sources.tables import delivery_dir, read_star, register_views, table_path
 
 
@@ -200,6 +201,19 @@ def test_csv_delivery_gives_the_same_star(spark, data_dir, tmp_path):
     assert from_csv.exceptAll(from_table).count() == 0
 
 
+def test_csv_delivery_of_many_files_is_numbered_in_its_order(spark, data_dir, tmp_path):
+    """Line numbers and customer keys follow file names, then rows, although the files are read by several tasks."""
+    rows = spark.read.parquet(loading.feed_path(_small(data_dir))).orderBy("order_item_id").limit(1200)
+    delivery = str(tmp_path / "delivery")
+    write_csv(rows.repartitionByRange(2, "order_item_id").sortWithinPartitions("order_item_id", "received_at"), delivery, FEED_CSV_ENCODING)
+    parts = [spark.read.option("header", True).csv(path).select("order_id", "customer_lname").collect() for path in sorted(glob.glob(f"{delivery}/*.csv"))]
+    assert [len(part) > 300 for part in parts] == [True, True]
+    facts = loading.load_csv_delivery(spark, _small(data_dir), delivery, str(tmp_path / "star")).orderBy("order_item_id").collect()
+    assert [(r.order_item_id, r.order_id) for r in facts] == [(n, int(r.order_id)) for n, r in enumerate((r for part in parts for r in part), 1)]
+    first_seen = list(dict.fromkeys(r.customer_id for r in facts))
+    assert first_seen == sorted(first_seen)
+
+
 def test_quarantined_lines_stay_out_of_the_star(spark, data_dir, tmp_path):
     folder, target = _odd(data_dir), str(tmp_path / "out")
     bad = loading.quarantine_bad_lines(spark, folder, target)

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from cargolens.operators.ordering import number_runs
+from cargolens.operators.ordering import number_by_sequence, number_listed, number_runs
 
 
 def test_runs_span_partitions(spark):
@@ -25,3 +25,16 @@ def test_runs_span_partitions(spark):
         last[group] = (run + (before != value), value)
         expected[group, place] = last[group][0]
     assert {(r.part, r.place): r.run for r in found} == expected and len(found) == len(rows)
+
+
+def test_listed_rows_are_numbered_in_sequence(spark):
+    """Values made up for the test: dense and sparse blocks, block and byte borders, and far apart ones."""
+    draw = random.Random(2)
+    values = [*range(70_000), *draw.sample(range(10**6, 10**7), 500), (1 << 40) - 1, 1 << 40, (5 << 40) + 7]
+    listed = [v for v in values if v < 33_000 or draw.random() < 0.5] + [values[-1]]
+    draw.shuffle(values)
+    rows = spark.createDataFrame([(v,) for v in values], "seq long").repartition(5)
+    expected = {v: n for n, v in enumerate(sorted(set(listed)), 1)}
+    found = number_listed(rows, spark.createDataFrame([(v,) for v in listed], "seq long"), "seq", "n").collect()
+    assert {r.seq: r.n for r in found} == expected and len(found) == len(expected)
+    assert sorted(r.n for r in number_by_sequence(rows, "seq", "n").collect()) == list(range(1, len(values) + 1))
