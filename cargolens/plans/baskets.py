@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,9 @@ from cargolens.sinks.files import stored
 
 MIN_ORDERS = 10
 
+# Orders whose products one task holds in memory, about, while sets are grown.
+ORDERS_PER_TASK = 200_000
+
 
 def products_bought_together(facts: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
     """Every set of two or more products that at least ``min_orders`` orders contain, and its lift.
@@ -25,8 +30,11 @@ def products_bought_together(facts: DataFrame, min_orders: int = MIN_ORDERS) ->
     columns = "products string, set_size int, orders bigint, lift double"
     if total < min_orders:
         return facts.sparkSession.createDataFrame([], columns)
+    # A task keeps its orders, then those with its share of the products, as trees: more orders take more tasks.
+    tasks = max(facts.sparkSession.sparkContext.defaultParallelism, math.ceil(total / ORDERS_PER_TASK))
     # Half an order less, so that rounding can't raise the threshold.
-    model = FPGrowth(itemsCol="items", minSupport=max(min_orders - 0.5, 0) / total).fit(baskets)
+    growth = FPGrowth(itemsCol="items", minSupport=max(min_orders - 0.5, 0) / total, numPartitions=tasks)
+    model = growth.fit(baskets.repartition(tasks))
     frequent = stored(model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("orders")), "frequent-sets")
     single = frequent.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("orders").alias("alone"))
     sets = frequent.where(F.size("items") > 1)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cargolens.jobs import analysis
+from cargolens.plans import baskets
 from cargolens.plans.baskets import products_bought_together
 from cargolens.plans.forecast import CUTOFF, DEMAND_CUTOFF, demand_forecast, late_delivery_forecast
 from cargolens.sources.tables import read_star
@@ -84,6 +85,17 @@ def test_sets_of_one_huge_order_and_of_none(spark):
     assert products_bought_together(facts.limit(0)).collect() == []
 
 
+def test_more_orders_are_mined_by_more_tasks(spark, monkeypatch):
+    """Neither the orders a task reads nor the products it grows sets from may grow with the table."""
+    used, fit = [], baskets.FPGrowth.fit
+    monkeypatch.setattr(baskets.FPGrowth, "fit", lambda self, df: used.append((df.rdd.getNumPartitions(), self.getNumPartitions())) or fit(self, df))
+    monkeypatch.setattr(baskets, "ORDERS_PER_TASK", 20, raising=False)
+    facts = spark.createDataFrame([(o, p) for o in range(1000) for p in (o % 7, 7 + o % 2)], "order_id long, product_id long")
+    assert {r.products: r.orders for r in products_bought_together(facts).collect()} == {
+        f"{a}+{b}": sum(o % 7 == a and 7 + o % 2 == b for o in range(1000)) for a in range(7) for b in (7, 8)}
+    assert used == [(50, 50)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_demand_is_forecast_as_well_as_by_last_years_mean(spark, data_dir, scale):
     star = read_star(spark, os.path.join(data_dir, scale))
