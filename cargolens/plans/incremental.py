@@ -13,29 +13,27 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolens.operators.joins import null_safe_condition
-from cargolens.operators.ordering import number_by_sequence
+from cargolens.operators.ordering import number_by_sequence, number_listed
 from cargolens.plans.star import PRODUCT_FEED_COLUMNS, attach_keys
 from cargolens.schemas import CUSTOMER_NATURAL_KEY, PRODUCT_NATURAL_KEY, ROUTE
+from cargolens.sinks.files import stored as stored_table
 from cargolens.sources.tables import Star
 
-
-def first_copies(typed: DataFrame) -> DataFrame:
-    """One row per ``order_item_id``: its first copy in feed order.
-
-    ``row_number() == 1`` over a per-key window is planned with a group limit
-    that drops later copies before the shuffle, like a partial aggregate.
-    """
-    w = Window.partitionBy("order_item_id").orderBy("source_seq")
-    return typed.withColumn("__copy", F.row_number().over(w)).filter(F.col("__copy") == 1).drop("__copy")
+# A new line's place among those of its delivery.
+LINE_NUMBER = "line_number"
 
 
 def unloaded_lines(typed: DataFrame, ledger: DataFrame) -> DataFrame:
     """First copies of the feed lines whose ``order_item_id`` the ledger does not hold.
 
+    They are chosen and numbered (``LINE_NUMBER``, from 1 in feed order) by their ids and places
+    in the feed alone, so whole lines aren't shuffled.  ``typed`` must give a line the same
+    ``source_seq`` each time it is read.
+
     The ledger holds every line ever loaded; only its ids inside the
     delivery's id range can match, so it is filtered to that range (one
     aggregate over the delivery's id column) and parquet statistics skip
@@ -45,7 +43,8 @@ def unloaded_lines(typed: DataFrame, ledger: DataFrame) -> DataFrame:
     loaded = ledger.select("order_item_id")
     if lo is not None:
         loaded = loaded.filter(F.col("order_item_id").between(F.lit(lo), F.lit(hi)))
-    return first_copies(typed).join(loaded, "order_item_id", "left_anti")
+    first_copies = typed.groupBy("order_item_id").agg(F.min("source_seq").alias("source_seq"))
+    return number_listed(typed, first_copies.join(loaded, "order_item_id", "left_anti"), "source_seq", LINE_NUMBER)
 
 
 def max_key(df: DataFrame, key: str, floor: int | None = None) -> int:
@@ -72,7 +71,7 @@ def new_members(
     tuples = lines.groupBy(*[a.alias(n) for a, n in zip(attrs, names)]).agg(F.min("source_seq").alias("__first"))
     known = stored.select(*names)
     missing = tuples.join(known, null_safe_condition(tuples, known, names), "left_anti")
-    numbered = number_by_sequence(missing, "__first", "__n")
+    numbered = number_by_sequence(stored_table(missing, "new-members"), "__first", "__n")
     base = max_key(stored, key, floor)
     return numbered.select((F.lit(base) + F.col("__n")).cast("bigint").alias(key), *names)
 
@@ -130,7 +129,5 @@ def plan_dimensions(stored: Star, lines: DataFrame, floors: dict[str, int | None
 
 def keyed_lines(lines: DataFrame, fact_max: int, customers: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The delivery's lines with fact ids above ``fact_max`` (feed order) and dimension keys."""
-    numbered = number_by_sequence(lines.drop("order_item_id"), "source_seq", "__n").withColumn(
-        "order_item_id", (F.lit(fact_max) + F.col("__n")).cast("bigint")
-    )
+    numbered = lines.withColumn("order_item_id", (F.lit(fact_max) + F.col(LINE_NUMBER)).cast("bigint"))
     return attach_keys(numbered, customers, products, suppliers)

@@ -29,6 +29,26 @@ PRODUCT_FEED_COLUMNS = {
     "department_name": "department_name",
 }
 
+# Feed columns that the star is built from.
+LINE_COLUMNS = (
+    "order_item_id",
+    "order_id",
+    "order_date_dateorders",
+    "shipping_date_dateorders",
+    "days_for_shipment_scheduled",
+    "days_for_shipping_real",
+    "sales",
+    "order_profit_per_order",
+    "order_item_discount",
+    "order_item_quantity",
+    "is_delayed",
+    "delivery_status",
+    "late_delivery_risk",
+    *CUSTOMER_NATURAL_KEY,
+    *PRODUCT_FEED_COLUMNS.values(),
+    *ROUTE,
+)
+
 
 def number_first_appearance(typed: DataFrame, attrs: list[Column], names: list[str], key: str) -> DataFrame:
     """Distinct tuples of ``attrs`` numbered 1..n by the first ``source_seq`` that holds them.
@@ -109,18 +129,17 @@ def attach_keys(
     are ready lookup tables from ``key_indexes``.
     """
     indexes = indexes or {}
+    # Customers come last: if they are too many to be broadcast, the lines are shuffled without their other texts.
     keyed = lookup_keys(
-        lines, customers, list(CUSTOMER_NATURAL_KEY), "customer_id", index=indexes.get("customer_id")
-    )
-    keyed = lookup_keys(
-        keyed,
+        lines,
         products,
         [PRODUCT_FEED_COLUMNS[n] for n in PRODUCT_NATURAL_KEY],
         "product_id",
         dim_key_names=list(PRODUCT_NATURAL_KEY),
         index=indexes.get("product_id"),
     )
-    return lookup_keys(keyed, suppliers, list(ROUTE), "supplier_id", index=indexes.get("supplier_id"))
+    keyed = lookup_keys(keyed, suppliers, list(ROUTE), "supplier_id", index=indexes.get("supplier_id"))
+    return lookup_keys(keyed, customers, list(CUSTOMER_NATURAL_KEY), "customer_id", index=indexes.get("customer_id"))
 
 
 def build_fact(typed: DataFrame, customers: DataFrame, products: DataFrame, suppliers: DataFrame,

@@ -46,8 +46,9 @@ def loaded_lines(spark: SparkSession, star_dir: str) -> DataFrame:
 
 
 def staged_lines(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
-    """The delivery's feed rows, written once for all that is computed from them."""
-    lines.withColumn(SOURCE_LINE, F.col("order_item_id")).write.parquet(f"{folder}/_lines")
+    """What the star takes of the delivery's feed rows, written once for all that is computed from them."""
+    numbers = [c for c in ("source_seq", incremental.LINE_NUMBER) if c in lines.columns]
+    lines.select(*numbers, F.col("order_item_id").alias(SOURCE_LINE), *star.LINE_COLUMNS).write.parquet(f"{folder}/_lines")
     return spark.read.parquet(f"{folder}/_lines")
 
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cargolens.jobs import analysis, loading, marts, reports, warehouse
+from cargolens.plans import incremental
 from cargolens.plans import star as star_plans
 from cargolens.schemas import CUSTOMER_NATURAL_KEY, ROUTE
 from cargolens.sinks import deliveries
@@ -415,3 +416,15 @@ def test_undone_delivery_leaves_no_trace_but_shared_members(spark, data_dir, tmp
         deliveries.undo_delivery(spark, star_dir, "unknown")
     deliveries.load_delivery(spark, feed, star_dir)
     assert content() == full
+
+
+def test_new_lines_are_chosen_without_shuffling_them(spark, data_dir):
+    typed = typed_feed(spark, loading.feed_path(_odd(data_dir)))
+    lines = incremental.unloaded_lines(typed, typed.where("order_item_id % 3 = 0").select("order_item_id"))
+    assert "hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
+    first = {}
+    for seq, line in sorted(map(tuple, typed.select("source_seq", "order_item_id").collect())):
+        if line % 3:
+            first.setdefault(line, seq)
+    assert sorted((r.line_number, r.source_seq, r.order_item_id) for r in lines.collect()) == [
+        (n, seq, line) for n, (line, seq) in enumerate(first.items(), 1)]
