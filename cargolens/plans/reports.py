@@ -9,7 +9,9 @@ them are small; windows over all lines use the distributed forms in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargolens.functions.bins import risk_tier
@@ -247,36 +249,53 @@ def _customer_aggregate(star: Star) -> DataFrame:
     )
 
 
-def customer_metrics(star: Star) -> DataFrame:
-    """Lifetime measures per customer, joined to the customer's name, segment
-    and country.  Lines are aggregated per customer id before the join, so a
-    customer with a tenth of all lines is one row by then."""
-    dims = star.customers.select("customer_id", "customer_fname", "customer_lname", "customer_segment", "customer_country")
-    agg = _customer_aggregate(star)
-    return agg.join(dims, "customer_id").select(
-        "customer_id",
-        "customer_fname",
-        "customer_lname",
-        "customer_segment",
-        "customer_country",
-        "total_orders",
+def _customer_profiles(star: Star) -> DataFrame:
+    return star.customers.select("customer_id", "customer_fname", "customer_lname", "customer_segment", "customer_country")
+
+
+def _customer_measures() -> list[Column]:
+    """The lifetime measures from the columns of ``_customer_aggregate``."""
+    return [
+        F.col("total_orders"),
         _dbl(F.col("__rev")).alias("lifetime_revenue"),
         _dbl(F.col("__profit")).alias("lifetime_profit"),
         up_div(F.col("__disc_sum"), F.col("__disc_n")).alias("avg_discount"),
         F.col("total_delayed_orders").cast("bigint").alias("total_delayed_orders"),
-        "first_order_date",
-        "last_order_date",
+        F.col("first_order_date"),
+        F.col("last_order_date"),
         F.datediff("last_order_date", "first_order_date").alias("tenure_days"),
-    )
+    ]
 
 
-def customer_tiers(star: Star) -> DataFrame:
-    """Every customer's lifetime measures with a revenue quartile (1 = top)
-    over all customers and a revenue rank within the segment."""
-    m = customer_metrics(star)
-    m = m.withColumn("customer_name", customer_name(F.col("customer_fname"), F.col("customer_lname")))
+def customer_metrics(star: Star) -> DataFrame:
+    """Lifetime measures per customer, joined to the customer's name, segment
+    and country.  Lines are aggregated per customer id before the join, so a
+    customer with a tenth of all lines is one row by then."""
+    profiles = _customer_profiles(star)
+    return _customer_aggregate(star).join(profiles, "customer_id").select(*profiles.columns, *_customer_measures())
+
+
+_TIER_COLUMNS = [
+    "customer_id",
+    "customer_name",
+    "customer_segment",
+    "customer_country",
+    "total_orders",
+    "lifetime_revenue",
+    "lifetime_profit",
+    "avg_discount",
+    "total_delayed_orders",
+    "tenure_days",
+    "revenue_tier",
+    "rank_in_segment",
+]
+
+
+def _with_tiers(customers: DataFrame) -> DataFrame:
+    """Add the full name, the revenue quartile over all ``customers`` and the revenue rank in the segment."""
+    named = customers.withColumn("customer_name", customer_name(F.col("customer_fname"), F.col("customer_lname")))
     numbered = number_rows(
-        m,
+        named,
         [
             F.col("lifetime_revenue").desc_nulls_last(),
             F.col("customer_id").asc_nulls_first(),
@@ -286,26 +305,29 @@ def customer_tiers(star: Star) -> DataFrame:
     )
     tiered = quartile_tiers(numbered, "__row", "revenue_tier")
     ranked = rank_desc(tiered, ["customer_segment"], "lifetime_revenue", "rank_in_segment")
-    return ranked.select(
-        "customer_id",
-        "customer_name",
-        "customer_segment",
-        "customer_country",
-        "total_orders",
-        "lifetime_revenue",
-        "lifetime_profit",
-        "avg_discount",
-        "total_delayed_orders",
-        "tenure_days",
-        "revenue_tier",
-        F.col("rank_in_segment").cast("int").alias("rank_in_segment"),
-    )
+    return ranked.withColumn("rank_in_segment", F.col("rank_in_segment").cast("int"))
+
+
+def customer_tiers(star: Star) -> DataFrame:
+    """Every customer's lifetime measures with a revenue quartile (1 = top)
+    over all customers and a revenue rank within the segment."""
+    return _with_tiers(customer_metrics(star)).select(*_TIER_COLUMNS)
 
 
 def customer_lifetime_value(star: Star, limit: int = 50) -> DataFrame:
     """The top ``limit`` customers by lifetime revenue; tiers and ranks are
-    taken over all customers before the cut."""
-    return customer_tiers(star).orderBy(F.col("lifetime_revenue").desc_nulls_last(), "customer_id").limit(limit)
+    taken over all customers before the cut.
+
+    Revenue alone decides all of these, so the other measures, of which the distinct
+    orders shuffle a row per order, are taken from the lines of the customers returned.
+    """
+    order = [F.col("lifetime_revenue").desc_nulls_last(), F.col("customer_id")]
+    revenue = star.facts.groupBy("customer_id").agg(_dbl(F.sum("sales_per_order")).alias("lifetime_revenue"))
+    tiers = _with_tiers(revenue.join(_customer_profiles(star), "customer_id"))
+    top = stored(tiers.orderBy(*order).limit(limit), "top-customers")
+    lines = star.facts.join(top.select("customer_id"), "customer_id", "left_semi")
+    measures = _customer_aggregate(replace(star, facts=lines)).select("customer_id", *_customer_measures())
+    return top.join(measures.drop("lifetime_revenue"), "customer_id").select(*_TIER_COLUMNS).orderBy(*order)
 
 
 # ---------------------------------------------------------------- categories

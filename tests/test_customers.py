@@ -1,12 +1,16 @@
 """Customers matched by name and zip code against comparing all pairs."""
 
 import os
+from datetime import date
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
 from cargolens.jobs.loading import feed_path, match_customers
 from cargolens.plans import customers
+from cargolens.plans.reports import customer_lifetime_value
 from cargolens.schemas import CUSTOMER_NATURAL_KEY, FEED_SOURCE_SCHEMA
+from cargolens.sources.tables import Star
 
 
 def one_apart(a, b):
@@ -75,3 +79,16 @@ def test_chains_and_missing_names(spark):
     expected = check(customers.match_customers(table).collect(), rows)
     assert max(n for _, _, n, _ in expected.values()) == 5
     assert customers.match_customers(table.limit(0)).collect() == []
+
+
+def test_orders_are_counted_for_the_returned_customers_alone(spark):
+    """Made-up lines: customer n has n orders of two lines worth 10 each, in turn of segment A and B."""
+    lines = [(c, 100 * c + order, Decimal(10), Decimal(1), Decimal(1), 0, date(2020, 1, 1 + order)) for c in range(1, 21) for order in range(c) for _ in range(2)]
+    facts = spark.createDataFrame(lines, "customer_id long, order_id long, sales_per_order decimal(12,2), order_profit_per_order decimal(12,2), "
+                                  "order_item_discount decimal(12,2), is_delayed int, order_date date")
+    people = spark.createDataFrame([(c, "F", str(c), "AB"[c % 2], "X") for c in range(1, 21)],
+                                   "customer_id long, customer_fname string, customer_lname string, customer_segment string, customer_country string")
+    top = customer_lifetime_value(Star(people, None, None, facts), 7)
+    assert "LeftSemi" in top._jdf.queryExecution().executedPlan().toString()
+    found = [(r.customer_id, r.customer_name, r.total_orders, r.lifetime_revenue, r.tenure_days, r.revenue_tier, r.rank_in_segment) for r in top.collect()]
+    assert found == [(c, f"F {c}", c, 20.0 * c, c - 1, 1 if c > 15 else 2, (20 - c) // 2 + 1) for c in range(20, 13, -1)]
