@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from cargolens.sinks.files import stored
 
 _BLOCK_BITS = 15  # what a bitmap of Spark's holds
+_PIECE_BITS = 9  # what the piece of a bitmap holds that a row is looked up in
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -92,29 +93,47 @@ def number_listed(df: DataFrame, listed: DataFrame, seq_col: str, name: str) ->
     """The rows of ``df`` whose ``seq_col`` is also in ``listed``, with their 1-based number in its order.
 
     Only the sequence values are shuffled, not the rows: they become one bitmap for each
-    block of ``2**15`` consecutive values, with the count of values in earlier blocks.  A row's
-    number is that count plus the bits up to its own.  That takes about one bit per row, so
-    the rows usually stay where they are and the bitmaps are broadcast to them.
+    block of ``2**15`` consecutive values.  These are cut into short pieces, each with the
+    count of values before it, so that a row meets 64 bytes and not a whole bitmap.  A row's
+    number is that count plus the bits up to its own.  That takes little more than one bit per
+    row, so the rows usually stay where they are and the pieces are broadcast to them.
     """
-    block, bit = F.shiftright(F.col(seq_col), _BLOCK_BITS), F.col(seq_col).bitwiseAND(F.lit((1 << _BLOCK_BITS) - 1))
-    values = listed.select(block.alias("__block"), bit.alias("__bit")).repartition("__block")
-    bitmaps = stored(values.groupBy("__block").agg(F.bitmap_construct_agg("__bit").alias("__bits")), "sequence-bitmaps")
-    counts = stored(bitmaps.select("__block", F.bitmap_count("__bits").alias("__n")), "sequence-counts")
-    offsets = _prefix_before(counts, F.col("__block"), "__n", "__offset").select("__block", "__offset")
-    located = df.withColumns({"__block": block, "__byte": F.shiftright(bit, 3).cast("int"), "__bit": bit.bitwiseAND(F.lit(7)).cast("int")})
+    mask = F.lit((1 << _BLOCK_BITS) - 1)
+    values = listed.select(F.shiftright(seq_col, _BLOCK_BITS).alias("__block"), F.col(seq_col).bitwiseAND(mask).alias("__bit"))
+    bitmaps = values.repartition("__block").groupBy("__block").agg(F.bitmap_construct_agg("__bit").alias("__bits"))
+    pieces = stored(_bitmap_pieces(stored(bitmaps, "sequence-bitmaps")), "sequence-pieces")
+    place = F.col(seq_col).bitwiseAND(F.lit((1 << _PIECE_BITS) - 1))
+    located = df.withColumns({
+        "__slice": F.shiftright(seq_col, _PIECE_BITS),
+        "__byte": F.shiftright(place, 3).cast("int"),
+        "__bit": place.bitwiseAND(F.lit(7)).cast("int"),
+    })
     byte = F.conv(F.hex(F.substring("__bits", F.col("__byte") + 1, F.lit(1))), 16, 10).cast("int")
     # The lowest bit of a byte is its first value.
     up_to = byte.bitwiseAND(F.call_function("shiftleft", F.lit(2), F.col("__bit")) - 1)
     before = F.bitmap_count(F.substring("__bits", F.lit(1), F.col("__byte")))
     return (
-        located.join(bitmaps, "__block")
+        located.join(pieces, "__slice")
         .where(F.call_function("getbit", byte, F.col("__bit")) == 1)
-        .join(offsets, "__block")
         .withColumn(name, F.col("__offset") + before + F.bit_count(up_to))
-        .drop("__block", "__byte", "__bit", "__bits", "__offset")
+        .drop("__slice", "__byte", "__bit", "__bits", "__offset")
     )
 
 
+def _bitmap_pieces(bitmaps: DataFrame) -> DataFrame:
+    """The bitmaps cut into pieces of ``2**_PIECE_BITS`` values, empty ones left out, with the count of all values before each."""
+    counts = bitmaps.select("__block", F.bitmap_count("__bits").alias("__n"))
+    offsets = _prefix_before(counts, F.col("__block"), "__n", "__offset").select("__block", "__offset")
+    each, width = 1 << (_BLOCK_BITS - _PIECE_BITS), 1 << (_PIECE_BITS - 3)
+    cut = bitmaps.join(offsets, "__block").withColumn("__i", F.explode(F.sequence(F.lit(0), F.lit(each - 1))))
+    start = F.col("__i") * width
+    return cut.select(
+        (F.col("__block") * each + F.col("__i")).alias("__slice"),
+        F.substring("__bits", start + 1, F.lit(width)).alias("__bits"),
+        (F.col("__offset") + F.bitmap_count(F.substring("__bits", F.lit(1), start))).alias("__offset"),
+    ).where(F.bitmap_count("__bits") > 0)
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """1-based global row number in ``order`` without a single-task window.
 

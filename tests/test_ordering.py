@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from cargolens.operators.ordering import number_by_sequence, number_listed, number_runs
+from cargolens.operators.ordering import _bitmap_pieces, number_by_sequence, number_listed, number_runs
 
 
 def test_runs_span_partitions(spark):
@@ -38,3 +38,12 @@ def test_listed_rows_are_numbered_in_sequence(spark):
     found = number_listed(rows, spark.createDataFrame([(v,) for v in listed], "seq long"), "seq", "n").collect()
     assert {r.seq: r.n for r in found} == expected and len(found) == len(expected)
     assert sorted(r.n for r in number_by_sequence(rows, "seq", "n").collect()) == list(range(1, len(values) + 1))
+
+
+def test_rows_meet_short_pieces_of_bitmaps(spark):
+    """Values made up for the test: two full pieces with an empty one between them, and a single value in the next block."""
+    values = [*range(512), *range(1024, 1536), 40_000]
+    rows = spark.createDataFrame([(v >> 15, v & 32767) for v in values], "__block long, bit long")
+    pieces = _bitmap_pieces(rows.groupBy("__block").agg(F.bitmap_construct_agg("bit").alias("__bits")))
+    found = pieces.select("__slice", F.length("__bits"), "__offset").collect()
+    assert sorted(map(tuple, found)) == [(0, 64, 0), (2, 64, 512), (40_000 >> 9, 64, 1024)]
