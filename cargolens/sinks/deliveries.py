@@ -4,7 +4,7 @@ A delivery's new rows are written to ``_deliveries/<id>`` under the star folder,
 folder per star table, and one marker then publishes them together (see
 ``cargolens.sinks.star_tables``).  Its fact rows also carry the source's line number, which
 is the record of loaded lines: a line counts as loaded exactly when readers see its fact row.
-The feed rows themselves are kept only while the load runs.
+The feed rows themselves are kept, if at all, only while the load runs.
 """
 
 from __future__ import annotations
@@ -47,8 +47,7 @@ def loaded_lines(spark: SparkSession, star_dir: str) -> DataFrame:
 
 def staged_lines(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
     """What the star takes of the delivery's feed rows, written once for all that is computed from them."""
-    numbers = [c for c in ("source_seq", incremental.LINE_NUMBER) if c in lines.columns]
-    lines.select(*numbers, F.col("order_item_id").alias(SOURCE_LINE), *star.LINE_COLUMNS).write.parquet(f"{folder}/_lines")
+    lines.select("source_seq", F.col("order_item_id").alias(SOURCE_LINE), *star.LINE_COLUMNS).write.parquet(f"{folder}/_lines")
     return spark.read.parquet(f"{folder}/_lines")
 
 
@@ -93,10 +92,13 @@ def load_new_star(spark: SparkSession, typed: DataFrame, star_dir: str, note: st
 
 
 def stage_delivery(spark: SparkSession, typed: DataFrame, star_dir: str) -> str | None:
-    """Write the unloaded lines of ``typed`` as a delivery not yet published; None when nothing is new."""
+    """Write the unloaded lines of ``typed`` as a delivery not yet published; None when nothing is new.
+
+    The lines are read from ``typed`` each time, with the columns needed, and not copied first.
+    """
     stored = ensure_tables(spark, star_dir)
     with delivery_in_progress(spark, star_dir) as (delivery_id, folder):
-        lines = staged_lines(spark, incremental.unloaded_lines(typed, loaded_lines(spark, star_dir)), folder)
+        lines = incremental.unloaded_lines(typed, loaded_lines(spark, star_dir)).withColumn(SOURCE_LINE, F.col("order_item_id"))
         if lines.isEmpty():
             discard(spark, folder)
             return None
@@ -114,7 +116,6 @@ def stage_delivery(spark: SparkSession, typed: DataFrame, star_dir: str) -> str
         )
         facts = with_defaults(star.fact_values(keyed, keep=(SOURCE_LINE,)), "fact_orders", keep=(SOURCE_LINE,))
         facts.write.parquet(table_path(folder, "fact_orders"))
-        discard(spark, f"{folder}/_lines")
     return delivery_id
 
 

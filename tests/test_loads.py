@@ -125,6 +125,16 @@ def test_load_overtaken_by_another_is_refused(spark, data_dir, tmp_path, monkeyp
     assert not glob.glob(f"{star_dir}/_deliveries/*/_lines")
 
 
+def test_load_writes_no_copy_of_the_feed(spark, data_dir, tmp_path, monkeypatch):
+    """Also while it runs: whatever it would discard is kept here."""
+    folder = _small(data_dir)
+    star_dir = _writable_star(spark, folder, str(tmp_path / "star"))
+    monkeypatch.setattr(deliveries, "discard", lambda *args: None)
+    loading.incremental_star_load(spark, loading.feed_path(folder), star_dir)
+    written = {os.path.basename(d) for d in glob.glob(f"{star_dir}/_deliveries/*/*")}
+    assert written == {"_published", *(f"{name}.parquet" for name in read_star(spark, star_dir).tables())}
+
+
 def test_feed_of_the_first_load_is_not_loaded_again(spark, data_dir, tmp_path):
     folder, target = _odd(data_dir), str(tmp_path / "star")
     first = {r.table_name: r.row_count for r in loading.load_feed_into_new_star(spark, loading.feed_path(folder), target).collect()}
